@@ -18,8 +18,6 @@ from clickscope.functions.columns import strip
 # Request-time layouts, tried in this order.
 TIME_PATTERNS = ("dd/MM/yyyy:HH:mm:ss", "dd/MM/yy:HH:mm:ss")
 
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-
 
 def parse_utc(text: Column, pattern: str) -> Column:
     """Parse ``text`` with ``pattern`` as a UTC wall-clock time, or null.
@@ -28,7 +26,8 @@ def parse_utc(text: Column, pattern: str) -> Column:
     zone never shifts it.
     """
     wall = F.try_to_timestamp(text, F.lit(pattern)).cast("timestamp_ntz")
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _EPOCH_NTZ, wall))
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, wall))
 
 
 def _decoded(lines: DataFrame) -> DataFrame:
