@@ -15,19 +15,22 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickscope.functions.columns import is_page_view
+from clickscope.functions.columns import interval_micros, is_page_view, strip, utc_day
 from clickscope.functions.reports import ranking_report
 from clickscope.operators.windows import top_n
 from clickscope.plans import orders as order_plans
+from clickscope.plans.ads import BLACKLIST_MESSAGE
+from clickscope.plans.logins import ALERT_MESSAGE, PATTERN_MESSAGE
 from clickscope.plans.marketing import not_uninstall
 from clickscope.session import scratch_folder
 from clickscope.sources.csv_lines import LAYOUTS, layout_fields
 from clickscope.sources.json_messages import decode_usage, usage_rejects
-from clickscope.streaming.replay import (is_end_marker, keep_or_marker, marker_stream,
+from clickscope.streaming.replay import (end_of_input, is_end_marker, keep_or_marker, marker_stream,
                                         run_bounded, table_stream)
 from clickscope.streaming.sinks import (read_batches, read_upserts, start_append,
                                         start_foreach_batch, write_batch)
-from clickscope.streaming.windows import ONE_SECOND_LATE, stream_sliding_counts, stream_tumbling
+from clickscope.streaming.windows import (ONE_SECOND_LATE, late_after, stream_sliding_counts,
+                                         stream_tumbling)
 
 
 class StreamRun:
@@ -247,3 +250,154 @@ def reconcile_payments_stream(spark: SparkSession, folder: str) -> DataFrame:
     run_bounded(spark, lambda: start_foreach_batch(rows, handle, run.checkpoint()),
                 [(run.marker("order_events"), "order_events"), (run.marker("receipts"), "receipts")])
     return read_batches(spark, out, rows.schema).drop("batch_id")
+
+
+# Keyed jobs with per-key state (``transformWithStateInPandas``).
+
+def _with_micros(df: DataFrame, *columns) -> DataFrame:
+    return df.select(*columns, F.unix_micros("ts").alias("t"))
+
+
+def login_fail_alerts_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Arrival-order login alerts; each user's last event is kept as state."""
+    from clickscope.streaming.processors import LastFailureAlerts
+    run = StreamRun(spark, "login_fail_alerts_stream")
+    logins = table_stream(spark, folder, "login_events")
+    rows = _with_micros(logins, "user_id", "seq", strip("event_type").alias("etype"))
+    alerts = rows.groupBy("user_id").transformWithStateInPandas(
+        LastFailureAlerts(interval_micros("2 seconds")), LastFailureAlerts.OUTPUT,
+        "append", "None")
+    out = alerts.select("user_id", F.timestamp_micros("first_t").alias("first_fail_ts"),
+                        F.timestamp_micros("last_t").alias("last_fail_ts"), "seq",
+                        F.lit(ALERT_MESSAGE).alias("message"))
+    return _append_and_read(spark, run, out, [])
+
+
+def _login_event_time_stream(spark: SparkSession, folder: str, run: StreamRun,
+                             tolerance_ms: int) -> DataFrame:
+    logins = table_stream(spark, folder, "login_events", run.marker("login_events"))
+    timed = logins.withWatermark("ts", late_after(tolerance_ms))
+    return _with_micros(timed, "user_id", "seq", strip("event_type").alias("etype"))
+
+
+def login_fail_pattern_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Event-time failure pairs, rows held until a 3 s watermark passes them."""
+    from clickscope.streaming.processors import AdjacentFailures
+    run = StreamRun(spark, "login_fail_pattern_stream")
+    rows = _login_event_time_stream(spark, folder, run, 3000)
+    pairs = rows.groupBy("user_id").transformWithStateInPandas(
+        AdjacentFailures(interval_micros("2 seconds")), AdjacentFailures.OUTPUT,
+        "append", "EventTime")
+    out = pairs.select("user_id", F.timestamp_micros("first_t").alias("first_fail_ts"),
+                       F.timestamp_micros("last_t").alias("last_fail_ts"), "seq",
+                       F.lit(PATTERN_MESSAGE).alias("message"))
+    return _append_and_read(spark, run, out, ["login_events"])
+
+
+def login_fail_bursts_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Failure bursts, each reported when the watermark passes its two-second period."""
+    from clickscope.streaming.processors import FailureBursts
+    run = StreamRun(spark, "login_fail_bursts_stream")
+    rows = _login_event_time_stream(spark, folder, run, 5000)
+    bursts = rows.groupBy("user_id").transformWithStateInPandas(
+        FailureBursts(interval_micros("2 seconds"), 2), FailureBursts.OUTPUT,
+        "append", "EventTime")
+    out = bursts.select(
+        "user_id", F.timestamp_micros("first_t").alias("first_fail_ts"),
+        F.timestamp_micros("last_t").alias("last_fail_ts"), "seq",
+        F.format_string("login fail in 2 seconds for %d times", "fails").alias("message"),
+        "fails")
+    return _append_and_read(spark, run, out, ["login_events"])
+
+
+def _order_stream(spark: SparkSession, folder: str, run: StreamRun) -> DataFrame:
+    orders = table_stream(spark, folder, "order_events", run.marker("order_events"))
+    timed = orders.withWatermark("ts", ONE_SECOND_LATE)
+    etype = strip("event_type")
+    return _with_micros(timed, "order_id", "seq", etype.alias("etype"),
+                        F.when(etype == "create", 0).when(etype == "pay", 1).alias("rank"))
+
+
+def order_timeouts_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Per create, ``paid`` when its pay arrives or ``timeout`` at the deadline.
+
+    Timeouts are also written to a side-output table of the run.
+    """
+    from clickscope.streaming.processors import CreateTimeouts
+    run = StreamRun(spark, "order_timeouts_stream")
+    rows = _order_stream(spark, folder, run)
+    rows = rows.where(F.col("rank").isNotNull() | (F.col("t") >= F.unix_micros(end_of_input())))
+    verdicts = rows.groupBy("order_id").transformWithStateInPandas(
+        CreateTimeouts(interval_micros("15 minutes")), CreateTimeouts.OUTPUT,
+        "append", "EventTime")
+    out_rows = verdicts.select("seq", "order_id", F.timestamp_micros("create_t").alias("create_ts"),
+                               "status")
+    out = run.path("output")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, out, batch_id)
+        write_batch(batch.where(F.col("status") == order_plans.TIMEOUT), run.path("timeouts"),
+                    batch_id)
+
+    run_bounded(spark, lambda: start_foreach_batch(out_rows, handle, run.checkpoint()),
+                [(run.marker("order_events"), "order_events")])
+    return read_batches(spark, out, out_rows.schema).drop("batch_id")
+
+
+def order_status_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-order outcome kept current in an upsert table keyed by order."""
+    from clickscope.streaming.processors import OrderOutcome
+    run = StreamRun(spark, "order_status_stream")
+    rows = _order_stream(spark, folder, run)
+    firsts = rows.groupBy("order_id").transformWithStateInPandas(
+        OrderOutcome(interval_micros("15 minutes"), interval_micros("1 hour")),
+        OrderOutcome.OUTPUT, "append", "EventTime")
+    status = firsts.select("order_id", F.timestamp_micros("create_t").alias("create_ts"),
+                           F.timestamp_micros("pay_t").alias("pay_ts"))
+    status = status.select("order_id", order_plans.outcome().alias("status"), "create_ts",
+                           "pay_ts")
+    out = run.path("output")
+    run_bounded(spark, lambda: start_foreach_batch(
+        status, lambda b, i: write_batch(b, out, i), run.checkpoint()),
+        [(run.marker("order_events"), "order_events")])
+    return read_upserts(spark, out, ["order_id"], status.schema)
+
+
+def order_deadline_verdicts_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Deadline verdicts, each appended when the watermark passes the deadline."""
+    from clickscope.streaming.processors import DeadlineVerdicts
+    run = StreamRun(spark, "order_deadline_verdicts_stream")
+    rows = _order_stream(spark, folder, run)
+    verdicts = rows.groupBy("order_id").transformWithStateInPandas(
+        DeadlineVerdicts(interval_micros("15 minutes"), interval_micros("1 hour")),
+        DeadlineVerdicts.OUTPUT, "append", "EventTime")
+    out = verdicts.select(
+        "order_id", F.timestamp_micros("deadline_t").alias("deadline"), "paid",
+        F.when(F.col("paid"), "order payed successfully").otherwise("order payed fail")
+        .alias("message"))
+    return _append_and_read(spark, run, out, ["order_events"])
+
+
+def cap_ad_clicks_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Clicks tagged as they arrive; warnings also go to a side-output table."""
+    from clickscope.streaming.processors import DailyClickCap
+    run = StreamRun(spark, "cap_ad_clicks_stream")
+    clicks = table_stream(spark, folder, "ad_clicks", run.marker("ad_clicks"))
+    timed = clicks.withWatermark("ts", ONE_SECOND_LATE)
+    rows = _with_micros(timed, "user_id", "ad_id", "province", "city",
+                        utc_day("ts").alias("day"))
+    tagged = rows.groupBy("user_id", "ad_id", "day").transformWithStateInPandas(
+        DailyClickCap(100), DailyClickCap.OUTPUT, "append", "EventTime")
+    out_rows = tagged.select("user_id", "ad_id", "province", "city",
+                             F.timestamp_micros("t").alias("ts"), "status")
+    out = run.path("output")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, out, batch_id)
+        warnings = batch.where(F.col("status") == "warning").select(
+            "user_id", "ad_id", "ts", F.lit(BLACKLIST_MESSAGE).alias("message"))
+        write_batch(warnings, run.path("blacklist"), batch_id)
+
+    run_bounded(spark, lambda: start_foreach_batch(out_rows, handle, run.checkpoint()),
+                [(run.marker("ad_clicks"), "ad_clicks")])
+    return read_batches(spark, out, out_rows.schema).drop("batch_id")

@@ -1,0 +1,21 @@
+-- Per-order outcome as the stream keeps it: events at least 15 minutes plus a
+-- 1-hour grace after the order's earliest event are ignored.
+WITH e AS (
+    SELECT order_id, trim(event_type, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS etype, ts,
+           min(ts) OVER (PARTITION BY order_id) AS first_ts
+    FROM order_events
+), f AS (
+    SELECT order_id,
+           min(ts) FILTER (WHERE etype = 'create') AS c,
+           min(ts) FILTER (WHERE etype = 'pay') AS p
+    FROM e WHERE ts < first_ts + INTERVAL 75 MINUTE
+    GROUP BY order_id
+)
+SELECT order_id,
+       CASE WHEN c IS NULL THEN 'paid_without_create'
+            WHEN p IS NULL THEN 'unpaid'
+            WHEN p < c THEN 'paid_without_create'
+            WHEN epoch_us(p) < epoch_us(c) + 900000000 THEN 'paid'
+            ELSE 'paid_late' END AS status,
+       c AS create_ts, p AS pay_ts
+FROM f
