@@ -50,22 +50,31 @@ class StreamRun:
 
 
 def _append_and_read(spark: SparkSession, run: StreamRun, result: DataFrame,
-                     markers: list[str]) -> DataFrame:
+                     markers: list[str], single_stateful: bool = True) -> DataFrame:
     out = run.path("output")
-    run_bounded(spark, lambda: start_append(result, out, run.checkpoint()),
+    run_bounded(spark, lambda: start_append(result, out, run.checkpoint(),
+                                            single_stateful=single_stateful),
                 [(run.marker(t), t) for t in markers])
     return spark.read.schema(result.schema).parquet(out)
 
 
-def _behavior_stream(spark: SparkSession, folder: str, run: StreamRun) -> DataFrame:
-    src = table_stream(spark, folder, "user_behavior", run.marker("user_behavior"))
+def _behavior_stream(spark: SparkSession, folder: str, run: StreamRun,
+                     files_per_increment: int | None = None) -> DataFrame:
+    src = table_stream(spark, folder, "user_behavior", run.marker("user_behavior"),
+                       files_per_increment)
     return src.withWatermark("ts", ONE_SECOND_LATE)
 
 
-def page_views_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Hourly page views, each window appended once when it closes."""
+def page_views_stream(spark: SparkSession, folder: str,
+                      files_per_increment: int | None = None) -> DataFrame:
+    """Hourly page views, each window appended once when it closes.
+
+    ``files_per_increment`` reads a table stored as a folder of files a few
+    files per micro-batch, as a feed delivers them.
+    """
     run = StreamRun(spark, "page_views_stream")
-    pv = _behavior_stream(spark, folder, run).where(keep_or_marker(is_page_view("behavior")))
+    pv = _behavior_stream(spark, folder, run, files_per_increment).where(
+        keep_or_marker(is_page_view("behavior")))
     counts = stream_tumbling(pv, "ts", "1 hour", aggs={"views": F.count(F.lit(1))})
     return _append_and_read(spark, run, counts, ["user_behavior"])
 
@@ -79,7 +88,8 @@ def unique_visitors_stream(spark: SparkSession, folder: str) -> DataFrame:
     counts = per_user.groupBy("window").agg(F.count(F.lit(1)).alias("visitors")).select(
         F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
         "visitors")
-    return _append_and_read(spark, run, counts, ["user_behavior"])
+    return _append_and_read(spark, run, counts, ["user_behavior"],
+                            single_stateful=False)
 
 
 def _marketing_stream(spark: SparkSession, folder: str, run: StreamRun) -> DataFrame:
@@ -92,7 +102,8 @@ def marketing_by_channel_stream(spark: SparkSession, folder: str) -> DataFrame:
     run = StreamRun(spark, "marketing_by_channel_stream")
     counts = stream_sliding_counts(_marketing_stream(spark, folder, run), "ts", "1 hour",
                                    "10 seconds", ["channel", "behavior"], "events")
-    return _append_and_read(spark, run, counts, ["marketing_events"])
+    return _append_and_read(spark, run, counts, ["marketing_events"],
+                            single_stateful=False)
 
 
 def marketing_total_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,7 +113,8 @@ def marketing_total_stream(spark: SparkSession, folder: str) -> DataFrame:
                                    "10 seconds", [], "events")
     total = counts.select("window_start", "window_end", F.lit("app marketing").alias("channel"),
                           F.lit("total").alias("behavior"), "events")
-    return _append_and_read(spark, run, total, ["marketing_events"])
+    return _append_and_read(spark, run, total, ["marketing_events"],
+                            single_stateful=False)
 
 
 def _rank_closed_windows(counts: DataFrame, key: str, n: int) -> DataFrame:
@@ -193,7 +205,8 @@ def unique_visitors_approx_stream(spark: SparkSession, folder: str) -> DataFrame
                           aggs={"visitors": F.approx_count_distinct("user_id", 0.01)})
     out = run.path("output")
     run_bounded(spark, lambda: start_foreach_batch(
-        est, lambda b, i: write_batch(b, out, i), run.checkpoint(), output_mode="update"))
+        est, lambda b, i: write_batch(b, out, i), run.checkpoint(), output_mode="update",
+        single_stateful=True))
     return read_upserts(spark, out, ["window_start"], est.schema)
 
 
@@ -247,7 +260,8 @@ def reconcile_payments_stream(spark: SparkSession, folder: str) -> DataFrame:
         for side in (order_plans.UNMATCHED_PAY, order_plans.UNMATCHED_RECEIPT):
             write_batch(real.where(F.col("status") == side), run.path(side), batch_id)
 
-    run_bounded(spark, lambda: start_foreach_batch(rows, handle, run.checkpoint()),
+    run_bounded(spark, lambda: start_foreach_batch(rows, handle, run.checkpoint(),
+                                                   single_stateful=True),
                 [(run.marker("order_events"), "order_events"), (run.marker("receipts"), "receipts")])
     return read_batches(spark, out, rows.schema).drop("batch_id")
 
@@ -258,11 +272,17 @@ def _with_micros(df: DataFrame, *columns) -> DataFrame:
     return df.select(*columns, F.unix_micros("ts").alias("t"))
 
 
-def login_fail_alerts_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Arrival-order login alerts; each user's last event is kept as state."""
+def login_fail_alerts_stream(spark: SparkSession, folder: str,
+                             files_per_increment: int | None = None,
+                             run_id: str | None = None) -> DataFrame:
+    """Arrival-order login alerts; each user's last event is kept as state.
+
+    Passing the ``run_id`` of an earlier run resumes it from its checkpoint.
+    """
     from clickscope.streaming.processors import LastFailureAlerts
-    run = StreamRun(spark, "login_fail_alerts_stream")
-    logins = table_stream(spark, folder, "login_events")
+    run = StreamRun(spark, "login_fail_alerts_stream", run_id)
+    logins = table_stream(spark, folder, "login_events",
+                          max_files_per_trigger=files_per_increment)
     rows = _with_micros(logins, "user_id", "seq", strip("event_type").alias("etype"))
     alerts = rows.groupBy("user_id").transformWithStateInPandas(
         LastFailureAlerts(interval_micros("2 seconds")), LastFailureAlerts.OUTPUT,
@@ -339,7 +359,8 @@ def order_timeouts_stream(spark: SparkSession, folder: str) -> DataFrame:
         write_batch(batch.where(F.col("status") == order_plans.TIMEOUT), run.path("timeouts"),
                     batch_id)
 
-    run_bounded(spark, lambda: start_foreach_batch(out_rows, handle, run.checkpoint()),
+    run_bounded(spark, lambda: start_foreach_batch(out_rows, handle, run.checkpoint(),
+                                                   single_stateful=True),
                 [(run.marker("order_events"), "order_events")])
     return read_batches(spark, out, out_rows.schema).drop("batch_id")
 
@@ -358,7 +379,8 @@ def order_status_stream(spark: SparkSession, folder: str) -> DataFrame:
                            "pay_ts")
     out = run.path("output")
     run_bounded(spark, lambda: start_foreach_batch(
-        status, lambda b, i: write_batch(b, out, i), run.checkpoint()),
+        status, lambda b, i: write_batch(b, out, i), run.checkpoint(),
+                                                   single_stateful=True),
         [(run.marker("order_events"), "order_events")])
     return read_upserts(spark, out, ["order_id"], status.schema)
 
@@ -398,6 +420,7 @@ def cap_ad_clicks_stream(spark: SparkSession, folder: str) -> DataFrame:
             "user_id", "ad_id", "ts", F.lit(BLACKLIST_MESSAGE).alias("message"))
         write_batch(warnings, run.path("blacklist"), batch_id)
 
-    run_bounded(spark, lambda: start_foreach_batch(out_rows, handle, run.checkpoint()),
+    run_bounded(spark, lambda: start_foreach_batch(out_rows, handle, run.checkpoint(),
+                                                   single_stateful=True),
                 [(run.marker("ad_clicks"), "ad_clicks")])
     return read_batches(spark, out, out_rows.schema).drop("batch_id")

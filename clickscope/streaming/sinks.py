@@ -18,14 +18,35 @@ from pyspark.sql.streaming import StreamingQuery
 BATCH = "batch_id"
 
 
+_ALLOW_MULTIPLE = "spark.sql.streaming.statefulOperator.allowMultiple"
+
+
+def _start(writer, spark: SparkSession, single_stateful: bool) -> StreamingQuery:
+    """Start a query; ``single_stateful`` judges late rows by the latest watermark.
+
+    Queries that chain stateful operators judge late rows one micro-batch
+    behind, so that no operator drops a row an earlier one has passed on. A
+    query with a single stateful operator does not need that lag, and runs
+    with the setting off; the query keeps the setting it started with.
+    """
+    if not single_stateful:
+        return writer.start()
+    before = spark.conf.get(_ALLOW_MULTIPLE, "true")
+    spark.conf.set(_ALLOW_MULTIPLE, "false")
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(_ALLOW_MULTIPLE, before)
+
+
 def start_append(df: DataFrame, path: str, checkpoint: str,
-                 available_now: bool = True) -> StreamingQuery:
+                 available_now: bool = True, single_stateful: bool = False) -> StreamingQuery:
     """Append rows to a Parquet table at ``path`` (file sink, exactly once)."""
     writer = (df.writeStream.outputMode("append").format("parquet")
               .option("path", path).option("checkpointLocation", checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return _start(writer, df.sparkSession, single_stateful)
 
 
 def write_batch(batch: DataFrame, path: str, batch_id: int) -> None:
@@ -35,12 +56,14 @@ def write_batch(batch: DataFrame, path: str, batch_id: int) -> None:
 
 def start_foreach_batch(df: DataFrame, handle: Callable[[DataFrame, int], None],
                         checkpoint: str, output_mode: str = "append",
-                        available_now: bool = True) -> StreamingQuery:
+                        available_now: bool = True,
+                        single_stateful: bool = False) -> StreamingQuery:
+    """Hand every micro-batch to ``handle(batch, batch_id)``."""
     writer = (df.writeStream.outputMode(output_mode).foreachBatch(handle)
               .option("checkpointLocation", checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return _start(writer, df.sparkSession, single_stateful)
 
 
 def read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
