@@ -14,6 +14,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import (IntegerType, LongType, StringType, StructField, StructType,
+                               TimestampType)
 
 from clickscope.functions.columns import interval_micros, is_page_view, strip, utc_day
 from clickscope.functions.reports import ranking_report
@@ -24,8 +26,9 @@ from clickscope.plans.logins import ALERT_MESSAGE, PATTERN_MESSAGE
 from clickscope.plans.marketing import not_uninstall
 from clickscope.session import scratch_folder
 from clickscope.sources.csv_lines import LAYOUTS, layout_fields
+from clickscope.sources.access_log import access_requests
 from clickscope.sources.json_messages import decode_usage, usage_rejects
-from clickscope.streaming.replay import (end_of_input, is_end_marker, keep_or_marker, marker_stream,
+from clickscope.streaming.replay import (END_OF_INPUT, end_of_input, is_end_marker, keep_or_marker, marker_stream,
                                         run_bounded, table_stream)
 from clickscope.streaming.sinks import (read_batches, read_upserts, start_append,
                                         start_foreach_batch, write_batch)
@@ -424,3 +427,150 @@ def cap_ad_clicks_stream(spark: SparkSession, folder: str) -> DataFrame:
                                                    single_stateful=True),
                 [(run.marker("ad_clicks"), "ad_clicks")])
     return read_batches(spark, out, out_rows.schema).drop("batch_id")
+
+
+def unique_visitors_bloom_upsert(spark: SparkSession, folder: str,
+                                 buckets: int = 64, client_factory=None) -> DataFrame:
+    """Hourly bitmap visitor counts, upserted per window end after every increment.
+
+    Offsets are split into ``buckets`` slices so that one busy hour is
+    counted by many tasks; each slice keeps its distinct offsets until the
+    window closes. After each micro-batch the per-window totals (the sum over
+    slices) are written to an upsert table keyed by window end, and sent to
+    ``client_factory()`` clients (a key-value store) when one is given.
+    Replaying a micro-batch rewrites the same values, so the store stays right.
+    """
+    from clickscope.functions.bitmap import bitmap_offset
+    from clickscope.streaming.processors import DistinctOffsets
+    from clickscope.streaming.sinks import publish_key_values
+    size_us = interval_micros("1 hour")
+    run = StreamRun(spark, "unique_visitors_bloom_upsert")
+    pv = _behavior_stream(spark, folder, run).where(keep_or_marker(is_page_view("behavior")))
+    offset = bitmap_offset("user_id")
+    rows = pv.select(
+        (F.unix_micros("ts") - F.pmod(F.unix_micros("ts"), F.lit(size_us))).alias("window_us"),
+        F.pmod(offset, F.lit(buckets)).cast("int").alias("bucket"), offset.alias("offset"),
+        F.unix_micros("ts").alias("t"))
+    slices = rows.groupBy("window_us", "bucket").transformWithStateInPandas(
+        DistinctOffsets(size_us), DistinctOffsets.OUTPUT, "append", "EventTime")
+    slice_log, store = run.path("slices"), run.path("output")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, slice_log, batch_id)
+        touched = batch.select("window_us").distinct()
+        latest = read_upserts(spark, slice_log, ["window_us", "bucket"], batch.schema)
+        totals = (latest.join(touched, "window_us", "left_semi")
+                  .groupBy("window_us").agg(F.sum("visitors").alias("visitors"))
+                  .select(F.timestamp_micros(F.col("window_us") + size_us).alias("window_end"),
+                          "visitors"))
+        write_batch(totals, store, batch_id)
+        if client_factory is not None:
+            publish_key_values(totals, client_factory, "window_end", "visitors")
+
+    run_bounded(spark, lambda: start_foreach_batch(slices, handle, run.checkpoint(),
+                                                   single_stateful=True),
+                [(run.marker("user_behavior"), "user_behavior")])
+    schema = "window_end timestamp, visitors long"
+    return read_upserts(spark, store, ["window_end"],
+                        spark.createDataFrame([], schema).schema)
+
+
+def _url_rankings(spark: SparkSession, folder: str, run: StreamRun, n: int = 5) -> str:
+    """Run the revised URL ranking stream; returns the folder of ranking revisions.
+
+    Requests per (10-minute window sliding by 5 s, URL) are kept in update
+    mode with a watermark 61 s behind, so a window stays open 60 s after a
+    1 s delay and late-but-accepted rows revise it. Counts only grow, so a
+    window's new top ``n`` is the top ``n`` of its previous ranking and the
+    URLs whose counts changed in this micro-batch; the ranking table is all
+    the state the re-ranking needs.
+    """
+    from clickscope.sources.access_log import access_rejects
+    lines = table_stream(spark, folder, "access_lines", run.marker("access_lines"))
+    start_append(access_rejects(lines.where(F.col("line_id").isNotNull())),
+                 run.path("rejected"), run.checkpoint("rejected")).awaitTermination()
+    requests = access_requests(lines).withWatermark("ts", late_after(61_000))
+    counts = requests.groupBy(F.window("ts", "10 minutes", "5 seconds").alias("w"), "url").agg(
+        F.count(F.lit(1)).alias("views")).select(
+        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "url", "views")
+    revisions = run.path("revisions")
+    horizon = F.lit(END_OF_INPUT).cast("timestamp") - F.expr("INTERVAL 1 DAY")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        updated = batch.where(F.col("window_start") < horizon)
+        touched = updated.select("window_start").distinct()
+        previous = (read_upserts(spark, revisions, ["window_start", "rank"], _RANKED)
+                    .join(touched, "window_start", "left_semi")
+                    .select("window_start", "window_end", "url", "views"))
+        candidates = previous.unionByName(updated).groupBy("window_start", "window_end", "url") \
+            .agg(F.max("views").alias("views"))
+        write_batch(_rank_closed_windows(candidates, "url", n), revisions, batch_id)
+
+    run_bounded(spark, lambda: start_foreach_batch(counts, handle, run.checkpoint(),
+                                                   output_mode="update", single_stateful=True),
+                [(run.marker("access_lines"), "access_lines")])
+    return revisions
+
+
+_RANKED = StructType([
+    StructField("window_start", TimestampType()), StructField("window_end", TimestampType()),
+    StructField("rank", IntegerType()), StructField("url", StringType()),
+    StructField("views", LongType())])
+
+
+def hot_urls_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Top five URLs per sliding ten minutes, revised for late rows; the final rankings."""
+    run = StreamRun(spark, "hot_urls_stream")
+    revisions = _url_rankings(spark, folder, run)
+    return read_upserts(spark, revisions, ["window_start", "rank"], _RANKED)
+
+
+def hot_urls_early_results(spark: SparkSession, folder: str) -> DataFrame:
+    """Every ranking revision emitted while windows were open, with its micro-batch."""
+    run = StreamRun(spark, "hot_urls_early_results")
+    revisions = _url_rankings(spark, folder, run)
+    return read_batches(spark, revisions, _RANKED).withColumnRenamed("batch_id", "revision")
+
+
+def ad_clicks_by_province_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted clicks per province and sliding hour, after the streaming click cap.
+
+    Two chained queries: the first caps clicks per user, ad and day and
+    writes the accepted clicks and the blacklist warnings (the side output)
+    per micro-batch; the second reads the accepted clicks as a stream and
+    appends each closed window's province counts.
+    """
+    from clickscope.streaming.processors import DailyClickCap
+    run = StreamRun(spark, "ad_clicks_by_province_stream")
+    clicks = table_stream(spark, folder, "ad_clicks", run.marker("ad_clicks"))
+    timed = clicks.withWatermark("ts", ONE_SECOND_LATE)
+    rows = _with_micros(timed, "user_id", "ad_id", "province", "city",
+                        utc_day("ts").alias("day"))
+    tagged = rows.groupBy("user_id", "ad_id", "day").transformWithStateInPandas(
+        DailyClickCap(100), DailyClickCap.OUTPUT, "append", "EventTime")
+    accepted_path = run.path("accepted")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        accepted = batch.where(F.col("status") == "accepted").select(
+            strip("province").alias("province"), F.timestamp_micros("t").alias("ts"))
+        write_batch(accepted, accepted_path, batch_id)
+        warnings = batch.where(F.col("status") == "warning").select(
+            "user_id", "ad_id", F.timestamp_micros("t").alias("ts"),
+            F.lit(BLACKLIST_MESSAGE).alias("message"))
+        write_batch(warnings, run.path("blacklist"), batch_id)
+
+    run_bounded(spark, lambda: start_foreach_batch(tagged, handle, run.checkpoint("cap"),
+                                                   single_stateful=True),
+                [(run.marker("ad_clicks"), "ad_clicks")])
+    # The accepted clicks end with the marker too, so every window closes.
+    marker = spark.createDataFrame(
+        [(None, None)], "province string, ts timestamp").select(
+        "province", end_of_input().alias("ts"))
+    marker.write.mode("append").parquet(os.path.join(accepted_path, "batch_id=-1"))
+    accepted = (spark.readStream.schema("province string, ts timestamp, batch_id long")
+                .option("basePath", accepted_path).parquet(accepted_path)
+                .withWatermark("ts", ONE_SECOND_LATE).select("province", "ts"))
+    counts = stream_sliding_counts(accepted, "ts", "1 hour", "5 seconds", ["province"], "clicks")
+    out = run.path("output")
+    run_bounded(spark, lambda: start_append(counts, out, run.checkpoint("windows")))
+    return spark.read.schema(counts.schema).parquet(out)

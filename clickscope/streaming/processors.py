@@ -351,8 +351,8 @@ class DailyClickCap(StatefulProcessor):
     """
 
     OUTPUT = ("user_id long, ad_id long, province string, city string, t long, "
-              "status string")
-    COLUMNS = ["user_id", "ad_id", "province", "city", "t", "status"]
+              "status string, ts timestamp")
+    COLUMNS = ["user_id", "ad_id", "province", "city", "t", "status", "ts"]
 
     def __init__(self, cap: int):
         self.cap = cap
@@ -376,6 +376,7 @@ class DailyClickCap(StatefulProcessor):
         self.handle.registerTimer(day_end_ms)
         out = pdf[["user_id", "ad_id", "province", "city", "t"]].copy()
         out["status"] = status
+        out["ts"] = pd.to_datetime(out["t"], unit="us", utc=True)
         yield out
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
@@ -384,3 +385,49 @@ class DailyClickCap(StatefulProcessor):
 
     def close(self) -> None:
         pass
+
+
+class DistinctOffsets(StatefulProcessor):
+    """Distinct bitmap offsets of one (window, bucket) key, kept until the window closes.
+
+    The set of offsets seen is the bitmap slice of the key; the running count
+    is emitted after every micro-batch that adds offsets, and the state is
+    dropped once the watermark passes the window's end.
+    """
+
+    OUTPUT = "window_us long, bucket int, visitors long"
+
+    def __init__(self, size_us: int):
+        self.size_us = size_us
+
+    def init(self, handle) -> None:
+        self.handle = handle
+        self.offsets = handle.getMapState("offsets", "offset long", "seen boolean")
+        self.count = handle.getValueState("count", "n long")
+
+    def handleInputRows(self, key, rows, timerValues):
+        wm = timerValues.getCurrentWatermarkInMs() * 1000
+        pdf = _concat(rows)
+        pdf = pdf[(pdf["t"] > wm) & (pdf["t"] < END_US)]
+        if not len(pdf):
+            return
+        n = self.count.get()[0] if self.count.exists() else 0
+        added = 0
+        for off in pdf["offset"].drop_duplicates():
+            if not self.offsets.containsKey((int(off),)):
+                self.offsets.updateValue((int(off),), (True,))
+                added += 1
+        if not added:
+            return
+        self.count.update((n + added,))
+        self.handle.registerTimer(_ceil_ms(int(key[0]) + self.size_us))
+        yield pd.DataFrame({"window_us": [int(key[0])], "bucket": [int(key[1])],
+                            "visitors": [n + added]})
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
+        self.offsets.clear()
+        self.count.clear()
+        return iter(())
+
+    def close(self) -> None:
+        pass

@@ -75,10 +75,21 @@ def marker_stream(spark: SparkSession, marker_folder: str, name: str) -> DataFra
     return spark.readStream.schema(TABLES[name]).parquet(marker_folder)
 
 
+def access_line_marker() -> str:
+    """An access-log line stamped ``END_OF_INPUT``, the marker of a raw log feed."""
+    day, clock = END_OF_INPUT.split(" ")
+    y, m, d = day.split("-")
+    return f"- - - {d}/{m}/{y}:{clock} +0000 END /"
+
+
 def write_end_marker(spark: SparkSession, marker_folder: str, name: str,
                      ts_column: str = "ts") -> None:
     """Append the end-of-input marker row of table ``name`` to ``marker_folder``."""
     schema = TABLES[name]
+    if name == "access_lines":
+        row = spark.createDataFrame([(None, access_line_marker())], schema)
+        row.coalesce(1).write.mode("append").parquet(marker_folder)
+        return
     row = spark.range(1).select(*[
         (end_of_input() if f.name == ts_column else F.lit(None)).cast(f.dataType).alias(f.name)
         for f in schema])
