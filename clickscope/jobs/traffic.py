@@ -65,3 +65,8 @@ def mean_event_time(spark: SparkSession, folder: str) -> DataFrame:
 def hourly_traffic(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly views, visitors and bitmap visitors side by side."""
     return traffic.hourly_traffic(_behavior(spark, folder))
+
+
+def visitor_count_per_event(spark: SparkSession, folder: str) -> DataFrame:
+    """Each page view with its window's running bitmap visitor count."""
+    return traffic.visitor_count_per_event(_behavior(spark, folder))

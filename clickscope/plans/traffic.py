@@ -165,3 +165,18 @@ def hourly_traffic(behavior: DataFrame, size: str = "1 hour",
         F.count(F.lit(1)).alias("visitors"),
         F.count_distinct(bitmap_offset("user_id", bits, seed)).alias("bloom_visitors"))
     return out.select(*_window_cols(size), "views", "visitors", "bloom_visitors")
+
+
+def visitor_count_per_event(behavior: DataFrame, size: str = "1 hour",
+                            bits: int = DEFAULT_BITS, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Every page view with the window's bitmap visitor count as it stands after it.
+
+    Page views at the same time share the count after all of them. Tumbling
+    windows never share a time, so the running counts per distinct time join
+    back to the page views on the time alone, and no window is gathered in
+    one place.
+    """
+    pv = page_view_rows(behavior).select("user_id", "item_id", "ts")
+    running = unique_visitors_running(behavior, size, bits, seed)
+    return pv.join(running, "ts").select("window_start", "window_end", "ts", "user_id",
+                                         "item_id", "visitors")
