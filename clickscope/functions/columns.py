@@ -28,9 +28,12 @@ def strip(c: str | Column) -> Column:
 
 
 def equals_stripped(c: str | Column, value: str) -> Column:
-    """``strip(c) == value``, testing the exact value first to keep it cheap."""
+    """``strip(c) == value``, testing the exact value first to keep it cheap.
+
+    The leading ``contains`` is a predicate Parquet can evaluate in the scan.
+    """
     c = col(c)
-    return (c == value) | (c.contains(value) & (strip(c) == value))
+    return c.contains(value) & ((c == value) | (strip(c) == value))
 
 
 def is_page_view(behavior: str | Column = "behavior") -> Column:

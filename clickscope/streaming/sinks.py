@@ -99,3 +99,13 @@ def publish_key_values(batch: DataFrame, client_factory: Callable[[], KeyValueCl
             client.set(str(row[key]), str(row[value]))
 
     batch.select(key, value).foreachPartition(send)
+
+
+def start_console(df: DataFrame, output_mode: str = "append", label: str | None = None,
+                  truncate: bool = False) -> StreamingQuery:
+    """Print every micro-batch (the console sink), optionally under a query name."""
+    writer = df.writeStream.outputMode(output_mode).format("console").option(
+        "truncate", str(truncate).lower())
+    if label:
+        writer = writer.queryName(label)
+    return writer.start()
