@@ -99,3 +99,14 @@ def test_running_visitors_never_fall_and_end_at_bitmap_count(spark, sf_small):
     bloom = {r.window_start: r.visitors for r in traffic.unique_visitors_bloom(behavior).collect()}
     assert {k.to_pydatetime() if hasattr(k, "to_pydatetime") else k: v for k, v in last.items()} \
         == {k: v for k, v in bloom.items()}
+
+
+def test_closed_form_offsets_equal_the_fold(spark):
+    from clickscope.functions.bitmap import bitmap_offset_by_fold
+    ids = [0, 1, 9, 10, 99, 12345, 543462, 1000001, 2 ** 40 + 7, 9223372036854775807,
+           -5, -9223372036854775808]
+    df = spark.createDataFrame([(i,) for i in ids], "user_id long")
+    for bits in (1 << 29, 8, 1000):
+        got = df.select(bitmap_offset("user_id", bits).alias("a"),
+                        bitmap_offset_by_fold("user_id", bits).alias("b")).collect()
+        assert all(r.a == r.b for r in got), bits
