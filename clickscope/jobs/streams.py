@@ -342,30 +342,47 @@ def _order_stream(spark: SparkSession, folder: str, run: StreamRun) -> DataFrame
 
 
 def order_timeouts_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Per create, ``paid`` when its pay arrives or ``timeout`` at the deadline.
-
-    Timeouts are also written to a side-output table of the run.
+    """Per create, ``paid`` when a pay follows within the timeout, else ``timeout``.
+
+    A stream-stream left outer join of creates with the pays of their order
+    in ``[create, create + timeout)``: a match is emitted when the pay
+    arrives, and a create without one is emitted as a timeout once the
+    watermark passes its deadline. Several pays in time give several matches
+    of one create, so matches are then reduced to one row per create. Timeouts
+    are also written to a side-output table of the run.
     """
-    from clickscope.streaming.processors import CreateTimeouts
     run = StreamRun(spark, "order_timeouts_stream")
-    rows = _order_stream(spark, folder, run)
-    rows = rows.where(F.col("rank").isNotNull() | (F.col("t") >= F.unix_micros(end_of_input())))
-    verdicts = rows.groupBy("order_id").transformWithStateInPandas(
-        CreateTimeouts(interval_micros("15 minutes")), CreateTimeouts.OUTPUT,
-        "append", "EventTime")
-    out_rows = verdicts.select("seq", "order_id", F.timestamp_micros("create_t").alias("create_ts"),
-                               "status")
+    timeout = "15 minutes"
+
+    def events():
+        src = table_stream(spark, folder, "order_events", run.marker("order_events"))
+        return src.withWatermark("ts", ONE_SECOND_LATE).select(
+            "seq", "order_id", strip("event_type").alias("etype"), "ts")
+
+    creates = events().where(keep_or_marker(F.col("etype") == "create")).select(
+        "seq", "order_id", F.col("ts").alias("create_ts"))
+    pays = events().where(keep_or_marker(F.col("etype") == "pay")).select(
+        F.col("order_id").alias("pay_order"), F.col("ts").alias("pay_ts"))
+    joined = creates.join(
+        pays, (F.col("order_id") == F.col("pay_order"))
+        & (F.col("pay_ts") >= F.col("create_ts"))
+        & (F.col("pay_ts") < F.col("create_ts") + F.expr(f"INTERVAL {timeout}")), "left_outer")
+    verdicts = joined.select(
+        "seq", "order_id", "create_ts",
+        F.when(F.col("pay_ts").isNotNull(), order_plans.PAID)
+        .otherwise(order_plans.TIMEOUT).alias("status"))
+    once = verdicts.dropDuplicatesWithinWatermark(["seq"])
     out = run.path("output")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, out, batch_id)
-        write_batch(batch.where(F.col("status") == order_plans.TIMEOUT), run.path("timeouts"),
+        real = batch.where(~is_end_marker("create_ts"))
+        write_batch(real, out, batch_id)
+        write_batch(real.where(F.col("status") == order_plans.TIMEOUT), run.path("timeouts"),
                     batch_id)
 
-    run_bounded(spark, lambda: start_foreach_batch(out_rows, handle, run.checkpoint(),
-                                                   single_stateful=True),
+    run_bounded(spark, lambda: start_foreach_batch(once, handle, run.checkpoint()),
                 [(run.marker("order_events"), "order_events")])
-    return read_batches(spark, out, out_rows.schema).drop("batch_id")
+    return read_batches(spark, out, once.schema).drop("batch_id")
 
 
 def order_status_stream(spark: SparkSession, folder: str) -> DataFrame:

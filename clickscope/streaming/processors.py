@@ -72,11 +72,27 @@ class LastFailureAlerts(StatefulProcessor):
         pass
 
 
+def _fresh_records(rows: Iterator[pd.DataFrame], columns: Sequence[str], wm: int) -> list[tuple]:
+    """Rows that are neither late nor the end marker, as plain tuples."""
+    pdf = _concat(rows)
+    t = pdf["t"].to_numpy()
+    keep = (t > wm) & (t < END_US)
+    if not keep.any():
+        return []
+    return list(zip(*[pdf[c].to_numpy()[keep].tolist() for c in columns]))
+
+
 class _OrderedByEventTime(StatefulProcessor):
-    """Buffers a key's rows and hands them over in order once the watermark passes them."""
+    """Buffers a key's rows and hands them over in order once the watermark passes them.
+
+    New rows are never ready when they arrive (a row at or behind the
+    watermark is late), so rows are only buffered then, with a timer at the
+    latest of them; the timer hands over every buffered row the watermark
+    has passed, sorted by ``ORDER`` (positions in the buffered tuples).
+    """
 
     BUFFER = ""             # schema of buffered rows; must start with ``t long``
-    ORDER: Sequence[str] = ("t",)
+    ORDER: Sequence[int] = (0,)
 
     def init(self, handle) -> None:
         self.handle = handle
@@ -88,30 +104,25 @@ class _OrderedByEventTime(StatefulProcessor):
         pass
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        wm = timerValues.getCurrentWatermarkInMs() * 1000
-        pdf = _concat(rows)
-        fresh = pdf[(pdf["t"] > wm) & (pdf["t"] < END_US)]
-        if len(fresh):
-            self.buffer.appendList([tuple(r) for r in fresh[self.columns].itertuples(index=False)])
-            self.handle.registerTimer(_ceil_ms(fresh["t"].max()))
-        yield from self._drain(key, wm)
+        fresh = _fresh_records(rows, self.columns, timerValues.getCurrentWatermarkInMs() * 1000)
+        if fresh:
+            self.buffer.appendList(fresh)
+            self.handle.registerTimer(_ceil_ms(max(r[0] for r in fresh)))
+        return iter(())
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        yield from self._drain(key, timerValues.getCurrentWatermarkInMs() * 1000)
-
-    def _drain(self, key, wm: int) -> Iterator[pd.DataFrame]:
-        ready = pd.DataFrame(columns=self.columns)
-        if self.buffer.exists():
-            held = pd.DataFrame.from_records(list(self.buffer.get()), columns=self.columns)
-            ready = held[held["t"] <= wm].sort_values(list(self.ORDER))
-            rest = held[held["t"] > wm]
-            if len(rest):
-                self.buffer.put([tuple(r) for r in rest.itertuples(index=False)])
-            else:
-                self.buffer.clear()
-        yield from self.process(key, ready, wm)
-
-    def process(self, key, ready: pd.DataFrame, wm: int) -> Iterator[pd.DataFrame]:
+        wm = timerValues.getCurrentWatermarkInMs() * 1000
+        held = list(self.buffer.get())
+        ready = sorted((r for r in held if r[0] <= wm),
+                       key=lambda r: tuple(r[i] for i in self.ORDER))
+        rest = [tuple(r) for r in held if r[0] > wm]
+        if rest:
+            self.buffer.put(rest)
+        elif held:
+            self.buffer.clear()
+        return self.process(key, ready, wm)
+
+    def process(self, key, ready: list, wm: int) -> Iterator[pd.DataFrame]:
         raise NotImplementedError
 
     def close(self) -> None:
@@ -122,7 +133,7 @@ class AdjacentFailures(_OrderedByEventTime):
     """Event-time pairs of consecutive failures of a key less than ``within`` apart."""
 
     BUFFER = "t long, seq long, etype string"
-    ORDER = ("t", "seq")
+    ORDER = (0, 1)
     OUTPUT = "user_id long, first_t long, last_t long, seq long"
 
     def __init__(self, within_us: int):
@@ -132,16 +143,17 @@ class AdjacentFailures(_OrderedByEventTime):
         self.last = handle.getValueState("last", "etype string, t long")
 
     def process(self, key, ready, wm):
-        prev = self.last.get() if self.last.exists() else None
+        if not ready:
+            return
+        prev = self.last.get()
         out = []
-        for t, seq, etype in zip(ready["t"], ready["seq"], ready["etype"]):
+        for t, seq, etype in ready:
             if etype == "fail" and prev is not None and prev[0] == "fail" \
                     and t < prev[1] + self.within_us:
                 out.append({"user_id": key[0], "first_t": int(prev[1]), "last_t": int(t),
                             "seq": int(seq)})
             prev = (etype, int(t))
-        if prev is not None:
-            self.last.update(prev)
+        self.last.update(prev)
         yield from _frame(out, ["user_id", "first_t", "last_t", "seq"])
 
 
@@ -152,7 +164,7 @@ class FailureBursts(_OrderedByEventTime):
     """
 
     BUFFER = "t long, seq long, etype string"
-    ORDER = ("t", "seq")
+    ORDER = (0, 1)
     OUTPUT = "user_id long, first_t long, last_t long, seq long, fails long"
     COLUMNS = ["user_id", "first_t", "last_t", "seq", "fails"]
 
@@ -168,9 +180,10 @@ class FailureBursts(_OrderedByEventTime):
                         "seq": int(b[1]), "fails": int(b[3])})
 
     def process(self, key, ready, wm):
-        b = self.burst.get() if self.burst.exists() else None
+        stored = self.burst.get()
+        b = tuple(stored) if stored is not None else None
         out = []
-        for t, seq, etype in zip(ready["t"], ready["seq"], ready["etype"]):
+        for t, seq, etype in ready:
             inside = b is not None and t < b[0] + self.within_us
             if etype == "fail":
                 if inside:
@@ -187,7 +200,8 @@ class FailureBursts(_OrderedByEventTime):
             self._emit(key, b, out)
             b = None
         if b is None:
-            self.burst.clear()
+            if stored is not None:
+                self.burst.clear()
         else:
             self.burst.update(b)
             self.handle.registerTimer(_ceil_ms(b[0] + self.within_us))
@@ -202,7 +216,7 @@ class CreateTimeouts(_OrderedByEventTime):
     """
 
     BUFFER = "t long, rank int, seq long"
-    ORDER = ("t", "rank", "seq")
+    ORDER = (0, 1, 2)
     OUTPUT = "seq long, order_id long, create_t long, status string"
     COLUMNS = ["seq", "order_id", "create_t", "status"]
 
@@ -213,9 +227,10 @@ class CreateTimeouts(_OrderedByEventTime):
         self.pending = handle.getListState("pending", "t long, seq long")
 
     def process(self, key, ready, wm):
-        pending = list(self.pending.get()) if self.pending.exists() else []
+        stored = [tuple(r) for r in self.pending.get()]
+        pending = list(stored)
         out = []
-        for t, rank, seq in zip(ready["t"], ready["rank"], ready["seq"]):
+        for t, rank, seq in ready:
             if rank == 0:
                 pending.append((int(t), int(seq)))
                 continue
@@ -229,10 +244,11 @@ class CreateTimeouts(_OrderedByEventTime):
                 out.append({"seq": cs, "order_id": key[0], "create_t": ct, "status": "timeout"})
             else:
                 still.append((ct, cs))
-                self.handle.registerTimer(_ceil_ms(ct + self.timeout_us))
         if still:
-            self.pending.put(still)
-        else:
+            if still != stored:
+                self.pending.put(still)
+            self.handle.registerTimer(_ceil_ms(min(ct for ct, _ in still) + self.timeout_us))
+        elif stored:
             self.pending.clear()
         yield from _frame(out, self.COLUMNS)
 
