@@ -20,7 +20,7 @@ def main(argv: list[str]) -> int:
     spark = build_session()
     result = job(spark, folder)
     if len(argv) > 2:
-        result.write.mode("overwrite").parquet(argv[2])
+        result.write.parquet(argv[2])
     else:
         result.show(50, truncate=False)
     return 0

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,15 +37,15 @@ def ad_geo_statistics(spark: SparkSession, folder: str,
 
     Numbers the clicks once and writes that table, then writes the blacklist
     warnings (the side output) and the province counts from it. Returns the
-    province counts as written. ``output`` defaults to a folder under the
-    session's checkpoint root.
+    province counts as written. Each run writes a new folder under
+    ``output`` (by default under the session's checkpoint root) and never
+    replaces existing files.
     """
-    output = output or scratch_folder(spark, "ad_geo_statistics")
-    numbered = os.path.join(output, "numbered_clicks")
-    ads.numbered_clicks(_clicks(spark, folder)).write.mode("overwrite").parquet(numbered)
+    run = os.path.join(output or scratch_folder(spark, "ad_geo_statistics"), uuid.uuid4().hex)
+    numbered = os.path.join(run, "numbered_clicks")
+    ads.numbered_clicks(_clicks(spark, folder)).write.parquet(numbered)
     groups = spark.read.parquet(numbered)
-    ads.blacklist_from_groups(groups).write.mode("overwrite").parquet(
-        os.path.join(output, "blacklist"))
-    counts_path = os.path.join(output, "province_counts")
-    ads.province_counts_from_groups(groups).write.mode("overwrite").parquet(counts_path)
+    ads.blacklist_from_groups(groups).write.parquet(os.path.join(run, "blacklist"))
+    counts_path = os.path.join(run, "province_counts")
+    ads.province_counts_from_groups(groups).write.parquet(counts_path)
     return spark.read.parquet(counts_path)

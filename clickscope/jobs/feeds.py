@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,14 +53,15 @@ def ingest_csv_feed(spark: SparkSession, folder: str,
 
     Lines are decoded once into a tagged staging table; the typed tables, the
     quarantine and the returned per-layout counts all read that table, so
-    every line lands in exactly one place. Outputs are overwritten, so a rerun
-    after a failure writes each line once.
+    every line lands in exactly one place. Each run writes a new folder under
+    ``output`` (by default under the session's checkpoint root); a rerun
+    after a failure starts a new folder, so no line is written twice into one.
     """
-    output = output or scratch_folder(spark, "ingest_csv_feed")
-    staged = os.path.join(output, "_tagged")
-    feeds.tag_lines(_lines(spark, folder)).write.mode("overwrite").parquet(staged)
+    run = os.path.join(output or scratch_folder(spark, "ingest_csv_feed"), uuid.uuid4().hex)
+    staged = os.path.join(run, "tagged")
+    feeds.tag_lines(_lines(spark, folder)).write.parquet(staged)
     tagged = spark.read.parquet(staged)
     for layout, table in feeds.typed_tables(tagged).items():
-        table.write.mode("overwrite").parquet(os.path.join(output, layout))
-    feeds.quarantine(tagged).write.mode("overwrite").parquet(os.path.join(output, "rejected"))
+        table.write.parquet(os.path.join(run, layout))
+    feeds.quarantine(tagged).write.parquet(os.path.join(run, "rejected"))
     return feeds.feed_counts(tagged)

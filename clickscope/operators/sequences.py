@@ -98,3 +98,35 @@ def time_block(ts: str, seconds: int = 3600) -> Column:
     m = F.unix_micros(F.col(ts))
     width = seconds * 1_000_000
     return ((m - F.pmod(m, F.lit(width))) / width).cast("long")
+
+
+def adjacent_pairs(df: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column,
+                   first: Column, second: Column, ts: str, within_us: int,
+                   carry: Sequence[str] = ()) -> DataFrame:
+    """Rows matching ``second`` right after a row of their key matching ``first``.
+
+    "Right after" means the previous row in ``order``, with nothing in
+    between, less than ``within_us`` microseconds earlier. Returns the
+    matching rows with a ``prev`` struct holding the earlier row's ``ts`` and
+    ``carry`` columns.
+    """
+    flagged = df.withColumn("__first", first)
+    with_prev = previous_row(flagged, keys, order, block, ["__first", ts, *carry])
+    hit = (second & F.col("prev.__first")
+           & (F.unix_micros(F.col(ts)) < F.unix_micros(F.col(f"prev.{ts}")) + F.lit(within_us)))
+    return with_prev.where(F.coalesce(hit, F.lit(False))).drop("__first")
+
+
+def followed_by(df: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column,
+                first: Column, second: Column, ts: str, within_us: int) -> DataFrame:
+    """Each row matching ``first`` with the first later row of its key matching ``second``.
+
+    Adds ``next_ts`` (null when none follows) and ``within`` (the follower
+    came less than ``within_us`` microseconds later). Found by one backward
+    scan, so no row is paired with every later row of its key.
+    """
+    scanned = fill_backward(df, keys, order, block, F.when(second, F.col(ts)), "next_ts")
+    firsts = scanned.where(first)
+    within = F.col("next_ts").isNotNull() & (
+        F.unix_micros("next_ts") < F.unix_micros(F.col(ts)) + F.lit(within_us))
+    return firsts.withColumn("within", within)

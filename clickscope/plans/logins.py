@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickscope.functions.columns import interval_micros, strip
-from clickscope.operators.sequences import (arrival_block, fill_forward, next_row,
-                                            previous_row, time_block)
+from clickscope.operators.sequences import (adjacent_pairs, arrival_block, fill_forward,
+                                            next_row, previous_row, time_block)
 
 ALERT_MESSAGE = "login fail in 2 seconds."
 PATTERN_MESSAGE = "login fail"
@@ -37,13 +37,12 @@ def login_fail_alerts(logins: DataFrame, within: str = "2 seconds",
     Events of a user are taken in arrival (``seq``) order. There is no lower
     bound on the gap, so an older failure arriving later alerts too.
     """
-    ev = previous_row(_typed(logins), ["user_id"], ["seq"], arrival_block("seq"),
-                      ["etype", "ts"])
-    hit = ((F.col("etype") == "fail") & (F.col("prev.etype") == "fail")
-           & _within("ts", "prev.ts", interval_micros(within)))
-    return ev.where(hit).select("user_id", F.col("prev.ts").alias("first_fail_ts"),
-                                F.col("ts").alias("last_fail_ts"), "seq",
-                                F.lit(message).alias("message"))
+    is_fail = F.col("etype") == "fail"
+    pairs = adjacent_pairs(_typed(logins), ["user_id"], ["seq"], arrival_block("seq"),
+                           is_fail, is_fail, "ts", interval_micros(within))
+    return pairs.select("user_id", F.col("prev.ts").alias("first_fail_ts"),
+                        F.col("ts").alias("last_fail_ts"), "seq",
+                        F.lit(message).alias("message"))
 
 
 def adjacent_failures(events: DataFrame, key: str, within: str,
@@ -51,14 +50,12 @@ def adjacent_failures(events: DataFrame, key: str, within: str,
     """Pairs of consecutive failures of one key less than ``within`` apart.
 
     Events are ordered by ``ts`` then ``seq``; matches overlap. Returns the
-    second failure's row with a ``prev`` struct of ``etype``, ``ts`` and
-    ``carry`` for the first.
+    second failure's row with a ``prev`` struct of ``ts`` and ``carry`` for
+    the first.
     """
-    ev = previous_row(events, [key], ["ts", "seq"], time_block("ts"),
-                      ["etype", "ts", *carry])
-    hit = ((F.col("etype") == "fail") & (F.col("prev.etype") == "fail")
-           & _within("ts", "prev.ts", interval_micros(within)))
-    return ev.where(hit)
+    is_fail = F.col("etype") == "fail"
+    return adjacent_pairs(events, [key], ["ts", "seq"], time_block("ts"), is_fail, is_fail,
+                          "ts", interval_micros(within), carry)
 
 
 def login_fail_pattern(logins: DataFrame, within: str = "2 seconds",

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from clickscope.functions.reports import ranking_report
 from clickscope.operators.windows import sliding_sums, top_n
-from clickscope.sources.access_log import access_requests
 
 
 def url_view_counts(requests: DataFrame, size: str = "10 minutes",
@@ -32,7 +31,3 @@ def hot_urls_report(requests: DataFrame, size: str = "10 minutes",
     ranked = hot_urls(requests, size, slide, n)
     line = F.format_string("NO%d: URL=%s views=%d", "rank", "url", "views")
     return ranking_report(ranked, line, 31)
-
-
-def requests_from_lines(lines: DataFrame) -> DataFrame:
-    return access_requests(lines)

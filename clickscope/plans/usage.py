@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickscope.sources.json_messages import decode_usage
 
 
 def app_usage_by_package(usage: DataFrame) -> DataFrame:
@@ -29,7 +28,3 @@ def usage_changelog(usage: DataFrame) -> DataFrame:
     A select-all over an append-only input never retracts a row.
     """
     return usage.select(F.lit(True).alias("is_add"), *usage.columns)
-
-
-def decoded_usage(messages: DataFrame) -> DataFrame:
-    return decode_usage(messages)

@@ -16,16 +16,3 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one Parquet table of ``folder`` with its declared schema."""
     return spark.read.schema(TABLES[name]).parquet(table_path(folder, name))
-
-
-def read_table_stream(spark: SparkSession, path: str, name: str,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a folder (or file glob) of Parquet files of table ``name`` as a stream.
-
-    Files are taken in the order they appear; each file's rows keep their
-    order, which is the arrival order of the feed.
-    """
-    reader = spark.readStream.schema(TABLES[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)

@@ -56,7 +56,7 @@ class LastFailureAlerts(StatefulProcessor):
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         pdf = _concat(rows)
         pdf = pdf[pdf["t"] < END_US].sort_values("seq")
-        prev = self.last.get() if self.last.exists() else None
+        prev = self.last.get()
         out = []
         for etype, t, seq in zip(pdf["etype"], pdf["t"], pdf["seq"]):
             if etype == "fail" and prev is not None and prev[0] == "fail" \
@@ -275,7 +275,7 @@ class OrderOutcome(StatefulProcessor):
         pdf = pdf[(pdf["t"] > wm) & (pdf["t"] < END_US)]
         if not len(pdf):
             return
-        old = self.state.get() if self.state.exists() else (None, None, None)
+        old = self.state.get() or (None, None, None)
         first_t = old[0] if old[0] is not None else int(pdf["t"].min())
         first_t = min(first_t, int(pdf["t"].min()))
         kept = pdf[pdf["t"] < first_t + self.horizon]
@@ -294,10 +294,9 @@ class OrderOutcome(StatefulProcessor):
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
         wm = timerValues.getCurrentWatermarkInMs() * 1000
-        if self.state.exists():
-            first_t = self.state.get()[0]
-            if wm >= first_t + self.horizon:
-                self.state.clear()
+        stored = self.state.get()
+        if stored is not None and wm >= stored[0] + self.horizon:
+            self.state.clear()
         return iter(())
 
     def close(self) -> None:
@@ -320,7 +319,7 @@ class DeadlineVerdicts(StatefulProcessor):
         wm = timerValues.getCurrentWatermarkInMs() * 1000
         pdf = _concat(rows)
         pdf = pdf[(pdf["t"] > wm) & (pdf["t"] < END_US)]
-        c, p, done = self.state.get() if self.state.exists() else (None, None, False)
+        c, p, done = self.state.get() or (None, None, False)
         if done or not len(pdf):
             return iter(())
         creates = pdf.loc[pdf["etype"] == "create", "t"]
@@ -338,9 +337,10 @@ class DeadlineVerdicts(StatefulProcessor):
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
         wm = timerValues.getCurrentWatermarkInMs() * 1000
-        if not self.state.exists():
+        stored = self.state.get()
+        if stored is None:
             return
-        c, p, done = self.state.get()
+        c, p, done = stored
         if done or c is None:
             if c is None or wm >= c + self.timeout_us + self.keep_us:
                 self.state.clear()
@@ -383,7 +383,8 @@ class DailyClickCap(StatefulProcessor):
         if not len(pdf):
             return
         pdf = pdf.sort_values(["t", "province", "city"], na_position="first")
-        start = self.count.get()[0] if self.count.exists() else 0
+        stored = self.count.get()
+        start = stored[0] if stored is not None else 0
         numbers = range(start + 1, start + 1 + len(pdf))
         status = ["accepted" if n <= self.cap else "warning" if n == self.cap + 1
                   else "blocked" for n in numbers]
@@ -427,7 +428,8 @@ class DistinctOffsets(StatefulProcessor):
         pdf = pdf[(pdf["t"] > wm) & (pdf["t"] < END_US)]
         if not len(pdf):
             return
-        n = self.count.get()[0] if self.count.exists() else 0
+        stored = self.count.get()
+        n = stored[0] if stored is not None else 0
         added = 0
         for off in pdf["offset"].drop_duplicates():
             if not self.offsets.containsKey((int(off),)):

@@ -50,8 +50,16 @@ def start_append(df: DataFrame, path: str, checkpoint: str,
 
 
 def write_batch(batch: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch under ``path/batch_id=<id>``, replacing a replayed attempt."""
-    batch.write.mode("overwrite").parquet(os.path.join(path, f"{BATCH}={batch_id}"))
+    """Write one micro-batch under ``path/batch_id=<id>``, exactly once.
+
+    A micro-batch replayed after a failure finds its committed folder (with
+    Spark's ``_SUCCESS`` marker) and writes nothing; an attempt that failed
+    before committing is replaced.
+    """
+    target = os.path.join(path, f"{BATCH}={batch_id}")
+    if "://" not in target and os.path.exists(os.path.join(target, "_SUCCESS")):
+        return
+    batch.write.mode("overwrite").parquet(target)
 
 
 def start_foreach_batch(df: DataFrame, handle: Callable[[DataFrame, int], None],
