@@ -449,3 +449,41 @@ class DistinctOffsets(StatefulProcessor):
 
     def close(self) -> None:
         pass
+
+
+def daily_click_cap(cap: int):
+    """``applyInPandasWithState`` function numbering a (user, ad, day) key's clicks.
+
+    The same rule as :class:`DailyClickCap`, with the counter handed to the
+    function alongside the rows (no state-store round trip per key), which
+    suits the many small keys of click streams. The counter times out when
+    the watermark passes the end of the key's day.
+    """
+    columns = ["user_id", "ad_id", "province", "city", "t"]
+
+    def number(key, batches, state):
+        if state.hasTimedOut:
+            state.remove()
+            return
+        pdf = _concat(batches)
+        keep = pdf["t"].to_numpy() < END_US
+        if not keep.all():
+            pdf = pdf[keep]
+        n = len(pdf)
+        if not n:
+            return
+        if n > 1:
+            pdf = pdf.sort_values(["t", "province", "city"], na_position="first")
+        start = state.get[0] if state.exists else 0
+        out = pdf[columns]
+        if start + n <= cap:
+            status = ["accepted"] * n
+        else:
+            status = ["accepted" if k <= cap else "warning" if k == cap + 1 else "blocked"
+                      for k in range(start + 1, start + 1 + n)]
+        out = out.assign(status=status)
+        state.update((start + n,))
+        state.setTimeoutTimestamp((int(key[2]) + 1) * 86_400_000)
+        yield out
+
+    return number

@@ -24,7 +24,7 @@ from clickscope.schemas import TABLES
 from clickscope.sources.tables import table_path
 
 # Event time of the end-of-input marker row.
-END_OF_INPUT = "2999-01-01 00:00:00"
+END_OF_INPUT = "2200-01-01 00:00:00"
 
 
 def end_of_input() -> Column:
