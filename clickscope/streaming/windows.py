@@ -1,9 +1,12 @@
 """Event-time window counts on streams, emitted once when each window closes.
 
 Sliding windows are built from slide-sized panes: a first aggregation counts
-rows per ``(pane, keys)``, and a second one adds panes into the sliding
-windows that contain them. Each pane, not each row, is copied into its
-``size / slide`` windows, and both aggregations run in append mode.
+rows per ``(pane, keys)`` and emits each pane once it closes. When a window
+holds few panes, a second aggregation adds each pane into the windows that
+contain it. When it holds many (an hour sliding by seconds), a keyed
+processor keeps each key's recent panes and emits every window from prefix
+sums as the watermark passes its end, so a pane is never copied into each of
+its windows.
 """
 
 from __future__ import annotations
@@ -13,6 +16,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickscope.functions.columns import interval_micros
+from clickscope.streaming.processors import SlidingPaneSums
+
 # Watermark delay for "late means more than one second behind the latest
 # time read": Spark drops rows at or behind the watermark, so the delay is
 # one millisecond longer than the tolerance.
@@ -37,6 +43,10 @@ def stream_tumbling(df: DataFrame, ts: str, size: str, keys: Sequence[str] = (),
     return out.select(*_bounds(), *keys, *aggs)
 
 
+# Above this many panes per window, windows are summed by the pane processor.
+COPY_LIMIT = 24
+
+
 def stream_sliding_counts(df: DataFrame, ts: str, size: str, slide: str,
                           keys: Sequence[str] = (), count_name: str = "rows",
                           weight: Column | None = None) -> DataFrame:
@@ -44,6 +54,22 @@ def stream_sliding_counts(df: DataFrame, ts: str, size: str, slide: str,
     measure = F.count(F.lit(1)) if weight is None else F.sum(weight)
     panes = df.groupBy(F.window(ts, slide).alias("pane"), *keys).agg(
         measure.alias("__n"))
-    windows = panes.groupBy(F.window(F.window_time("pane"), size, slide).alias("window"),
-                            *keys).agg(F.sum("__n").alias(count_name))
-    return windows.select(*_bounds(), *keys, count_name)
+    size_us, slide_us = interval_micros(size), interval_micros(slide)
+    k = size_us // slide_us
+    if k <= COPY_LIMIT or size_us % slide_us:
+        windows = panes.groupBy(F.window(F.window_time("pane"), size, slide).alias("window"),
+                                *keys).agg(F.sum("__n").alias(count_name))
+        return windows.select(*_bounds(), *keys, count_name)
+    group = list(keys) or ["__all"]
+    rows = panes.select(*[F.col(c) for c in keys], *([] if keys else [F.lit(0).alias("__all")]),
+                        (F.unix_micros("pane.start") / slide_us).cast("long").alias("pane"),
+                        F.col("__n").alias("n"))
+    key_schema = ", ".join(f"{f.name} {f.dataType.simpleString()}"
+                           for f in rows.schema.fields if f.name in group)
+    sums = rows.groupBy(*group).transformWithStateInPandas(
+        SlidingPaneSums(k, slide_us, group), SlidingPaneSums.output(key_schema),
+        "append", "EventTime")
+    return sums.select(
+        F.timestamp_micros((F.col("w") - (k - 1)) * slide_us).alias("window_start"),
+        F.timestamp_micros((F.col("w") + 1) * slide_us).alias("window_end"),
+        *keys, F.col("n").alias(count_name))
