@@ -421,18 +421,21 @@ def order_deadline_verdicts_stream(spark: SparkSession, folder: str) -> DataFram
 
 
 _CAPPED = "user_id long, ad_id long, province string, city string, t long, status string"
+# Hash buckets per day for the streaming click counters.
+CAP_BUCKETS = 256
 
 
 def cap_ad_clicks_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Clicks tagged as they arrive; warnings also go to a side-output table."""
-    from clickscope.streaming.processors import daily_click_cap
+    from clickscope.streaming.processors import CAP_BUCKET_STATE, bucketed_click_cap
     run = StreamRun(spark, "cap_ad_clicks_stream")
     clicks = table_stream(spark, folder, "ad_clicks", run.marker("ad_clicks"))
     timed = clicks.withWatermark("ts", ONE_SECOND_LATE)
     rows = _with_micros(timed, "user_id", "ad_id", "province", "city",
                         utc_day("ts").alias("day"), "ts")
-    tagged = rows.groupBy("user_id", "ad_id", "day").applyInPandasWithState(
-        daily_click_cap(100), _CAPPED, "n long", "append", "EventTimeTimeout")
+    tagged = rows.withColumn("bucket", F.pmod(F.xxhash64("user_id", "ad_id"), F.lit(CAP_BUCKETS))) \
+        .groupBy("day", "bucket").applyInPandasWithState(
+            bucketed_click_cap(100), _CAPPED, CAP_BUCKET_STATE, "append", "EventTimeTimeout")
     out_rows = tagged.select("user_id", "ad_id", "province", "city",
                              F.timestamp_micros("t").alias("ts"), "status")
     out = run.path("output")
@@ -560,14 +563,15 @@ def ad_clicks_by_province_stream(spark: SparkSession, folder: str) -> DataFrame:
     per micro-batch; the second reads the accepted clicks as a stream and
     appends each closed window's province counts.
     """
-    from clickscope.streaming.processors import daily_click_cap
+    from clickscope.streaming.processors import CAP_BUCKET_STATE, bucketed_click_cap
     run = StreamRun(spark, "ad_clicks_by_province_stream")
     clicks = table_stream(spark, folder, "ad_clicks", run.marker("ad_clicks"))
     timed = clicks.withWatermark("ts", ONE_SECOND_LATE)
     rows = _with_micros(timed, "user_id", "ad_id", "province", "city",
                         utc_day("ts").alias("day"), "ts")
-    tagged = rows.groupBy("user_id", "ad_id", "day").applyInPandasWithState(
-        daily_click_cap(100), _CAPPED, "n long", "append", "EventTimeTimeout")
+    tagged = rows.withColumn("bucket", F.pmod(F.xxhash64("user_id", "ad_id"), F.lit(CAP_BUCKETS))) \
+        .groupBy("day", "bucket").applyInPandasWithState(
+            bucketed_click_cap(100), _CAPPED, CAP_BUCKET_STATE, "append", "EventTimeTimeout")
     accepted_path = run.path("accepted")
 
     def handle(batch: DataFrame, batch_id: int) -> None:

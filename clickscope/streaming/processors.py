@@ -569,3 +569,54 @@ class SlidingPaneSums(StatefulProcessor):
 
     def close(self) -> None:
         pass
+
+
+CAP_BUCKET_STATE = "users array<long>, ads array<long>, counts array<long>"
+
+
+def bucketed_click_cap(cap: int):
+    """``applyInPandasWithState`` function numbering clicks per (day, bucket) key.
+
+    A bucket holds many (user, ad) pairs of one UTC day; their counters live
+    in the bucket's state and all its clicks of a micro-batch are numbered in
+    one vectorised pass (sorted by pair, then time, province and city with
+    nulls first), so the cost per micro-batch is a few calls per bucket
+    rather than one per pair. The state times out when the watermark passes
+    the end of the day.
+    """
+    columns = ["user_id", "ad_id", "province", "city", "t"]
+
+    def number(key, batches, state):
+        import numpy as np
+        if state.hasTimedOut:
+            state.remove()
+            return
+        pdf = _concat(batches)
+        keep = pdf["t"].to_numpy() < END_US
+        if not keep.all():
+            pdf = pdf[keep]
+        if not len(pdf):
+            return
+        pdf = pdf.sort_values(["user_id", "ad_id", "t", "province", "city"],
+                              na_position="first", kind="mergesort")
+        pairs = pdf[["user_id", "ad_id"]].reset_index(drop=True)
+        position = pairs.groupby(["user_id", "ad_id"], sort=False).cumcount().to_numpy() + 1
+        if state.exists:
+            users, ads, counts = state.get
+            prior = pd.DataFrame({"user_id": users, "ad_id": ads, "prior": counts})
+            base = pairs.merge(prior, how="left", on=["user_id", "ad_id"])["prior"]
+            position = position + base.fillna(0).to_numpy(dtype=np.int64)
+        else:
+            prior = pd.DataFrame({"user_id": [], "ad_id": [], "prior": []})
+        status = np.where(position <= cap, "accepted",
+                          np.where(position == cap + 1, "warning", "blocked"))
+        out = pdf[columns].assign(status=status)
+        added = pairs.groupby(["user_id", "ad_id"]).size().rename("added").reset_index()
+        merged = prior.merge(added, how="outer", on=["user_id", "ad_id"]).fillna(0)
+        state.update((merged["user_id"].astype("int64").tolist(),
+                      merged["ad_id"].astype("int64").tolist(),
+                      (merged["prior"] + merged["added"]).astype("int64").tolist()))
+        state.setTimeoutTimestamp((int(key[0]) + 1) * 86_400_000)
+        yield out
+
+    return number
