@@ -385,14 +385,23 @@ def order_timeouts_stream(spark: SparkSession, folder: str) -> DataFrame:
     return read_batches(spark, out, once.schema).drop("batch_id")
 
 
-def order_status_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Per-order outcome kept current in an upsert table keyed by order."""
-    from clickscope.streaming.processors import OrderOutcome
+def order_status_stream(spark: SparkSession, folder: str, buckets: int = 256) -> DataFrame:
+    """Per-order outcome kept current in an upsert table keyed by order.
+
+    Orders are kept per hash bucket, so one micro-batch costs a few
+    vectorised calls per bucket rather than one call per order.
+    """
+    from clickscope.streaming.processors import ORDER_BUCKET_STATE, bucketed_order_outcomes
     run = StreamRun(spark, "order_status_stream")
-    rows = _order_stream(spark, folder, run)
-    firsts = rows.groupBy("order_id").transformWithStateInPandas(
-        OrderOutcome(interval_micros("15 minutes"), interval_micros("1 hour")),
-        OrderOutcome.OUTPUT, "append", "EventTime")
+    orders = table_stream(spark, folder, "order_events", run.marker("order_events"))
+    timed = orders.withWatermark("ts", ONE_SECOND_LATE)
+    rows = timed.select("order_id", strip("event_type").alias("etype"),
+                        F.unix_micros("ts").alias("t"), "ts",
+                        F.pmod(F.xxhash64("order_id"), F.lit(buckets)).alias("bucket"))
+    horizon = interval_micros("15 minutes") + interval_micros("1 hour")
+    firsts = rows.groupBy("bucket").applyInPandasWithState(
+        bucketed_order_outcomes(horizon), "order_id long, create_t long, pay_t long",
+        ORDER_BUCKET_STATE, "append", "EventTimeTimeout")
     status = firsts.select("order_id", F.timestamp_micros("create_t").alias("create_ts"),
                            F.timestamp_micros("pay_t").alias("pay_ts"))
     status = status.select("order_id", order_plans.outcome().alias("status"), "create_ts",
@@ -400,7 +409,7 @@ def order_status_stream(spark: SparkSession, folder: str) -> DataFrame:
     out = run.path("output")
     run_bounded(spark, lambda: start_foreach_batch(
         status, lambda b, i: write_batch(b, out, i), run.checkpoint(),
-                                                   single_stateful=True),
+        single_stateful=True),
         [(run.marker("order_events"), "order_events")])
     return read_upserts(spark, out, ["order_id"], status.schema)
 

@@ -620,3 +620,70 @@ def bucketed_click_cap(cap: int):
         yield out
 
     return number
+
+
+ORDER_BUCKET_STATE = "orders array<long>, firsts array<long>, creates array<long>, pays array<long>"
+
+
+def bucketed_order_outcomes(horizon_us: int):
+    """``applyInPandasWithState`` function keeping earliest create and pay per order.
+
+    One key is a hash bucket of orders; its state holds the bucket's open
+    orders (earliest event, create and pay times), and every micro-batch of
+    the bucket is merged in one vectorised pass. Events at least
+    ``horizon_us`` after their order's earliest event are ignored; an order
+    leaves the state once the watermark passes that horizon. Orders whose
+    create or pay time changed are emitted as ``order_id, create_t, pay_t``.
+    """
+    def merge(key, batches, state):
+        import numpy as np
+        wm = state.getCurrentWatermarkMs() * 1000
+        if state.exists:
+            orders, firsts, creates, pays = state.get
+            old = pd.DataFrame({"order_id": orders, "first_t": firsts,
+                                "c": creates, "p": pays})
+            old["c"] = old["c"].where(old["c"] >= 0)
+            old["p"] = old["p"].where(old["p"] >= 0)
+        else:
+            old = pd.DataFrame({"order_id": pd.Series(dtype="int64"),
+                                "first_t": pd.Series(dtype="int64"),
+                                "c": pd.Series(dtype="float64"), "p": pd.Series(dtype="float64")})
+        changed = pd.DataFrame(columns=["order_id", "create_t", "pay_t"])
+        if not state.hasTimedOut:
+            pdf = _concat(batches)
+            t = pdf["t"].to_numpy()
+            pdf = pdf[(t > wm) & (t < END_US)]
+            if len(pdf):
+                first_new = pdf.groupby("order_id")["t"].min().rename("first_new")
+                firsts = old.set_index("order_id")["first_t"].combine(
+                    first_new, min, fill_value=np.iinfo("int64").max).rename("first_t")
+                rows = pdf.join(firsts, on="order_id")
+                rows = rows[rows["t"] < rows["first_t"] + horizon_us]
+                c_new = rows[rows["etype"] == "create"].groupby("order_id")["t"].min().rename("c_new")
+                p_new = rows[rows["etype"] == "pay"].groupby("order_id")["t"].min().rename("p_new")
+                merged = (pd.DataFrame(firsts).join(old.set_index("order_id")[["c", "p"]])
+                          .join(c_new).join(p_new))
+                merged["c2"] = merged[["c", "c_new"]].min(axis=1)
+                merged["p2"] = merged[["p", "p_new"]].min(axis=1)
+                moved = ~((merged["c2"] == merged["c"]) | (merged["c2"].isna() & merged["c"].isna())) \
+                    | ~((merged["p2"] == merged["p"]) | (merged["p2"].isna() & merged["p"].isna()))
+                out = merged[moved]
+                changed = pd.DataFrame({"order_id": out.index.astype("int64"),
+                                        "create_t": out["c2"].astype("Int64"),
+                                        "pay_t": out["p2"].astype("Int64")})
+                old = pd.DataFrame({"order_id": merged.index.astype("int64"),
+                                    "first_t": merged["first_t"].astype("int64"),
+                                    "c": merged["c2"], "p": merged["p2"]})
+        live = old[old["first_t"] + horizon_us > wm]
+        if len(live):
+            state.update((live["order_id"].astype("int64").tolist(),
+                          live["first_t"].astype("int64").tolist(),
+                          live["c"].fillna(-1).astype("int64").tolist(),
+                          live["p"].fillna(-1).astype("int64").tolist()))
+            state.setTimeoutTimestamp(_ceil_ms(int(live["first_t"].min()) + horizon_us))
+        elif state.exists:
+            state.remove()
+        if len(changed):
+            yield changed
+
+    return merge
