@@ -414,14 +414,25 @@ def order_status_stream(spark: SparkSession, folder: str, buckets: int = 256) ->
     return read_upserts(spark, out, ["order_id"], status.schema)
 
 
-def order_deadline_verdicts_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Deadline verdicts, each appended when the watermark passes the deadline."""
-    from clickscope.streaming.processors import DeadlineVerdicts
+def order_deadline_verdicts_stream(spark: SparkSession, folder: str,
+                                   buckets: int = 256) -> DataFrame:
+    """Deadline verdicts, each appended when the watermark passes the deadline.
+
+    Orders are kept per hash bucket and decided in one vectorised pass per
+    bucket and micro-batch.
+    """
+    from clickscope.streaming.processors import (DEADLINE_BUCKET_STATE,
+                                                 bucketed_deadline_verdicts)
     run = StreamRun(spark, "order_deadline_verdicts_stream")
-    rows = _order_stream(spark, folder, run)
-    verdicts = rows.groupBy("order_id").transformWithStateInPandas(
-        DeadlineVerdicts(interval_micros("15 minutes"), interval_micros("1 hour")),
-        DeadlineVerdicts.OUTPUT, "append", "EventTime")
+    orders = table_stream(spark, folder, "order_events", run.marker("order_events"))
+    timed = orders.withWatermark("ts", ONE_SECOND_LATE)
+    rows = timed.select("order_id", strip("event_type").alias("etype"),
+                        F.unix_micros("ts").alias("t"), "ts",
+                        F.pmod(F.xxhash64("order_id"), F.lit(buckets)).alias("bucket"))
+    verdicts = rows.groupBy("bucket").applyInPandasWithState(
+        bucketed_deadline_verdicts(interval_micros("15 minutes"), interval_micros("1 hour")),
+        "order_id long, deadline_t long, paid boolean", DEADLINE_BUCKET_STATE, "append",
+        "EventTimeTimeout")
     out = verdicts.select(
         "order_id", F.timestamp_micros("deadline_t").alias("deadline"), "paid",
         F.when(F.col("paid"), "order payed successfully").otherwise("order payed fail")
@@ -429,11 +440,6 @@ def order_deadline_verdicts_stream(spark: SparkSession, folder: str) -> DataFram
     return _append_and_read(spark, run, out, ["order_events"])
 
 
-_CAPPED = "user_id long, ad_id long, province string, city string, t long, status string"
-# Hash buckets per day for the streaming click counters.
-CAP_BUCKETS = 256
-
-
 def cap_ad_clicks_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Clicks tagged as they arrive; warnings also go to a side-output table."""
     from clickscope.streaming.processors import CAP_BUCKET_STATE, bucketed_click_cap

@@ -687,3 +687,73 @@ def bucketed_order_outcomes(horizon_us: int):
             yield changed
 
     return merge
+
+
+DEADLINE_BUCKET_STATE = ("orders array<long>, creates array<long>, pays array<long>, "
+                         "lasts array<long>, done array<boolean>")
+
+
+def bucketed_deadline_verdicts(timeout_us: int, keep_us: int):
+    """``applyInPandasWithState`` function giving each created order one verdict.
+
+    One key is a hash bucket of orders; the state holds each open order's
+    earliest create and pay, its latest event and whether its verdict is out.
+    Once the watermark passes ``create + timeout`` the verdict is emitted
+    (none when the pay came before the create); orders stay ``keep_us``
+    longer so that later events cannot give a second verdict.
+    """
+    def decide(key, batches, state):
+        import numpy as np
+        wm = state.getCurrentWatermarkMs() * 1000
+        if state.exists:
+            orders, creates, pays, lasts, done = state.get
+            cur = pd.DataFrame({"c": creates, "p": pays, "last": lasts, "done": done},
+                               index=pd.Index(orders, name="order_id"))
+            cur["c"] = cur["c"].where(cur["c"] >= 0)
+            cur["p"] = cur["p"].where(cur["p"] >= 0)
+        else:
+            cur = pd.DataFrame({"c": pd.Series(dtype="float64"), "p": pd.Series(dtype="float64"),
+                                "last": pd.Series(dtype="int64"), "done": pd.Series(dtype=bool)},
+                               index=pd.Index([], name="order_id", dtype="int64"))
+        if not state.hasTimedOut:
+            pdf = _concat(batches)
+            t = pdf["t"].to_numpy()
+            pdf = pdf[(t > wm) & (t < END_US)]
+            if len(pdf):
+                agg = pd.DataFrame({
+                    "c_new": pdf[pdf["etype"] == "create"].groupby("order_id")["t"].min(),
+                    "p_new": pdf[pdf["etype"] == "pay"].groupby("order_id")["t"].min(),
+                    "last_new": pdf.groupby("order_id")["t"].max()})
+                cur = cur.join(agg, how="outer")
+                frozen = cur["done"].fillna(False).astype(bool)
+                cur["c"] = cur["c"].where(frozen, cur[["c", "c_new"]].min(axis=1))
+                cur["p"] = cur["p"].where(frozen, cur[["p", "p_new"]].min(axis=1))
+                cur["last"] = cur[["last", "last_new"]].max(axis=1)
+                cur["done"] = frozen
+                cur = cur[["c", "p", "last", "done"]]
+        deadline = cur["c"] + timeout_us
+        due = cur["c"].notna() & ~cur["done"] & (wm >= deadline - 1)
+        out = cur[due]
+        emit = out[~(out["p"].notna() & (out["p"] < out["c"]))]
+        cur.loc[due, "done"] = True
+        end = np.where(cur["c"].notna(), cur["c"] + timeout_us + keep_us, cur["last"] + keep_us)
+        live = cur[~(wm >= end)]
+        if len(live):
+            state.update((live.index.astype("int64").tolist(),
+                          live["c"].fillna(-1).astype("int64").tolist(),
+                          live["p"].fillna(-1).astype("int64").tolist(),
+                          live["last"].astype("int64").tolist(),
+                          live["done"].astype(bool).tolist()))
+            pending = live[live["c"].notna() & ~live["done"]]
+            nxt = (pending["c"] + timeout_us).min() if len(pending) else \
+                (np.where(live["c"].notna(), live["c"] + timeout_us + keep_us,
+                          live["last"] + keep_us)).min()
+            state.setTimeoutTimestamp(max(_ceil_ms(int(nxt)), wm // 1000 + 1))
+        elif state.exists:
+            state.remove()
+        if len(emit):
+            dl = (emit["c"] + timeout_us).astype("int64")
+            yield pd.DataFrame({"order_id": emit.index.astype("int64"), "deadline_t": dl.values,
+                                "paid": (emit["p"].notna() & (emit["p"] < dl)).values})
+
+    return decide
