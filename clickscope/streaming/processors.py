@@ -1,4 +1,4 @@
-"""Stateful stream processors (``transformWithStateInPandas``) for the keyed jobs.
+"""Stateful stream processors for the keyed stream jobs.
 
 Input rows carry event times as epoch microseconds in a ``t`` column. Rows
 of one key reach a processor unsorted and spread over micro-batches, so the
@@ -208,202 +208,6 @@ class FailureBursts(_OrderedByEventTime):
         yield from _frame(out, self.COLUMNS)
 
 
-class CreateTimeouts(_OrderedByEventTime):
-    """Per create: ``paid`` when the order's next pay comes before the timeout.
-
-    ``rank`` orders a create before a pay at equal time. Pending creates
-    time out once the watermark passes ``create + timeout``.
-    """
-
-    BUFFER = "t long, rank int, seq long"
-    ORDER = (0, 1, 2)
-    OUTPUT = "seq long, order_id long, create_t long, status string"
-    COLUMNS = ["seq", "order_id", "create_t", "status"]
-
-    def __init__(self, timeout_us: int):
-        self.timeout_us = timeout_us
-
-    def init_state(self, handle) -> None:
-        self.pending = handle.getListState("pending", "t long, seq long")
-
-    def process(self, key, ready, wm):
-        stored = [tuple(r) for r in self.pending.get()]
-        pending = list(stored)
-        out = []
-        for t, rank, seq in ready:
-            if rank == 0:
-                pending.append((int(t), int(seq)))
-                continue
-            for ct, cs in pending:
-                status = "paid" if t < ct + self.timeout_us else "timeout"
-                out.append({"seq": cs, "order_id": key[0], "create_t": ct, "status": status})
-            pending = []
-        still = []
-        for ct, cs in pending:
-            if wm >= ct + self.timeout_us - 1:
-                out.append({"seq": cs, "order_id": key[0], "create_t": ct, "status": "timeout"})
-            else:
-                still.append((ct, cs))
-        if still:
-            if still != stored:
-                self.pending.put(still)
-            self.handle.registerTimer(_ceil_ms(min(ct for ct, _ in still) + self.timeout_us))
-        elif stored:
-            self.pending.clear()
-        yield from _frame(out, self.COLUMNS)
-
-
-class OrderOutcome(StatefulProcessor):
-    """Earliest create and pay per order, re-emitted whenever they change.
-
-    Events at least ``timeout + grace`` after the order's earliest event are
-    ignored, and the state expires then.
-    """
-
-    OUTPUT = "order_id long, create_t long, pay_t long"
-
-    def __init__(self, timeout_us: int, grace_us: int):
-        self.horizon = timeout_us + grace_us
-
-    def init(self, handle) -> None:
-        self.handle = handle
-        self.state = handle.getValueState("firsts", "first_t long, c long, p long")
-
-    def handleInputRows(self, key, rows, timerValues):
-        wm = timerValues.getCurrentWatermarkInMs() * 1000
-        pdf = _concat(rows)
-        pdf = pdf[(pdf["t"] > wm) & (pdf["t"] < END_US)]
-        if not len(pdf):
-            return
-        old = self.state.get() or (None, None, None)
-        first_t = old[0] if old[0] is not None else int(pdf["t"].min())
-        first_t = min(first_t, int(pdf["t"].min()))
-        kept = pdf[pdf["t"] < first_t + self.horizon]
-        c, p = old[1], old[2]
-        creates = kept.loc[kept["etype"] == "create", "t"]
-        pays = kept.loc[kept["etype"] == "pay", "t"]
-        if len(creates):
-            c = int(creates.min()) if c is None else min(c, int(creates.min()))
-        if len(pays):
-            p = int(pays.min()) if p is None else min(p, int(pays.min()))
-        self.state.update((first_t, c, p))
-        self.handle.registerTimer(_ceil_ms(first_t + self.horizon))
-        if (c, p) != (old[1], old[2]):
-            yield pd.DataFrame({"order_id": [key[0]], "create_t": [c], "pay_t": [p]},
-                               dtype="Int64")
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
-        wm = timerValues.getCurrentWatermarkInMs() * 1000
-        stored = self.state.get()
-        if stored is not None and wm >= stored[0] + self.horizon:
-            self.state.clear()
-        return iter(())
-
-    def close(self) -> None:
-        pass
-
-
-class DeadlineVerdicts(StatefulProcessor):
-    """One verdict per created order once the watermark passes ``create + timeout``."""
-
-    OUTPUT = "order_id long, deadline_t long, paid boolean"
-
-    def __init__(self, timeout_us: int, keep_us: int):
-        self.timeout_us, self.keep_us = timeout_us, keep_us
-
-    def init(self, handle) -> None:
-        self.handle = handle
-        self.state = handle.getValueState("order", "c long, p long, done boolean")
-
-    def handleInputRows(self, key, rows, timerValues):
-        wm = timerValues.getCurrentWatermarkInMs() * 1000
-        pdf = _concat(rows)
-        pdf = pdf[(pdf["t"] > wm) & (pdf["t"] < END_US)]
-        c, p, done = self.state.get() or (None, None, False)
-        if done or not len(pdf):
-            return iter(())
-        creates = pdf.loc[pdf["etype"] == "create", "t"]
-        pays = pdf.loc[pdf["etype"] == "pay", "t"]
-        if len(creates):
-            c = int(creates.min()) if c is None else min(c, int(creates.min()))
-        if len(pays):
-            p = int(pays.min()) if p is None else min(p, int(pays.min()))
-        self.state.update((c, p, False))
-        if c is not None:
-            self.handle.registerTimer(_ceil_ms(c + self.timeout_us))
-        else:
-            self.handle.registerTimer(_ceil_ms(int(pdf["t"].max()) + self.keep_us))
-        return iter(())
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
-        wm = timerValues.getCurrentWatermarkInMs() * 1000
-        stored = self.state.get()
-        if stored is None:
-            return
-        c, p, done = stored
-        if done or c is None:
-            if c is None or wm >= c + self.timeout_us + self.keep_us:
-                self.state.clear()
-            return
-        deadline = c + self.timeout_us
-        if wm < deadline - 1:
-            return
-        self.state.update((c, p, True))
-        self.handle.registerTimer(_ceil_ms(deadline + self.keep_us))
-        if p is not None and p < c:
-            return
-        yield pd.DataFrame({"order_id": [key[0]], "deadline_t": [deadline],
-                            "paid": [p is not None and p < deadline]})
-
-    def close(self) -> None:
-        pass
-
-
-class DailyClickCap(StatefulProcessor):
-    """Numbers a (user, ad, day) key's clicks in read order and tags them by the cap.
-
-    Within a micro-batch clicks are ordered by time, province and city (nulls
-    first). The counter expires when the watermark passes the end of the day.
-    """
-
-    OUTPUT = ("user_id long, ad_id long, province string, city string, t long, "
-              "status string, ts timestamp")
-    COLUMNS = ["user_id", "ad_id", "province", "city", "t", "status", "ts"]
-
-    def __init__(self, cap: int):
-        self.cap = cap
-
-    def init(self, handle) -> None:
-        self.handle = handle
-        self.count = handle.getValueState("count", "n long")
-
-    def handleInputRows(self, key, rows, timerValues):
-        pdf = _concat(rows)
-        pdf = pdf[pdf["t"] < END_US]
-        if not len(pdf):
-            return
-        pdf = pdf.sort_values(["t", "province", "city"], na_position="first")
-        stored = self.count.get()
-        start = stored[0] if stored is not None else 0
-        numbers = range(start + 1, start + 1 + len(pdf))
-        status = ["accepted" if n <= self.cap else "warning" if n == self.cap + 1
-                  else "blocked" for n in numbers]
-        self.count.update((start + len(pdf),))
-        day_end_ms = (int(key[2]) + 1) * 86_400_000
-        self.handle.registerTimer(day_end_ms)
-        out = pdf[["user_id", "ad_id", "province", "city", "t"]].copy()
-        out["status"] = status
-        out["ts"] = pd.to_datetime(out["t"], unit="us", utc=True)
-        yield out
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
-        self.count.clear()
-        return iter(())
-
-    def close(self) -> None:
-        pass
-
-
 class DistinctOffsets(StatefulProcessor):
     """Distinct bitmap offsets of one (window, bucket) key, kept until the window closes.
 
@@ -451,44 +255,6 @@ class DistinctOffsets(StatefulProcessor):
         pass
 
 
-def daily_click_cap(cap: int):
-    """``applyInPandasWithState`` function numbering a (user, ad, day) key's clicks.
-
-    The same rule as :class:`DailyClickCap`, with the counter handed to the
-    function alongside the rows (no state-store round trip per key), which
-    suits the many small keys of click streams. The counter times out when
-    the watermark passes the end of the key's day.
-    """
-    columns = ["user_id", "ad_id", "province", "city", "t"]
-
-    def number(key, batches, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        pdf = _concat(batches)
-        keep = pdf["t"].to_numpy() < END_US
-        if not keep.all():
-            pdf = pdf[keep]
-        n = len(pdf)
-        if not n:
-            return
-        if n > 1:
-            pdf = pdf.sort_values(["t", "province", "city"], na_position="first")
-        start = state.get[0] if state.exists else 0
-        out = pdf[columns]
-        if start + n <= cap:
-            status = ["accepted"] * n
-        else:
-            status = ["accepted" if k <= cap else "warning" if k == cap + 1 else "blocked"
-                      for k in range(start + 1, start + 1 + n)]
-        out = out.assign(status=status)
-        state.update((start + n,))
-        state.setTimeoutTimestamp((int(key[2]) + 1) * 86_400_000)
-        yield out
-
-    return number
-
-
 class SlidingPaneSums(StatefulProcessor):
     """Sliding-window sums of one key from its closed slide-sized panes.
 
