@@ -333,14 +333,6 @@ def login_fail_bursts_stream(spark: SparkSession, folder: str) -> DataFrame:
     return _append_and_read(spark, run, out, ["login_events"])
 
 
-def _order_stream(spark: SparkSession, folder: str, run: StreamRun) -> DataFrame:
-    orders = table_stream(spark, folder, "order_events", run.marker("order_events"))
-    timed = orders.withWatermark("ts", ONE_SECOND_LATE)
-    etype = strip("event_type")
-    return _with_micros(timed, "order_id", "seq", etype.alias("etype"),
-                        F.when(etype == "create", 0).when(etype == "pay", 1).alias("rank"))
-
-
 def order_timeouts_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Per create, ``paid`` when a pay follows within the timeout, else ``timeout``.
 
@@ -440,6 +432,11 @@ def order_deadline_verdicts_stream(spark: SparkSession, folder: str,
     return _append_and_read(spark, run, out, ["order_events"])
 
 
+_CAPPED = "user_id long, ad_id long, province string, city string, t long, status string"
+# Hash buckets per day for the streaming click counters.
+CAP_BUCKETS = 256
+
+
 def cap_ad_clicks_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Clicks tagged as they arrive; warnings also go to a side-output table."""
     from clickscope.streaming.processors import CAP_BUCKET_STATE, bucketed_click_cap
