@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickscope.llm import language_id, piece_codec, secret_scan, source_mixing, token_records
+from clickscope.llm import (language_id, piece_codec, secret_scan, simhash_groups, source_mixing,
+                            token_records, vector_search)
 from clickscope.llm.storage import new_folder
 
 
@@ -71,3 +72,15 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     return (found.select("doc_id", *[count(k).alias(f"n_{k}") for k in ("assign", "access", "hex")],
                          spans.alias("spans"))
             .withColumn("base_sha256", F.sha2(F.col("spans").cast("binary"), 256)))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """SimHash fingerprint of every document and its group of near-duplicates."""
+    groups = simhash_groups.simhash_groups(table(spark, folder, "documents"), width=3, max_bits=3)
+    return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one."""
+    vectors = table(spark, folder, "embeddings")
+    return vector_search.nearest_vectors(vectors, vectors.filter("vec_id % 100 = 0"), k=10)
