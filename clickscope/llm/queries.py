@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickscope.llm import (language_id, piece_codec, secret_scan, simhash_groups, source_mixing,
-                            token_records, vector_search)
+from clickscope.llm import (language_id, piece_codec, quality_rules, secret_scan, simhash_groups,
+                            source_mixing, token_records, vector_search)
 from clickscope.llm.storage import new_folder
 
 
@@ -84,3 +84,9 @@ def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest vectors of every hundredth one."""
     vectors = table(spark, folder, "embeddings")
     return vector_search.nearest_vectors(vectors, vectors.filter("vec_id % 100 = 0"), k=10)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality counts and verdict of every document."""
+    docs = table(spark, folder, "documents")
+    return quality_rules.judge_quality(docs, quality_rules.train_lines(docs, table(spark, folder, "labels")))
