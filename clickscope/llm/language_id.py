@@ -94,7 +94,8 @@ def train_languages(labelled: DataFrame, min_share: float = 1e-6) -> LanguageMod
     return LanguageModel(languages, codes, np.ascontiguousarray(weights, np.float32))
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, ambiguous_below: float = 0.6) -> DataFrame:
+def identify_languages(docs: DataFrame, model: LanguageModel, ambiguous_below: float = 0.6,
+                       keep_text: bool = False) -> DataFrame:
     """Predict the language of every whole text.
 
     Each classifier's verdict is its mean weight over the text's features; the
@@ -102,8 +103,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, ambiguous_below: f
     verdicts wins. ``score`` is the winner's share among all languages (0 to
     1), ``ambiguous`` marks a score below ``ambiguous_below``.
 
-    Returns the columns of ``docs`` but the text, with ``lang_pred``,
-    ``score`` and ``ambiguous``. A null text or one without a letter is
+    Returns the columns of ``docs``, the text only if ``keep_text``, with
+    ``lang_pred``, ``score`` and ``ambiguous``. A null text or one without a letter is
     ``und`` with score 0 and not ambiguous, and so is every text if nothing
     could be learned; repeated rows are predicted each.
     """
@@ -125,15 +126,15 @@ def identify_languages(docs: DataFrame, model: LanguageModel, ambiguous_below: f
             else:
                 known[:], best, score = False, np.zeros(n, int), np.zeros(n)
             names = np.array([*languages, UNDETERMINED], object)[np.where(known, best, -1)]
-            kept = [batch[c] for c in batch.schema.names if c not in ("_text", "_letters")]
+            own = ["_text" if c == "text" else c for c in kept]
             yield pa.RecordBatch.from_arrays(
-                [*kept, pa.array(names, pa.string()), pa.array(np.where(known, score, 0.0)),
-                 pa.array(known & (score < ambiguous_below))],
-                [c for c in batch.schema.names if c not in ("_text", "_letters")]
-                + ["lang_pred", "score", "ambiguous"])
+                [*[batch[c] for c in own], pa.array(names, pa.string()),
+                 pa.array(np.where(known, score, 0.0)), pa.array(known & (score < ambiguous_below))],
+                [*kept, "lang_pred", "score", "ambiguous"])
 
-    kept = [c for c in docs.columns if c not in ("text", "lang_pred", "score", "ambiguous")]
-    rows = docs.select(*kept, F.col("text").alias("_text"),
+    made = {"lang_pred", "score", "ambiguous"} | (set() if keep_text else {"text"})
+    kept = [c for c in docs.columns if c not in made]
+    rows = docs.select(*[c for c in kept if c != "text"], F.col("text").alias("_text"),
                        F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("_letters"))
     schema = docs.select(kept).schema.add("lang_pred", "string").add("score", "double").add("ambiguous", "boolean")
     return rows.mapInArrow(predict, schema)

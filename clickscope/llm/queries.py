@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickscope.llm import (language_id, piece_codec, quality_rules, secret_scan, simhash_groups,
-                            source_mixing, token_records, vector_search)
+from clickscope.llm import (disclosure, language_id, piece_codec, quality_rules, secret_scan,
+                            simhash_groups, source_mixing, token_records, vector_search)
 from clickscope.llm.storage import new_folder
 
 
@@ -90,3 +90,14 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality counts and verdict of every document."""
     docs = table(spark, folder, "documents")
     return quality_rules.judge_quality(docs, quality_rules.train_lines(docs, table(spark, folder, "labels")))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data of every document by kind, and the terms that disclose it."""
+    found = disclosure.find_disclosures(table(spark, folder, "documents"))
+    count = lambda kind: F.size(F.filter("personal", lambda p: p["kind"] == kind)).cast("long")
+    base = _joined(F.col("personal"), lambda p: F.concat_ws(":", p["kind"], p["start"], p["end"]))
+    terms = _joined(F.col("terms"), lambda t: F.concat_ws(":", F.lit("term"), t["start"], t["end"]))
+    return found.select("doc_id", *[count(k.name).alias(f"n_{k.name}") for k in disclosure.KINDS],
+                        F.sha2(base.cast("binary"), 256).alias("base_sha256"),
+                        F.concat_ws(",", F.nullif(base, F.lit("")), F.nullif(terms, F.lit(""))).alias("spans"))

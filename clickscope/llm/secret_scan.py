@@ -106,7 +106,7 @@ def redact_secrets(docs: DataFrame, ledger: str, rules: Sequence[Rule] = RULES,
     """``docs`` with every secret in ``text`` replaced by ``mark``."""
     found = secrets_by_blob(scan_new_blobs(docs, ledger, rules), rules)
     text = F.when(F.col("_secrets").isNull(), F.col("text")).otherwise(
-        replace_spans(F.col("text"), F.col("_secrets"), F.lit(mark)))
+        replace_spans(F.col("text"), F.col("_secrets"), lambda _: F.lit(mark)))
     return (docs.withColumn("_blob", blob_id(F.col("text")))
             .join(found.select(F.col("blob").alias("_blob"), F.col("secrets").alias("_secrets")), "_blob", "left")
             .withColumn("text", text)

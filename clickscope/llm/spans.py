@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,8 +35,8 @@ def find_spans(text: Column, pattern: str, group: int = 0) -> Column:
         .otherwise(F.array().cast(NO_SPANS))
 
 
-def replace_spans(text: Column, spans: Column, mark: Column) -> Column:
-    """``text`` with every span of a sorted array replaced by ``mark``.
+def replace_spans(text: Column, spans: Column, mark: Callable[[Column], Column]) -> Column:
+    """``text`` with every span of a sorted array replaced by its ``mark``.
 
     Overlapping spans are replaced together.
     """
@@ -42,7 +44,7 @@ def replace_spans(text: Column, spans: Column, mark: Column) -> Column:
         kept = F.substring(text, done["upto"] + 1, span["start"] - done["upto"])
         return (F.when(span["start"] >= done["upto"],
                        F.struct(span["end"].cast("long").alias("upto"),
-                                F.concat(done["text"], kept, mark).alias("text")))
+                                F.concat(done["text"], kept, mark(span)).alias("text")))
                 .otherwise(F.struct(F.greatest(done["upto"], span["end"]).alias("upto"),
                                     done["text"].alias("text"))))
 
