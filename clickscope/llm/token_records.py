@@ -4,7 +4,9 @@ A record file is a sequence of frames, each holding one tokenised document::
 
     uint64  length of the payload
     uint32  masked CRC-32C of the length
-    bytes   payload: int64 document key, then the ids as uint32
+    bytes   payload: int64 document key, uint32 number of ids, uint32 bytes
+            per id (2 for vocabularies of up to 65,536 ids, else 4), then the
+            ids, filled up with zeros to a multiple of four bytes
     uint32  masked CRC-32C of the payload
 
 all little-endian: the framing that common training input readers expect. The
@@ -169,6 +171,7 @@ def write_token_records(docs: DataFrame, folder: str, tokenizer: str, end_id: in
         store, root = fs.FileSystem.from_uri(folder)
         store.create_dir(root, recursive=True)
         name = f"part-{part:06d}"
+        width = 2 if max(end_id, _encoder(tokenizer).tokenizer.get_vocab_size() - 1) < 1 << 16 else 4
         draft = f"{root}/_{name}-{task.taskAttemptId()}"
         encoder, place, records, tokens = _encoder(tokenizer), 0, 0, 0
         with store.open_output_stream(draft + ".records") as out, \
@@ -176,7 +179,7 @@ def write_token_records(docs: DataFrame, folder: str, tokenizer: str, end_id: in
             for batch in text_slices(batches, max_bytes=32 << 20):
                 keys = pc.fill_null(batch["key"], NULL_KEY).to_numpy().astype("<i8")
                 ids, bounds = encoder.encode(batch["text"])
-                frames, sizes = frame(keys, ids, bounds, end_id)
+                frames, sizes = frame(keys, ids, bounds, end_id, width)
                 starts = place + np.cumsum(sizes) - sizes
                 out.write(frames)
                 index.write(np.stack([keys, starts, np.diff(bounds) + 1], 1).astype("<i8").tobytes())
@@ -198,22 +201,26 @@ _MANIFEST = pa.schema([("part", pa.int64()), ("name", pa.string()), ("records",
                        ("tokens", pa.int64())])
 
 
-def frame(keys: np.ndarray, ids: np.ndarray, bounds: np.ndarray, end_id: int) -> tuple[bytes, np.ndarray]:
-    """The frames of some documents as bytes, and each frame's size."""
-    n = len(keys)
-    payload = 8 + 4 * (np.diff(bounds) + 1)
-    sizes = payload + HEADER + 4
-    starts = np.cumsum(sizes) - sizes
-    out = np.zeros(int(sizes.sum()), np.uint8)
-    words = out.view("<u4")  # every part of a frame is a multiple of four bytes
-    first = starts // 4
-    words[first] = payload
+def frame(keys: np.ndarray, ids: np.ndarray, bounds: np.ndarray, end_id: int,
+          width: int = 4) -> tuple[bytes, np.ndarray]:
+    """The frames of some documents as bytes, and each frame's size.
+
+    Every part of a frame is a whole number of four-byte words.
+    """
+    n, count = len(keys), np.diff(bounds) + 1
+    payload = 4 + -(-count * width // 4)  # in words
+    first = np.cumsum(payload + 4) - payload - 4
+    words = np.zeros(int((payload + 4).sum()), "<u4")
+    words[first] = 4 * payload
     words[first[:, None] + [3, 4]] = keys.astype("<i8").view("<u4").reshape(n, 2)
-    words[np.arange(len(ids)) + np.repeat(first + 5 - bounds[:-1], np.diff(bounds))] = ids
-    words[first + 3 + payload // 4 - 1] = end_id
+    words[first + 5], words[first + 6] = count, width
+    units = words.view(f"<u{width}")
+    start = (first + 7) * (4 // width)
+    units[np.arange(len(ids)) + np.repeat(start - bounds[:-1], count - 1)] = ids
+    units[start + count - 1] = end_id
     words[first + 2] = masked_crc32c(words, first, np.full(n, 2))
-    words[first + 3 + payload // 4] = masked_crc32c(words, first + 3, payload // 4)
-    return out.tobytes(), sizes
+    words[first + 3 + payload] = masked_crc32c(words, first + 3, payload)
+    return words.tobytes(), 4 * (payload + 4)
 
 
 def read_frames(stream, chunk: int = 8 << 20) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -241,14 +248,16 @@ def read_frames(stream, chunk: int = 8 << 20) -> Iterator[tuple[np.ndarray, np.n
 def _unframe(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     words = data.view("<u4")
     first = starts // 4
-    payload = words[first].astype(np.int64)
+    payload = words[first].astype(np.int64) // 4
     if (words[first + 2] != masked_crc32c(words, first, np.full(len(first), 2))).any() or (
-            words[first + 3 + payload // 4] != masked_crc32c(words, first + 3, payload // 4)).any():
+            words[first + 3 + payload] != masked_crc32c(words, first + 3, payload)).any():
         raise ValueError("a record fails its checksum")
     keys = words[first[:, None] + [3, 4]].copy().view("<i8").ravel()
-    sizes = payload // 4 - 2
-    bounds = np.concatenate([[0], np.cumsum(sizes)])
-    return keys, words[np.arange(bounds[-1]) + np.repeat(first + 5 - bounds[:-1], sizes)], bounds
+    width = int(words[first[0] + 6])  # one per file
+    bounds = np.concatenate([[0], np.cumsum(words[first + 5].astype(np.int64))])
+    start = (first + 7) * (4 // width)
+    at = np.arange(bounds[-1]) + np.repeat(start - bounds[:-1], np.diff(bounds))
+    return keys, words.view(f"<u{width}")[at].astype("<u4"), bounds
 
 
 def read_token_records(spark: SparkSession, folder: str, manifest: DataFrame,
