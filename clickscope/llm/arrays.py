@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 # ASCII white space: the space and U+0009 to U+000D.
 _TO_SPACE = np.arange(256, dtype=np.uint8)

@@ -129,7 +129,10 @@ def find_disclosures(docs: DataFrame, threshold: float = 0.95, least_passages: i
         F.when(some, F.transform("personal", beside)).alias("beside")), "personal-data")
     terms = (_revealing_terms(found, docs, threshold, least_passages)
              .groupBy("blob").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("terms")))
-    return (found.drop("beside").join(terms, "blob", "left")
+    # Texts without personal data have no terms; their own ids keep them spread over all tasks.
+    terms = terms.withColumnRenamed("blob", "_blob")
+    own = F.coalesce("blob", F.concat(F.lit("-"), F.xxhash64("doc_id").cast("string")))
+    return (found.drop("beside").withColumn("_blob", own).join(terms, "_blob", "left").drop("_blob")
             .withColumn("terms", F.coalesce("terms", F.array().cast("array<struct<start:bigint,end:bigint>>"))))
 
 

@@ -67,7 +67,7 @@ def train_languages(labelled: DataFrame, min_share: float = 1e-6) -> LanguageMod
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, max_bytes=2 << 20):
             data, offsets = utf8_bytes(batch["text"])
             names = batch["lang"].dictionary_encode()
             language = np.repeat(names.indices.to_numpy(), np.diff(offsets))

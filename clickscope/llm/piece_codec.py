@@ -34,7 +34,7 @@ class PieceCodec:
     Single characters come first, then pieces from the first merge to the last.
     """
 
-    def __init__(self, path: str, cached: int = 300_000):
+    def __init__(self, path: str, cached: int = 200_000):
         from sentencepiece import SentencePieceProcessor
 
         model = SentencePieceProcessor(model_file=path)
@@ -256,7 +256,7 @@ def encode_pieces(docs: DataFrame, model: str) -> DataFrame:
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = piece_codec(model)
-        for batch in text_slices(batches, max_bytes=24 << 20):
+        for batch in text_slices(batches, max_bytes=8 << 20):
             ids, bounds = codec.encode(batch["text"])
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch["doc_id"], "n_tokens": pa.array(np.diff(bounds)),
@@ -285,7 +285,7 @@ def encode_and_verify(docs: DataFrame, model: str) -> DataFrame:
     to the text (a null text counts as empty)."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = piece_codec(model)
-        for batch in text_slices(batches, max_bytes=24 << 20):
+        for batch in text_slices(batches, max_bytes=8 << 20):
             texts = pc.fill_null(batch["text"], "")
             ids, bounds = codec.encode(texts)
             same = pc.equal(pa.array(codec.decode(ids, bounds), texts.type), texts)

@@ -98,7 +98,7 @@ class WordEncoder:
     so that a text's ids are those of its words in order.
     """
 
-    def __init__(self, path: str, cached: int = 300_000):
+    def __init__(self, path: str, cached: int = 200_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
         from tokenizers.pre_tokenizers import ByteLevel
@@ -176,7 +176,7 @@ def write_token_records(docs: DataFrame, folder: str, tokenizer: str, end_id: in
         encoder, place, records, tokens = _encoder(tokenizer), 0, 0, 0
         with store.open_output_stream(draft + ".records") as out, \
                 store.open_output_stream(draft + ".index") as index:
-            for batch in text_slices(batches, max_bytes=32 << 20):
+            for batch in text_slices(batches, max_bytes=16 << 20):
                 keys = pc.fill_null(batch["key"], NULL_KEY).to_numpy().astype("<i8")
                 ids, bounds = encoder.encode(batch["text"])
                 frames, sizes = frame(keys, ids, bounds, end_id, width)
