@@ -11,8 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickscope.llm import (disclosure, language_id, piece_codec, quality_rules, secret_scan,
-                            simhash_groups, source_mixing, token_records, vector_search)
+from clickscope.llm import (disclosure, language_id, piece_codec, quality_rules, repeated_passages,
+                            secret_scan, simhash_groups, source_mixing, token_records,
+                            vector_search)
 from clickscope.llm.storage import new_folder
 
 
@@ -101,3 +102,8 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", *[count(k.name).alias(f"n_{k.name}") for k in disclosure.KINDS],
                         F.sha2(base.cast("binary"), 256).alias("base_sha256"),
                         F.concat_ws(",", F.nullif(base, F.lit("")), F.nullif(terms, F.lit(""))).alias("spans"))
+
+
+def passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of every document without passages that earlier ones hold."""
+    return repeated_passages.remove_repeated_passages(table(spark, folder, "documents"))
