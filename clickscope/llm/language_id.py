@@ -67,7 +67,7 @@ def train_languages(labelled: DataFrame, min_share: float = 1e-6) -> LanguageMod
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
-        for batch in text_slices(batches, max_bytes=2 << 20):
+        for batch in text_slices(batches, max_bytes=1 << 20):
             data, offsets = utf8_bytes(batch["text"])
             names = batch["lang"].dictionary_encode()
             language = np.repeat(names.indices.to_numpy(), np.diff(offsets))
@@ -112,7 +112,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, ambiguous_below: f
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         languages, codes, weights = sent.value
-        for batch in text_slices(batches, "_text", 2 << 20):
+        for batch in text_slices(batches, "_text", 1 << 19):
             n = batch.num_rows
             known = batch["_letters"].to_numpy(zero_copy_only=False).astype(bool)
             if languages:
