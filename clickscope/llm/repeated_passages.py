@@ -25,13 +25,14 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from clickscope.llm.arrays import text_slices
 from clickscope.llm.storage import stored
 
 LENGTH = 50
 GRAM = 18  # bytes hashed for an anchor
-SHARD = 1 << 19
+MERGED = 1 << 20  # bytes of fragments merged at once, unless one anchor has more
 _BYTE = np.random.default_rng(3).integers(0, 2 ** 63, 256, np.uint64)
 _P = np.uint64(0x9E3779B97F4A7C15)
 
@@ -115,49 +116,50 @@ def _shared_anchors(texts: DataFrame, buckets: int) -> DataFrame:
 
 def _order_by_prefix(data: np.ndarray) -> np.ndarray:
     """Positions of a shard, read as a ring, sorted by their first LENGTH bytes."""
-    rank, size = data.astype(np.int64), 1
+    ring = np.concatenate([data, np.resize(data, 8)]).astype(np.uint64)
+    key = np.zeros(len(data), np.uint64)
+    for i in range(8):
+        key = (key << np.uint64(8)) | ring[i:i + len(data)]
+    size = 8
     while True:
-        step = min(size, LENGTH - size)
-        order = np.argsort(key := rank * (len(data) + 256) + np.roll(rank, -step), kind="stable")
-        if size + step == LENGTH:
+        order = np.argsort(key)
+        if size == LENGTH:
             return order
-        new = np.zeros(len(data), np.int64)
-        new[order[1:]] = np.cumsum(key[order[1:]] != key[order[:-1]])
-        rank, size = new, size + step
+        rank = np.zeros(len(data), np.uint64)
+        rank[order[1:]] = np.cumsum(key[order[1:]] != key[order[:-1]])
+        step = min(size, LENGTH - size)
+        key, size = (rank << np.uint64(32)) | np.roll(rank, -step), size + step
 
 
-def merge_transforms(shards: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Merge the Burrows-Wheeler transforms of shards of text.
+def merge_transforms(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Merge the Burrows-Wheeler transforms of two shards of text.
 
-    Only the interleaving (which shard each merged suffix comes from) is
-    refined: each round sorts it by the characters before the suffixes, so
-    after n rounds suffixes stand in the order of their first n characters.
-    Returns the suffixes' positions in the joined shards in merged order, and
-    a number for each that equal prefixes of LENGTH characters share.
+    Only the interleaving (whether each merged suffix comes from the right
+    shard) is refined: each round sorts it by the characters before the
+    suffixes, so after n rounds suffixes stand in the order of their first n
+    characters. Returns the suffixes' positions in the joined shards in merged
+    order, and a number for each that equal prefixes of LENGTH characters share.
     """
-    orders = [_order_by_prefix(s) for s in shards]
-    before = np.concatenate([s[o - 1] for s, o in zip(shards, orders)])
-    source = np.repeat(np.arange(len(shards), dtype=np.uint16), [len(s) for s in shards])
-    prefix = np.zeros(len(source), np.int32)
+    orders = _order_by_prefix(left), _order_by_prefix(right)
+    before = left[orders[0] - 1], right[orders[1] - 1]
+    is_right = np.repeat([False, True], [len(left), len(right)])
+    prefix = np.zeros(len(is_right), np.int32)
+    char = np.empty(len(is_right), np.uint8)
     for _ in range(LENGTH):
-        char = np.empty_like(before)
-        char[np.argsort(source, kind="stable")] = before
+        char[~is_right], char[is_right] = before
         order = np.argsort(char, kind="stable")
-        source, char, old = source[order], char[order], prefix[order]
-        prefix = np.zeros(len(source), np.int32)
-        np.cumsum((char[1:] != char[:-1]) | (old[1:] != old[:-1]), out=prefix[1:])
-    at = np.empty(len(source), np.int64)
-    start = np.cumsum([0] + [len(s) for s in shards[:-1]])
-    at[np.argsort(source, kind="stable")] = np.concatenate([o + a for o, a in zip(orders, start)])
+        is_right, sorted_, old = is_right[order], char[order], prefix[order]
+        np.cumsum((sorted_[1:] != sorted_[:-1]) | (old[1:] != old[:-1]), out=prefix[1:])
+    at = np.empty(len(is_right), np.int64)
+    at[~is_right], at[is_right] = orders[0], orders[1] + len(left)
     return at, prefix
 
 
 def _cuts(contents: list[bytes], owners: np.ndarray) -> list[list[int]]:
     """For each content, the byte ranges whose strings a smaller document has."""
     data, offsets = _joined([c + b"\0" for c in contents])
-    ends = offsets[1:][np.searchsorted(offsets[1:], np.arange(SHARD, len(data) + SHARD, SHARD)
-                                       .clip(max=len(data)))]
-    at, prefix = merge_transforms([s for s in np.split(data, np.unique(ends)) if len(s)])
+    middle = offsets[np.searchsorted(offsets, len(data) // 2)]
+    at, prefix = merge_transforms(*np.split(data, [middle if middle < len(data) else offsets[-2]]))
     content = np.searchsorted(offsets, at, "right") - 1
     whole = at + LENGTH < offsets[1:][content]
     at, prefix, content = at[whole], prefix[whole], content[whole]
@@ -183,7 +185,7 @@ def _owned(contents: DataFrame) -> DataFrame:
             if batch is not None:
                 new = pa.Table.from_batches([batch])
                 rest = new if rest is None else pa.concat_tables([rest, new])
-                if rest.nbytes < 4 << 20:
+                if rest.nbytes < MERGED:
                     continue
             if rest is None or not rest.num_rows:
                 continue
@@ -203,10 +205,10 @@ def _owned(contents: DataFrame) -> DataFrame:
             if end:
                 yield from pa.table({"code": now["code"], "content_hash": now["content_hash"],
                                      "owner": now["owner"],
-                                     "cuts": pa.array(cuts, pa.list_(pa.int32()))}).combine_chunks().to_batches()
+                                     "cuts": pa.array(cuts, pa.list_(pa.int64()))}).combine_chunks().to_batches()
 
-    return (contents.repartition("code").sortWithinPartitions("code")
-            .mapInArrow(merge, "code long, content_hash long, owner long, cuts array<int>"))
+    return (contents.sortWithinPartitions("code")  # already dealt by code
+            .mapInArrow(merge, "code long, content_hash long, owner long, cuts array<long>"))
 
 
 def remove_repeated_passages(docs: DataFrame, bucket_chars: int = 1 << 26,
@@ -247,20 +249,30 @@ def remove_repeated_passages(docs: DataFrame, bucket_chars: int = 1 << 26,
             known = np.unique(batch["codes"].flatten().to_numpy())
             at = np.flatnonzero(np.isin(code, known))
             text = np.searchsorted(offsets, first[at], "right") - 1
-            raw = data.tobytes()
+            raw, doc_id = data.tobytes(), batch["doc_id"].to_numpy()[text]
+            # Equal fragments of these texts send their content once, for the smallest of them.
+            order = np.argsort(doc_id, kind="stable")
+            content = [raw[a:b] for a, b in zip(first[at[order]], last[at[order]] + LENGTH)]
+            hashes: dict[bytes, int] = {}
+            sent = []
+            for c in content:
+                sent.append(None if c in hashes else c)
+                hashes[c] = hashes.get(c) or xxh3_64_intdigest(c)
             yield pa.RecordBatch.from_pydict({
-                "text_hash": batch["text_hash"].to_numpy()[text], "doc_id": batch["doc_id"].to_numpy()[text],
-                "start": first[at] - offsets[text], "code": code[at],
-                "content": pa.array([raw[a:b] for a, b in zip(first[at], last[at] + LENGTH)], pa.binary())})
+                "text_hash": batch["text_hash"].to_numpy()[text][order], "doc_id": doc_id[order],
+                "start": (first[at] - offsets[text])[order], "code": code[at][order],
+                "size": np.fromiter(map(len, content), np.int64, len(content)),
+                "content_hash": np.array([hashes[c] for c in content], np.uint64).view(np.int64),
+                "content": pa.array(sent, pa.binary())})
 
     shared = _shared_anchors(long, buckets)
     found = texts.join(shared, "text_hash").mapInArrow(
-        cut, "text_hash long, doc_id long, start long, code long, content binary")
-    found = stored(found.withColumn("content_hash", F.xxhash64("content"))
-                   .withColumn("size", F.octet_length("content")), "shared-fragments")
-    contents = (found.groupBy("code", "content_hash")
+        cut, "text_hash long, doc_id long, start long, code long, size long, content_hash long, content binary")
+    found = stored(found, "shared-fragments")
+    contents = (found.filter("content is not null").select("code", "content_hash", "doc_id", "content")
+                .repartition("code").groupBy("code", "content_hash")
                 .agg(F.min("doc_id").alias("owner"), F.first("content").alias("content")))
-    whole = F.array(F.lit(0), F.col("size"))
+    whole = F.array(F.lit(0).cast("long"), F.col("size"))
     removed = (found.drop("content").join(_owned(contents), ["code", "content_hash"])
                .withColumn("cuts", F.when(F.col("doc_id") > F.col("owner"), whole).otherwise(F.col("cuts")))
                .filter(F.size("cuts") > 0)

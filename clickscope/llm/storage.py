@@ -21,5 +21,5 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     is lost, and later steps don't repeat the work.
     """
     path = new_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
