@@ -15,9 +15,11 @@ from clickscope.llm import (disclosure, language_id, piece_codec, quality_rules,
                             secret_scan, simhash_groups, source_mixing, token_records,
                             vector_search)
 from clickscope.llm.storage import new_folder
+from clickscope.session import share_package
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    share_package(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 

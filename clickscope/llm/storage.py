@@ -6,11 +6,12 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickscope.session import scratch_folder
+from clickscope.session import scratch_folder, share_package
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path under ``spark.checkpoint.dir`` that no other run uses."""
+    share_package(spark)
     return scratch_folder(spark, "llm", f"{purpose}-{uuid.uuid4().hex}")
 
 
