@@ -7,6 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickscope.sources.json_messages import parse_whole
+
 
 def latest_value(df: DataFrame, value: str, order_by: str,
                  keys: Sequence[str] = ()) -> DataFrame:
@@ -27,7 +29,7 @@ def extract_json(df: DataFrame, column: str, paths: Mapping[str, str],
     The text is parsed once; a missing path, a JSON null or text that is not
     one complete JSON object gives null.
     """
-    v = F.try_parse_json(F.col(column))
+    v = parse_whole(F.col(column))
     obj = F.when(F.schema_of_variant(v).startswith("OBJECT<"), v)
     types = types or {}
     return df.select("*", *[F.try_variant_get(obj, path, types.get(name, "string")).alias(name)

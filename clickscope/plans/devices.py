@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickscope.sources.json_messages import device_fields
+from clickscope.sources.json_messages import parse_whole, device_fields
 
 
 def extract_device_fields(messages: DataFrame) -> DataFrame:
@@ -29,7 +29,7 @@ def latest_device_state(messages: DataFrame) -> DataFrame:
     Messages without a readable tid are left out. ``max_by`` is merged
     map-side, so a chatty device costs one row per task before the shuffle.
     """
-    v = F.try_parse_json("value")
+    v = parse_whole(F.col("value"))
     obj = F.when(F.schema_of_variant(v).startswith("OBJECT<"), v)
     state = messages.select(
         F.try_variant_get(obj, "$.device.tid", "string").alias("tid"),

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 import tempfile
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -31,6 +33,24 @@ def build_session(master: str | None = None, app_name: str = "clickscope",
     return builder.getOrCreate()
 
 
+def share_package(spark: SparkSession) -> None:
+    """Send this package to the executors' Python workers, once per application.
+
+    Functions that run there import it, also where it isn't installed.
+    """
+    context = spark.sparkContext
+    if any(name.startswith("clickscope-code-") for name in context._python_includes):
+        return
+    root = Path(__file__).parent
+    handle, path = tempfile.mkstemp(prefix="clickscope-code-", suffix=".zip")
+    os.close(handle)
+    with zipfile.ZipFile(path, "w") as archive:
+        for file in sorted(root.rglob("*.*")):
+            if file.suffix in (".py", ".sql"):
+                archive.write(file, file.relative_to(root.parent))
+    context.addPyFile(path)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

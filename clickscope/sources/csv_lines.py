@@ -35,7 +35,7 @@ _MAX_EPOCH_SECONDS = 9_223_372_036_854
 
 def _epoch(text: Column) -> Column:
     s = strict_long(text)
-    return F.when(F.abs(s) <= _MAX_EPOCH_SECONDS, F.timestamp_seconds(s))
+    return F.when(s.between(-_MAX_EPOCH_SECONDS, _MAX_EPOCH_SECONDS), F.timestamp_seconds(s))
 
 
 _DECODERS = {"long": strict_long, "int": strict_int, "string": lambda c: c,

@@ -20,6 +20,16 @@ def _type(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
+def parse_whole(text: Column) -> Column:
+    """The JSON value that makes up all of ``text``, or null.
+
+    The parser stops after the first value. What follows it shows when the
+    text stands inside an array and inside an object: no remainder fits both.
+    """
+    inside = [F.try_parse_json(F.concat(F.lit(a), text, F.lit(b))) for a, b in (("[", "]"), ('{"v":', "}"))]
+    return F.when(inside[0].isNotNull() & inside[1].isNotNull(), F.try_parse_json(text))
+
+
 def _field(v: Column, path: str) -> Column:
     return F.try_variant_get(v, path, "variant")
 
@@ -42,7 +52,7 @@ def usage_is_valid(value: str | Column = "value") -> Column:
     elements are objects with ``package`` a string or null and ``activetime``
     an integer or null (missing element keys read as null).
     """
-    v = F.try_parse_json(F.col(value) if isinstance(value, str) else value)
+    v = parse_whole(F.col(value) if isinstance(value, str) else value)
     present = [_field(v, f"$.{k}").isNotNull() for k in USAGE_KEYS]
     user, day, data = (_field(v, f"$.{k}") for k in USAGE_KEYS)
     elements = F.try_variant_get(v, "$.data", "array<variant>")
@@ -57,7 +67,7 @@ def usage_is_valid(value: str | Column = "value") -> Column:
 
 def usage_record(value: str | Column = "value") -> Column:
     """The typed ``struct<userId, day, data>`` of a message (valid messages only)."""
-    v = F.try_parse_json(F.col(value) if isinstance(value, str) else value)
+    v = parse_whole(F.col(value) if isinstance(value, str) else value)
     return F.try_variant_get(v, "$", APP_USAGE.simpleString())
 
 
@@ -79,7 +89,7 @@ def device_fields(messages: DataFrame) -> DataFrame:
     A missing or null path gives null; a value that is not one complete JSON
     object gives null in all three.
     """
-    v = F.try_parse_json(F.col("value"))
+    v = parse_whole(F.col("value"))
     obj = F.when(_is_object(v), v)
     return messages.select(
         "msg_offset",

@@ -11,10 +11,12 @@ ignored too; it only advances the watermark.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator, Sequence
 from datetime import datetime, timezone
 
 import pandas as pd
+from pyspark.cloudpickle import register_pickle_by_value
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor
 
 from clickscope.streaming.replay import END_OF_INPUT
@@ -523,3 +525,8 @@ def bucketed_deadline_verdicts(timeout_us: int, keep_us: int):
                                 "paid": (emit["p"].notna() & (emit["p"] < dl)).values})
 
     return decide
+
+
+# The process that sets up keyed state imports nothing of this package, so the
+# processors travel with their code.
+register_pickle_by_value(sys.modules[__name__])

@@ -15,9 +15,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from clickscope.session import RECOMMENDED_CONF, share_package
+
 BATCH = "batch_id"
 
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ALLOW_MULTIPLE = "spark.sql.streaming.statefulOperator.allowMultiple"
 
 
@@ -27,16 +30,24 @@ def _start(writer, spark: SparkSession, single_stateful: bool) -> StreamingQuery
     Queries that chain stateful operators judge late rows one micro-batch
     behind, so that no operator drops a row an earlier one has passed on. A
     query with a single stateful operator does not need that lag, and runs
-    with the setting off; the query keeps the setting it started with.
+    with the setting off. Keyed state needs the RocksDB store, whatever the
+    session uses. The query keeps the settings it started with.
     """
-    if not single_stateful:
-        return writer.start()
-    before = spark.conf.get(_ALLOW_MULTIPLE, "true")
-    spark.conf.set(_ALLOW_MULTIPLE, "false")
+    share_package(spark)
+    wanted = {_STATE_STORE: RECOMMENDED_CONF[_STATE_STORE]}
+    if single_stateful:
+        wanted[_ALLOW_MULTIPLE] = "false"
+    before = {key: spark.conf.get(key, None) for key in wanted}
+    for key, value in wanted.items():
+        spark.conf.set(key, value)
     try:
         return writer.start()
     finally:
-        spark.conf.set(_ALLOW_MULTIPLE, before)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def start_append(df: DataFrame, path: str, checkpoint: str,
