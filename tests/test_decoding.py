@@ -79,3 +79,11 @@ def test_device_fields(spark):
            for r in device_fields(messages).collect()}
     assert got == {1: ("h1", ("t1", "ios", "2"), "t1"), 2: ("h2", None, None),
                    3: (None, (None, None, None), None), 4: (None, None, None)}
+
+
+def test_text_after_an_object_is_rejected(spark):
+    from clickscope.sources.json_messages import usage_is_valid
+
+    good = '{"userId": 1, "day": null, "data": []}'
+    rows = spark.createDataFrame([(good + end,) for end in ("", " x", good, "]", "}", ',"a":1')], "value string")
+    assert [r[0] for r in rows.select(usage_is_valid("value")).collect()] == [True] + [False] * 5
