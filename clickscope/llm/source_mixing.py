@@ -91,8 +91,9 @@ def mix_sources(docs: DataFrame, weights: Sequence[int] = (1, 2, 3), max_repeats
                       F.explode(F.sequence(F.lit(0), F.lit(max_repeats - 1))).alias("turn"),
                       "upto", "source_size", "target")
               .withColumn("finish", (F.col("turn") * F.col("source_size") + F.col("upto")) / F.col("target"))
-              # Few copies finish after time 2, when the budget is long used up.
-              .withColumn("slot", F.floor(F.least(F.col("finish"), F.lit(2.0)) * slots))
+              # Small targets give very late times; from time 2 on, slots grow with the time.
+              .withColumn("slot", F.when(F.col("finish") < 2, F.floor(F.col("finish") * slots)).otherwise(
+                  F.lit(2 * slots) + F.floor(F.log(F.col("finish") / 2) * slots)))
               .select("row_no", "size", "total", "source_no", "turn", "finish", "slot"))
     copies = stored(copies, "mix-copies")
     past = Window.orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
