@@ -94,6 +94,23 @@ def train_languages(labelled: DataFrame, min_share: float = 1e-6) -> LanguageMod
     return LanguageModel(languages, codes, np.ascontiguousarray(weights, np.float32))
 
 
+def text_sums(weights: np.ndarray, data: np.ndarray, offsets: np.ndarray, block: int = 1 << 17) -> np.ndarray:
+    """The sum of ``weights`` over each text's features.
+
+    Bytes are looked up a block at a time, so that memory doesn't grow with
+    the longest text.
+    """
+    sums = np.zeros((len(offsets) - 1, weights.shape[1]))
+    features = ngram_features(data)
+    for first in range(0, len(data), block):
+        last = min(first + block, len(data))
+        texts = np.arange(np.searchsorted(offsets, first, "right") - 1, np.searchsorted(offsets, last))
+        texts = texts[offsets[texts + 1] > offsets[texts]]
+        begins = np.maximum(offsets[texts], first) - first
+        sums[texts] += np.add.reduceat(weights[features[first:last]], begins, 0, dtype=np.float64)
+    return sums
+
+
 def identify_languages(docs: DataFrame, model: LanguageModel, ambiguous_below: float = 0.6,
                        keep_text: bool = False) -> DataFrame:
     """Predict the language of every whole text.
@@ -117,9 +134,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, ambiguous_below: f
             known = batch["_letters"].to_numpy(zero_copy_only=False).astype(bool)
             if languages:
                 data, offsets = utf8_bytes(batch["_text"])
-                sums = np.concatenate([np.zeros((1, weights.shape[1])),
-                                       np.cumsum(weights[ngram_features(data)], 0, dtype=np.float64)])
-                verdict = (sums[offsets[1:]] - sums[offsets[:-1]]) / np.maximum(np.diff(offsets), 1)[:, None]
+                verdict = text_sums(weights, data, offsets) / np.maximum(np.diff(offsets), 1)[:, None]
                 loss = np.exp(-4 * verdict[:, None, :] * codes).sum(2)
                 odds = np.exp(loss.min(1, keepdims=True) - loss)
                 best, score = np.argmin(loss, 1), odds.max(1) / odds.sum(1)
