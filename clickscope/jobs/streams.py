@@ -28,6 +28,7 @@ from clickscope.session import scratch_folder
 from clickscope.sources.csv_lines import LAYOUTS, layout_fields
 from clickscope.sources.access_log import access_requests
 from clickscope.sources.json_messages import decode_usage, usage_rejects
+from clickscope.streaming.increments import advance_watermark, on_time
 from clickscope.streaming.replay import (END_OF_INPUT, end_of_input, is_end_marker, keep_or_marker, marker_stream,
                                         run_bounded, table_stream)
 from clickscope.streaming.sinks import (read_batches, read_upserts, start_append,
@@ -257,11 +258,13 @@ def reconcile_payments_stream(spark: SparkSession, folder: str) -> DataFrame:
     out = run.path("output")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
         real = batch.where(~F.coalesce(is_end_marker("pay_ts"), F.lit(False))
                            & ~F.coalesce(is_end_marker("receipt_ts"), F.lit(False)))
         write_batch(real, out, batch_id)
         for side in (order_plans.UNMATCHED_PAY, order_plans.UNMATCHED_RECEIPT):
             write_batch(real.where(F.col("status") == side), run.path(side), batch_id)
+        batch.unpersist()
 
     run_bounded(spark, lambda: start_foreach_batch(rows, handle, run.checkpoint(),
                                                    single_stateful=True),
@@ -333,134 +336,40 @@ def login_fail_bursts_stream(spark: SparkSession, folder: str) -> DataFrame:
     return _append_and_read(spark, run, out, ["login_events"])
 
 
-def order_timeouts_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Per create, ``paid`` when a pay follows within the timeout, else ``timeout``.
-
-    A stream-stream left outer join of creates with the pays of their order
-    in ``[create, create + timeout)``: a match is emitted when the pay
-    arrives, and a create without one is emitted as a timeout once the
-    watermark passes its deadline. Several pays in time give several matches
-    of one create, so matches are then reduced to one row per create. Timeouts
-    are also written to a side-output table of the run.
-    """
-    run = StreamRun(spark, "order_timeouts_stream")
-    timeout = "15 minutes"
-
-    def events():
-        src = table_stream(spark, folder, "order_events", run.marker("order_events"))
-        return src.withWatermark("ts", ONE_SECOND_LATE).select(
-            "seq", "order_id", strip("event_type").alias("etype"), "ts")
-
-    creates = events().where(keep_or_marker(F.col("etype") == "create")).select(
-        "seq", "order_id", F.col("ts").alias("create_ts"))
-    pays = events().where(keep_or_marker(F.col("etype") == "pay")).select(
-        F.col("order_id").alias("pay_order"), F.col("ts").alias("pay_ts"))
-    joined = creates.join(
-        pays, (F.col("order_id") == F.col("pay_order"))
-        & (F.col("pay_ts") >= F.col("create_ts"))
-        & (F.col("pay_ts") < F.col("create_ts") + F.expr(f"INTERVAL {timeout}")), "left_outer")
-    verdicts = joined.select(
-        "seq", "order_id", "create_ts",
-        F.when(F.col("pay_ts").isNotNull(), order_plans.PAID)
-        .otherwise(order_plans.TIMEOUT).alias("status"))
-    once = verdicts.dropDuplicatesWithinWatermark(["seq"])
-    out = run.path("output")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        real = batch.where(~is_end_marker("create_ts"))
-        write_batch(real, out, batch_id)
-        write_batch(real.where(F.col("status") == order_plans.TIMEOUT), run.path("timeouts"),
-                    batch_id)
-
-    run_bounded(spark, lambda: start_foreach_batch(once, handle, run.checkpoint()),
-                [(run.marker("order_events"), "order_events")])
-    return read_batches(spark, out, once.schema).drop("batch_id")
-
-
-def order_status_stream(spark: SparkSession, folder: str, buckets: int = 256) -> DataFrame:
-    """Per-order outcome kept current in an upsert table keyed by order.
-
-    Orders are kept per hash bucket, so one micro-batch costs a few
-    vectorised calls per bucket rather than one call per order.
-    """
-    from clickscope.streaming.processors import ORDER_BUCKET_STATE, bucketed_order_outcomes
-    run = StreamRun(spark, "order_status_stream")
-    orders = table_stream(spark, folder, "order_events", run.marker("order_events"))
-    timed = orders.withWatermark("ts", ONE_SECOND_LATE)
-    rows = timed.select("order_id", strip("event_type").alias("etype"),
-                        F.unix_micros("ts").alias("t"), "ts",
-                        F.pmod(F.xxhash64("order_id"), F.lit(buckets)).alias("bucket"))
-    horizon = interval_micros("15 minutes") + interval_micros("1 hour")
-    firsts = rows.groupBy("bucket").applyInPandasWithState(
-        bucketed_order_outcomes(horizon), "order_id long, create_t long, pay_t long",
-        ORDER_BUCKET_STATE, "append", "EventTimeTimeout")
-    status = firsts.select("order_id", F.timestamp_micros("create_t").alias("create_ts"),
-                           F.timestamp_micros("pay_t").alias("pay_ts"))
-    status = status.select("order_id", order_plans.outcome().alias("status"), "create_ts",
-                           "pay_ts")
-    out = run.path("output")
-    run_bounded(spark, lambda: start_foreach_batch(
-        status, lambda b, i: write_batch(b, out, i), run.checkpoint(),
-        single_stateful=True),
-        [(run.marker("order_events"), "order_events")])
-    return read_upserts(spark, out, ["order_id"], status.schema)
-
-
-def order_deadline_verdicts_stream(spark: SparkSession, folder: str,
-                                   buckets: int = 256) -> DataFrame:
-    """Deadline verdicts, each appended when the watermark passes the deadline.
-
-    Orders are kept per hash bucket and decided in one vectorised pass per
-    bucket and micro-batch.
-    """
-    from clickscope.streaming.processors import (DEADLINE_BUCKET_STATE,
-                                                 bucketed_deadline_verdicts)
-    run = StreamRun(spark, "order_deadline_verdicts_stream")
-    orders = table_stream(spark, folder, "order_events", run.marker("order_events"))
-    timed = orders.withWatermark("ts", ONE_SECOND_LATE)
-    rows = timed.select("order_id", strip("event_type").alias("etype"),
-                        F.unix_micros("ts").alias("t"), "ts",
-                        F.pmod(F.xxhash64("order_id"), F.lit(buckets)).alias("bucket"))
-    verdicts = rows.groupBy("bucket").applyInPandasWithState(
-        bucketed_deadline_verdicts(interval_micros("15 minutes"), interval_micros("1 hour")),
-        "order_id long, deadline_t long, paid boolean", DEADLINE_BUCKET_STATE, "append",
-        "EventTimeTimeout")
-    out = verdicts.select(
-        "order_id", F.timestamp_micros("deadline_t").alias("deadline"), "paid",
-        F.when(F.col("paid"), "order payed successfully").otherwise("order payed fail")
-        .alias("message"))
-    return _append_and_read(spark, run, out, ["order_events"])
-
-
 _CAPPED = "user_id long, ad_id long, province string, city string, t long, status string"
 # Hash buckets per day for the streaming click counters.
 CAP_BUCKETS = 256
 
 
-def cap_ad_clicks_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Clicks tagged as they arrive; warnings also go to a side-output table."""
+def _capped_clicks(spark: SparkSession, folder: str, files_per_increment: int | None) -> DataFrame:
+    """Clicks with their status, numbered as they are read; none is too late to count."""
     from clickscope.streaming.processors import CAP_BUCKET_STATE, bucketed_click_cap
-    run = StreamRun(spark, "cap_ad_clicks_stream")
-    clicks = table_stream(spark, folder, "ad_clicks", run.marker("ad_clicks"))
-    timed = clicks.withWatermark("ts", ONE_SECOND_LATE)
-    rows = _with_micros(timed, "user_id", "ad_id", "province", "city",
-                        utc_day("ts").alias("day"), "ts")
-    tagged = rows.withColumn("bucket", F.pmod(F.xxhash64("user_id", "ad_id"), F.lit(CAP_BUCKETS))) \
-        .groupBy("day", "bucket").applyInPandasWithState(
-            bucketed_click_cap(100), _CAPPED, CAP_BUCKET_STATE, "append", "EventTimeTimeout")
+    clicks = table_stream(spark, folder, "ad_clicks", max_files_per_trigger=files_per_increment)
+    rows = _with_micros(clicks, "user_id", "ad_id", "province", "city", utc_day("ts").alias("day"))
+    bucket = F.pmod(F.xxhash64("user_id", "ad_id"), F.lit(CAP_BUCKETS))
+    return rows.withColumn("bucket", bucket).groupBy("day", "bucket").applyInPandasWithState(
+        bucketed_click_cap(100), _CAPPED, CAP_BUCKET_STATE, "append", "ProcessingTimeTimeout")
+
+
+def cap_ad_clicks_stream(spark: SparkSession, folder: str, run_id: str | None = None,
+                         files_per_increment: int | None = None) -> DataFrame:
+    """Clicks tagged as they arrive; warnings also go to a side-output table."""
+    run = StreamRun(spark, "cap_ad_clicks_stream", run_id)
+    tagged = _capped_clicks(spark, folder, files_per_increment)
     out_rows = tagged.select("user_id", "ad_id", "province", "city",
                              F.timestamp_micros("t").alias("ts"), "status")
     out = run.path("output")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, out, batch_id)
+        batch.persist()
         warnings = batch.where(F.col("status") == "warning").select(
             "user_id", "ad_id", "ts", F.lit(BLACKLIST_MESSAGE).alias("message"))
         write_batch(warnings, run.path("blacklist"), batch_id)
+        write_batch(batch, out, batch_id)
+        batch.unpersist()
 
     run_bounded(spark, lambda: start_foreach_batch(out_rows, handle, run.checkpoint(),
-                                                   single_stateful=True),
-                [(run.marker("ad_clicks"), "ad_clicks")])
+                                                   idle_batches=False))
     return read_batches(spark, out, out_rows.schema).drop("batch_id")
 
 
@@ -567,37 +476,34 @@ def hot_urls_early_results(spark: SparkSession, folder: str) -> DataFrame:
     return read_batches(spark, revisions, _RANKED).withColumnRenamed("batch_id", "revision")
 
 
-def ad_clicks_by_province_stream(spark: SparkSession, folder: str) -> DataFrame:
+def ad_clicks_by_province_stream(spark: SparkSession, folder: str,
+                                 files_per_increment: int | None = None) -> DataFrame:
     """Accepted clicks per province and sliding hour, after the streaming click cap.
 
     Two chained queries: the first caps clicks per user, ad and day and
     writes the accepted clicks and the blacklist warnings (the side output)
     per micro-batch; the second reads the accepted clicks as a stream and
-    appends each closed window's province counts.
+    appends each closed window's province counts. Late clicks are numbered by
+    the cap but count in no window.
     """
-    from clickscope.streaming.processors import CAP_BUCKET_STATE, bucketed_click_cap
     run = StreamRun(spark, "ad_clicks_by_province_stream")
-    clicks = table_stream(spark, folder, "ad_clicks", run.marker("ad_clicks"))
-    timed = clicks.withWatermark("ts", ONE_SECOND_LATE)
-    rows = _with_micros(timed, "user_id", "ad_id", "province", "city",
-                        utc_day("ts").alias("day"), "ts")
-    tagged = rows.withColumn("bucket", F.pmod(F.xxhash64("user_id", "ad_id"), F.lit(CAP_BUCKETS))) \
-        .groupBy("day", "bucket").applyInPandasWithState(
-            bucketed_click_cap(100), _CAPPED, CAP_BUCKET_STATE, "append", "EventTimeTimeout")
+    tagged = _capped_clicks(spark, folder, files_per_increment)
     accepted_path = run.path("accepted")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        accepted = batch.where(F.col("status") == "accepted").select(
+        batch.persist()
+        now = advance_watermark(batch, F.col("t"), run.path("latest"), batch_id)
+        accepted = on_time(batch, F.col("t"), now).where(F.col("status") == "accepted").select(
             strip("province").alias("province"), F.timestamp_micros("t").alias("ts"))
         write_batch(accepted, accepted_path, batch_id)
         warnings = batch.where(F.col("status") == "warning").select(
             "user_id", "ad_id", F.timestamp_micros("t").alias("ts"),
             F.lit(BLACKLIST_MESSAGE).alias("message"))
         write_batch(warnings, run.path("blacklist"), batch_id)
+        batch.unpersist()
 
     run_bounded(spark, lambda: start_foreach_batch(tagged, handle, run.checkpoint("cap"),
-                                                   single_stateful=True),
-                [(run.marker("ad_clicks"), "ad_clicks")])
+                                                   idle_batches=False))
     # The accepted clicks end with the marker too, so every window closes.
     marker = spark.createDataFrame(
         [(None, None)], "province string, ts timestamp").select(

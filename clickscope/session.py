@@ -76,3 +76,26 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, *parts: str) -> str:
     """A folder under the checkpoint root for a job's tables and checkpoints."""
     return os.path.join(checkpoint_root(spark), *parts)
+
+
+def _file_system(spark: SparkSession, path: str):
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), target
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system that Spark reads."""
+    files, target = _file_system(spark, path)
+    return files.exists(target)
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder, on any file system that Spark writes."""
+    files, target = _file_system(spark, path)
+    files.mkdirs(target)
+
+
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names inside a folder; none if it does not exist."""
+    files, target = _file_system(spark, path)
+    return [f.getPath().getName() for f in files.listStatus(target)] if files.exists(target) else []

@@ -342,15 +342,15 @@ class SlidingPaneSums(StatefulProcessor):
 CAP_BUCKET_STATE = "users array<long>, ads array<long>, counts array<long>"
 
 
-def bucketed_click_cap(cap: int):
+def bucketed_click_cap(cap: int, keep_days: int = 7):
     """``applyInPandasWithState`` function numbering clicks per (day, bucket) key.
 
     A bucket holds many (user, ad) pairs of one UTC day; their counters live
     in the bucket's state and all its clicks of a micro-batch are numbered in
     one vectorised pass (sorted by pair, then time, province and city with
     nulls first), so the cost per micro-batch is a few calls per bucket
-    rather than one per pair. The state times out when the watermark passes
-    the end of the day.
+    rather than one per pair. A day's counters expire once no click of that day
+    has come for ``keep_days`` days of running time.
     """
     columns = ["user_id", "ad_id", "province", "city", "t"]
 
@@ -360,11 +360,6 @@ def bucketed_click_cap(cap: int):
             state.remove()
             return
         pdf = _concat(batches)
-        keep = pdf["t"].to_numpy() < END_US
-        if not keep.all():
-            pdf = pdf[keep]
-        if not len(pdf):
-            return
         pdf = pdf.sort_values(["user_id", "ad_id", "t", "province", "city"],
                               na_position="first", kind="mergesort")
         pairs = pdf[["user_id", "ad_id"]].reset_index(drop=True)
@@ -384,149 +379,12 @@ def bucketed_click_cap(cap: int):
         state.update((merged["user_id"].astype("int64").tolist(),
                       merged["ad_id"].astype("int64").tolist(),
                       (merged["prior"] + merged["added"]).astype("int64").tolist()))
-        state.setTimeoutTimestamp((int(key[0]) + 1) * 86_400_000)
+        state.setTimeoutDuration(keep_days * 86_400_000)
         yield out
 
     return number
 
 
-ORDER_BUCKET_STATE = "orders array<long>, firsts array<long>, creates array<long>, pays array<long>"
-
-
-def bucketed_order_outcomes(horizon_us: int):
-    """``applyInPandasWithState`` function keeping earliest create and pay per order.
-
-    One key is a hash bucket of orders; its state holds the bucket's open
-    orders (earliest event, create and pay times), and every micro-batch of
-    the bucket is merged in one vectorised pass. Events at least
-    ``horizon_us`` after their order's earliest event are ignored; an order
-    leaves the state once the watermark passes that horizon. Orders whose
-    create or pay time changed are emitted as ``order_id, create_t, pay_t``.
-    """
-    def merge(key, batches, state):
-        import numpy as np
-        wm = state.getCurrentWatermarkMs() * 1000
-        if state.exists:
-            orders, firsts, creates, pays = state.get
-            old = pd.DataFrame({"order_id": orders, "first_t": firsts,
-                                "c": creates, "p": pays})
-            old["c"] = old["c"].where(old["c"] >= 0)
-            old["p"] = old["p"].where(old["p"] >= 0)
-        else:
-            old = pd.DataFrame({"order_id": pd.Series(dtype="int64"),
-                                "first_t": pd.Series(dtype="int64"),
-                                "c": pd.Series(dtype="float64"), "p": pd.Series(dtype="float64")})
-        changed = pd.DataFrame(columns=["order_id", "create_t", "pay_t"])
-        if not state.hasTimedOut:
-            pdf = _concat(batches)
-            t = pdf["t"].to_numpy()
-            pdf = pdf[(t > wm) & (t < END_US)]
-            if len(pdf):
-                first_new = pdf.groupby("order_id")["t"].min().rename("first_new")
-                firsts = old.set_index("order_id")["first_t"].combine(
-                    first_new, min, fill_value=np.iinfo("int64").max).rename("first_t")
-                rows = pdf.join(firsts, on="order_id")
-                rows = rows[rows["t"] < rows["first_t"] + horizon_us]
-                c_new = rows[rows["etype"] == "create"].groupby("order_id")["t"].min().rename("c_new")
-                p_new = rows[rows["etype"] == "pay"].groupby("order_id")["t"].min().rename("p_new")
-                merged = (pd.DataFrame(firsts).join(old.set_index("order_id")[["c", "p"]])
-                          .join(c_new).join(p_new))
-                merged["c2"] = merged[["c", "c_new"]].min(axis=1)
-                merged["p2"] = merged[["p", "p_new"]].min(axis=1)
-                moved = ~((merged["c2"] == merged["c"]) | (merged["c2"].isna() & merged["c"].isna())) \
-                    | ~((merged["p2"] == merged["p"]) | (merged["p2"].isna() & merged["p"].isna()))
-                out = merged[moved]
-                changed = pd.DataFrame({"order_id": out.index.astype("int64"),
-                                        "create_t": out["c2"].astype("Int64"),
-                                        "pay_t": out["p2"].astype("Int64")})
-                old = pd.DataFrame({"order_id": merged.index.astype("int64"),
-                                    "first_t": merged["first_t"].astype("int64"),
-                                    "c": merged["c2"], "p": merged["p2"]})
-        live = old[old["first_t"] + horizon_us > wm]
-        if len(live):
-            state.update((live["order_id"].astype("int64").tolist(),
-                          live["first_t"].astype("int64").tolist(),
-                          live["c"].fillna(-1).astype("int64").tolist(),
-                          live["p"].fillna(-1).astype("int64").tolist()))
-            state.setTimeoutTimestamp(_ceil_ms(int(live["first_t"].min()) + horizon_us))
-        elif state.exists:
-            state.remove()
-        if len(changed):
-            yield changed
-
-    return merge
-
-
-DEADLINE_BUCKET_STATE = ("orders array<long>, creates array<long>, pays array<long>, "
-                         "lasts array<long>, done array<boolean>")
-
-
-def bucketed_deadline_verdicts(timeout_us: int, keep_us: int):
-    """``applyInPandasWithState`` function giving each created order one verdict.
-
-    One key is a hash bucket of orders; the state holds each open order's
-    earliest create and pay, its latest event and whether its verdict is out.
-    Once the watermark passes ``create + timeout`` the verdict is emitted
-    (none when the pay came before the create); orders stay ``keep_us``
-    longer so that later events cannot give a second verdict.
-    """
-    def decide(key, batches, state):
-        import numpy as np
-        wm = state.getCurrentWatermarkMs() * 1000
-        if state.exists:
-            orders, creates, pays, lasts, done = state.get
-            cur = pd.DataFrame({"c": creates, "p": pays, "last": lasts, "done": done},
-                               index=pd.Index(orders, name="order_id"))
-            cur["c"] = cur["c"].where(cur["c"] >= 0)
-            cur["p"] = cur["p"].where(cur["p"] >= 0)
-        else:
-            cur = pd.DataFrame({"c": pd.Series(dtype="float64"), "p": pd.Series(dtype="float64"),
-                                "last": pd.Series(dtype="int64"), "done": pd.Series(dtype=bool)},
-                               index=pd.Index([], name="order_id", dtype="int64"))
-        if not state.hasTimedOut:
-            pdf = _concat(batches)
-            t = pdf["t"].to_numpy()
-            pdf = pdf[(t > wm) & (t < END_US)]
-            if len(pdf):
-                agg = pd.DataFrame({
-                    "c_new": pdf[pdf["etype"] == "create"].groupby("order_id")["t"].min(),
-                    "p_new": pdf[pdf["etype"] == "pay"].groupby("order_id")["t"].min(),
-                    "last_new": pdf.groupby("order_id")["t"].max()})
-                cur = cur.join(agg, how="outer")
-                frozen = cur["done"].fillna(False).astype(bool)
-                cur["c"] = cur["c"].where(frozen, cur[["c", "c_new"]].min(axis=1))
-                cur["p"] = cur["p"].where(frozen, cur[["p", "p_new"]].min(axis=1))
-                cur["last"] = cur[["last", "last_new"]].max(axis=1)
-                cur["done"] = frozen
-                cur = cur[["c", "p", "last", "done"]]
-        deadline = cur["c"] + timeout_us
-        due = cur["c"].notna() & ~cur["done"] & (wm >= deadline - 1)
-        out = cur[due]
-        emit = out[~(out["p"].notna() & (out["p"] < out["c"]))]
-        cur.loc[due, "done"] = True
-        end = np.where(cur["c"].notna(), cur["c"] + timeout_us + keep_us, cur["last"] + keep_us)
-        live = cur[~(wm >= end)]
-        if len(live):
-            state.update((live.index.astype("int64").tolist(),
-                          live["c"].fillna(-1).astype("int64").tolist(),
-                          live["p"].fillna(-1).astype("int64").tolist(),
-                          live["last"].astype("int64").tolist(),
-                          live["done"].astype(bool).tolist()))
-            pending = live[live["c"].notna() & ~live["done"]]
-            nxt = (pending["c"] + timeout_us).min() if len(pending) else \
-                (np.where(live["c"].notna(), live["c"] + timeout_us + keep_us,
-                          live["last"] + keep_us)).min()
-            state.setTimeoutTimestamp(max(_ceil_ms(int(nxt)), wm // 1000 + 1))
-        elif state.exists:
-            state.remove()
-        if len(emit):
-            dl = (emit["c"] + timeout_us).astype("int64")
-            yield pd.DataFrame({"order_id": emit.index.astype("int64"), "deadline_t": dl.values,
-                                "paid": (emit["p"].notna() & (emit["p"] < dl)).values})
-
-    return decide
-
-
 # The process that sets up keyed state imports nothing of this package, so the
 # processors travel with their code.
 register_pickle_by_value(sys.modules[__name__])

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickscope.schemas import TABLES
+from clickscope.session import make_folder
 from clickscope.sources.tables import table_path
 
 # Event time of the end-of-input marker row.
@@ -62,16 +63,14 @@ def table_stream(spark: SparkSession, folder: str, name: str,
     data = reader.parquet(_as_glob(table_path(folder, name)))
     if marker_folder is None:
         return data
-    if "://" not in marker_folder:
-        os.makedirs(marker_folder, exist_ok=True)
+    make_folder(spark, marker_folder)
     marker = spark.readStream.schema(TABLES[name]).parquet(marker_folder)
     return data.unionByName(marker)
 
 
 def marker_stream(spark: SparkSession, marker_folder: str, name: str) -> DataFrame:
     """Only the end-of-input marker, for streams that come from elsewhere (a topic)."""
-    if "://" not in marker_folder:
-        os.makedirs(marker_folder, exist_ok=True)
+    make_folder(spark, marker_folder)
     return spark.readStream.schema(TABLES[name]).parquet(marker_folder)
 
 

@@ -15,28 +15,34 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clickscope.session import RECOMMENDED_CONF, share_package
+from clickscope.session import RECOMMENDED_CONF, folder_names, path_exists, share_package
 
 BATCH = "batch_id"
 
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_IDLE_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 _ALLOW_MULTIPLE = "spark.sql.streaming.statefulOperator.allowMultiple"
 
 
-def _start(writer, spark: SparkSession, single_stateful: bool) -> StreamingQuery:
+def _start(writer, spark: SparkSession, single_stateful: bool,
+           idle_batches: bool = True) -> StreamingQuery:
     """Start a query; ``single_stateful`` judges late rows by the latest watermark.
 
     Queries that chain stateful operators judge late rows one micro-batch
     behind, so that no operator drops a row an earlier one has passed on. A
     query with a single stateful operator does not need that lag, and runs
     with the setting off. Keyed state needs the RocksDB store, whatever the
-    session uses. The query keeps the settings it started with.
+    session uses. Without ``idle_batches`` only new data starts a micro-batch: a
+    query with processing-time timeouts would otherwise never reach its end.
+    The query keeps the settings it started with.
     """
     share_package(spark)
     wanted = {_STATE_STORE: RECOMMENDED_CONF[_STATE_STORE]}
     if single_stateful:
         wanted[_ALLOW_MULTIPLE] = "false"
+    if not idle_batches:
+        wanted[_IDLE_BATCHES] = "false"
     before = {key: spark.conf.get(key, None) for key in wanted}
     for key, value in wanted.items():
         spark.conf.set(key, value)
@@ -60,6 +66,16 @@ def start_append(df: DataFrame, path: str, checkpoint: str,
     return _start(writer, df.sparkSession, single_stateful)
 
 
+def batch_folder(path: str, batch_id: int) -> str:
+    return os.path.join(path, f"{BATCH}={batch_id}")
+
+
+def last_batch(spark: SparkSession, path: str) -> int:
+    """The latest micro-batch written to ``path``, -1 if there is none."""
+    return max((int(name.split("=")[1]) for name in folder_names(spark, path)
+                if name.startswith(f"{BATCH}=")), default=-1)
+
+
 def write_batch(batch: DataFrame, path: str, batch_id: int) -> None:
     """Write one micro-batch under ``path/batch_id=<id>``, exactly once.
 
@@ -67,8 +83,8 @@ def write_batch(batch: DataFrame, path: str, batch_id: int) -> None:
     Spark's ``_SUCCESS`` marker) and writes nothing; an attempt that failed
     before committing is replaced.
     """
-    target = os.path.join(path, f"{BATCH}={batch_id}")
-    if "://" not in target and os.path.exists(os.path.join(target, "_SUCCESS")):
+    target = batch_folder(path, batch_id)
+    if path_exists(batch.sparkSession, os.path.join(target, "_SUCCESS")):
         return
     batch.write.mode("overwrite").parquet(target)
 
@@ -76,18 +92,19 @@ def write_batch(batch: DataFrame, path: str, batch_id: int) -> None:
 def start_foreach_batch(df: DataFrame, handle: Callable[[DataFrame, int], None],
                         checkpoint: str, output_mode: str = "append",
                         available_now: bool = True,
-                        single_stateful: bool = False) -> StreamingQuery:
+                        single_stateful: bool = False,
+                        idle_batches: bool = True) -> StreamingQuery:
     """Hand every micro-batch to ``handle(batch, batch_id)``."""
     writer = (df.writeStream.outputMode(output_mode).foreachBatch(handle)
               .option("checkpointLocation", checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return _start(writer, df.sparkSession, single_stateful)
+    return _start(writer, df.sparkSession, single_stateful, idle_batches)
 
 
 def read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
     """All rows written by :func:`write_batch`, with their ``batch_id``."""
-    if "://" not in path and not os.path.exists(path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema).withColumn(BATCH, F.lit(0).cast("long"))
     return spark.read.parquet(path)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from clickscope.jobs import logins, streams
+from clickscope.jobs import find_job, logins, streams
 from clickscope.plans import reference_sql
 from frames import assert_same_rows, normalize, sort_all
 
@@ -22,7 +22,7 @@ PAIRS = [
     ("login_fail_alerts_stream", "login_fail_alerts"),
     ("login_fail_pattern_stream", "login_fail_pattern"),
     ("order_timeouts_stream", "order_timeouts"),
-    ("order_status_stream", "order_status_stream"),
+    ("order_status_stream", "order_status"),
     ("order_deadline_verdicts_stream", "order_deadline_verdicts"),
     ("cap_ad_clicks_stream", "cap_ad_clicks"),
     ("ad_clicks_by_province_stream", "ad_clicks_by_province"),
@@ -32,7 +32,7 @@ PAIRS = [
 
 @pytest.mark.parametrize("stream,table_query", PAIRS)
 def test_stream_equals_table_query(spark, sf_small, stream, table_query):
-    assert_same_rows(getattr(streams, stream)(spark, sf_small), reference_sql(table_query),
+    assert_same_rows(find_job(stream)(spark, sf_small), reference_sql(table_query),
                      sf_small)
 
 

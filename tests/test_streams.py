@@ -6,7 +6,7 @@ import os
 import tempfile
 import time
 
-from clickscope.jobs import streams
+from clickscope.jobs import order_streams, streams
 from helpers import at, secs
 
 BEHAVIOR = "user_id long, item_id long, category_id int, behavior string, ts timestamp"
@@ -43,3 +43,60 @@ def test_alert_stream_resumes_without_repeating(spark):
     _write_increments(spark, folder, "login_events", LOGINS, [second])
     full = streams.login_fail_alerts_stream(spark, folder, run_id=run_id)
     assert sorted(r.seq for r in full.collect()) == [1, 2]
+
+
+ORDERS = "seq long, order_id long, event_type string, tx_id string, ts timestamp"
+
+
+def _events(*rows):
+    return [(seq, order, kind, None, at(t)) for seq, order, kind, t in rows]
+
+
+# Order 1 is created again hours later, order 2 is paid hours late, order 3 is
+# paid before its create, order 4 stays open; event 7 comes too late to count.
+ORDER_INCREMENTS = [
+    _events((0, 1, "create", 0), (1, 2, "create", 10), (2, 3, "pay", 20), (3, 1, "pay", 30)),
+    _events((4, 3, "create", 5000), (5, 9, "create", 5001)),
+    _events((6, 1, "create", 20000), (8, 2, "pay", 20001)),
+    _events((7, 9, "pay", 5002), (9, 4, "create", 30000)),
+]
+
+
+def _order_rows(spark, job, columns):
+    """The job's rows, one increment at a time, stopped halfway and resumed."""
+    folder = tempfile.mkdtemp(prefix="orders-")
+    for part in (ORDER_INCREMENTS[:2], ORDER_INCREMENTS[2:]):
+        _write_increments(spark, folder, "order_events", ORDERS, part)
+        out = job(spark, folder, run_id=os.path.basename(folder), files_per_increment=1)
+        rows = sorted(tuple(r) for r in out.select(columns).collect())
+    return rows
+
+
+def test_order_timeouts_over_increments(spark):
+    got = _order_rows(spark, order_streams.order_timeouts_stream, ["seq", "status"])
+    assert got == [(0, "paid"), (1, "timeout"), (4, "timeout"), (5, "timeout"), (6, "timeout"),
+                   (9, "timeout")]
+
+
+def test_order_status_over_increments(spark):
+    got = _order_rows(spark, order_streams.order_status_stream, ["order_id", "status"])
+    assert got == [(1, "paid"), (2, "paid_late"), (3, "paid_without_create"), (4, "unpaid"),
+                   (9, "unpaid")]
+
+
+def test_order_deadline_verdicts_over_increments(spark):
+    got = _order_rows(spark, order_streams.order_deadline_verdicts_stream, ["order_id", "paid"])
+    assert got == [(1, True), (2, False), (4, False), (9, False)]
+
+
+def test_late_clicks_are_capped_but_count_in_no_window(spark):
+    folder = tempfile.mkdtemp(prefix="clicks-")
+    clicks = lambda *times: [(1, 5, "north", "x", at(t)) for t in times]
+    schema = "user_id long, ad_id long, province string, city string, ts timestamp"
+    _write_increments(spark, folder, "ad_clicks", schema, [clicks(*range(98), 4000),
+                                                        clicks(50, 4001, 4002)])
+    tagged = streams.cap_ad_clicks_stream(spark, folder, files_per_increment=1)
+    counts = {r.status: r["count"] for r in tagged.groupBy("status").count().collect()}
+    assert counts == {"accepted": 100, "warning": 1, "blocked": 1}
+    windows = streams.ad_clicks_by_province_stream(spark, folder, files_per_increment=1)
+    assert max(r.clicks for r in windows.collect()) == 98
