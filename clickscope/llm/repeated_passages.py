@@ -9,8 +9,8 @@ with a smaller id. Suffixes are sorted only where that can happen:
    rules out all strings of its fragments.
 2. The remaining fragments meet by anchor. Each shard of them has its own
    Burrows-Wheeler transform; the transforms are merged by refining how their
-   suffixes interleave, one character per round. Suffixes not told apart after
-   ``LENGTH`` rounds form a repeated interval, owned by its smallest document.
+   suffixes interleave, two characters per round. Suffixes not told apart by
+   ``LENGTH`` characters form a repeated interval, owned by its smallest document.
 3. The strings owned by another document are cut out of each text.
 """
 
@@ -32,7 +32,7 @@ from clickscope.llm.storage import stored
 
 LENGTH = 50
 GRAM = 18  # bytes hashed for an anchor
-MERGED = 1 << 20  # bytes of fragments merged at once, unless one anchor has more
+MERGED = 1 << 18  # bytes of fragments merged at once, unless one anchor has more
 _BYTE = np.random.default_rng(3).integers(0, 2 ** 63, 256, np.uint64)
 _P = np.uint64(0x9E3779B97F4A7C15)
 
@@ -135,21 +135,25 @@ def merge_transforms(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, n
     """Merge the Burrows-Wheeler transforms of two shards of text.
 
     Only the interleaving (whether each merged suffix comes from the right
-    shard) is refined: each round sorts it by the characters before the
-    suffixes, so after n rounds suffixes stand in the order of their first n
+    shard) is refined: each round sorts it by the two characters before the
+    suffixes, so after n rounds suffixes stand in the order of their first 2n
     characters. Returns the suffixes' positions in the joined shards in merged
     order, and a number for each that equal prefixes of LENGTH characters share.
     """
     orders = _order_by_prefix(left), _order_by_prefix(right)
-    before = left[orders[0] - 1], right[orders[1] - 1]
+    before = [(shard.take(order - 2, mode="wrap").astype(np.uint16) << np.uint16(8)) | shard[order - 1]
+              for shard, order in zip((left, right), orders)]
     is_right = np.repeat([False, True], [len(left), len(right)])
     prefix = np.zeros(len(is_right), np.int32)
-    char = np.empty(len(is_right), np.uint8)
-    for _ in range(LENGTH):
-        char[~is_right], char[is_right] = before
-        order = np.argsort(char, kind="stable")
-        is_right, sorted_, old = is_right[order], char[order], prefix[order]
-        np.cumsum((sorted_[1:] != sorted_[:-1]) | (old[1:] != old[:-1]), out=prefix[1:])
+    pair = np.empty(len(is_right), np.uint16)
+    new = np.zeros(len(is_right), bool)
+    for _ in range(LENGTH // 2):
+        pair[~is_right], pair[is_right] = before
+        order = np.argsort(pair, kind="stable")
+        is_right, sorted_, old = is_right[order], pair[order], prefix[order]
+        np.not_equal(sorted_[1:], sorted_[:-1], out=new[1:])
+        new[1:] |= old[1:] != old[:-1]
+        np.cumsum(new, dtype=np.int32, out=prefix)
     at = np.empty(len(is_right), np.int64)
     at[~is_right], at[is_right] = orders[0], orders[1] + len(left)
     return at, prefix
@@ -181,11 +185,11 @@ def _owned(contents: DataFrame) -> DataFrame:
     """``code, content_hash, owner`` and ``cuts`` of every distinct fragment."""
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None
-        for batch in chain(batches, [None]):
+        for batch in chain(chain.from_iterable(_rows(b, 2_000) for b in batches), [None]):
             if batch is not None:
                 new = pa.Table.from_batches([batch])
                 rest = new if rest is None else pa.concat_tables([rest, new])
-                if rest.nbytes < MERGED:
+                if rest.nbytes < MERGED or rest["code"][0] == rest["code"][-1]:
                     continue
             if rest is None or not rest.num_rows:
                 continue
