@@ -107,7 +107,7 @@ class WordEncoder:
         self.cached, self.cache = cached, {}
         # Lower-case Latin letters as the byte-level pre-tokenizer spells them.
         spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
-        self.letters = {i: spell(chr(i))[0][0] for i in range(0xDF, 0x180) if chr(i).islower()}
+        self.letters = {i: spell(chr(i))[0][0] for i in range(0x80, 0x180) if chr(i).islower()}
 
     def _ids(self, words: list[str]) -> list[list[int]]:
         """Ids of each word.
