@@ -1,8 +1,8 @@
 """Find personal data, and the terms that would give it away.
 
-Removing an e-mail address is of little use if a name that always stands
-beside it stays. How often terms and personal data occur together in the
-whole corpus tells how much a term reveals.
+Removing an e-mail address is of little use if a name that always comes with
+it stays. How many documents hold a term and personal data together, in the
+whole corpus, tells how much the term reveals.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ KINDS = (
 )
 
 _BYTE = r"0*+(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9]|)"
-TERM = r"\p{L}{4,}+"
+TERM = r"\p{L}[\p{L}\p{M}]*+"
 FOUND = "array<struct<rank:int,start:bigint,end:bigint,kind:string,value:string>>"
 
 
@@ -68,72 +68,74 @@ def personal_data(text: Column) -> Column:
     return F.concat(*[of_kind(i, k) for i, k in enumerate(KINDS)]).cast(FOUND)
 
 
-def _revealing_terms(found: DataFrame, docs: DataFrame, threshold: float, least_passages: int) -> DataFrame:
-    """Positions of terms that reveal the personal data beside them: ``blob,
-    start, end``.
+def _words(text: Column) -> Column:
+    """The distinct words of a text in lower case."""
+    found = F.array_distinct(F.regexp_extract_all(text, F.lit(TERM), F.lit(0)))
+    return F.array_distinct(F.transform(found, F.lower))
 
-    For a term t near an entity e, P(e|t) is the share of the term's
-    occurrences in the corpus that stand beside e. The term discloses
-    log(P(e|t) / P(e)) of the -log P(e) bits that e is worth.
+
+def _revealing_terms(private: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
+    """Terms that reveal personal data: ``term``.
+
+    For a term t and an entity e, P(e|t) is the share of the documents with t
+    that hold e, estimated as (n + 1/2) / (n_term + 1) so that few documents
+    prove less than many. The term discloses log(P(e|t) / P(e)) of the
+    -log P(e) bits that e is worth.
     """
-    near = found.filter("blob is not null").select("blob", F.explode("beside").alias("b"))
-    near = near.select("blob", F.lower("b.value").alias("entity"), "b.passage", F.explode("b.terms").alias("t"))
-    near = stored(near.select("blob", "entity", "passage", F.lower("t.value").alias("term"), "t.start", "t.end"),
-                  "terms-beside")
-    entities = (found.select(F.explode("personal").alias("p"))
-                .groupBy(F.lower("p.value").alias("entity")).agg(F.count("*").alias("n_entity")))
-    pairs = (near.groupBy("entity", "term", "passage").agg(F.count("*").alias("n"))
-             .groupBy("entity", "term").agg(F.sum("n").alias("n_pair"), F.count("*").alias("passages"))
-             .filter(F.col("passages") >= least_passages))
-    terms = stored(docs.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0))).alias("term"))
-                   .groupBy("term").agg(F.count("*").alias("n_term")), "term-counts")
-    total = terms.agg(F.sum("n_term").alias("total"))  # one row
-    log_p = F.log(F.col("n_entity") / F.greatest("total", F.col("n_entity") + 1))
-    share = F.least(F.col("n_pair") / F.col("n_term"), F.lit(1.0))
-    revealing = (pairs.join(terms, "term").join(entities, "entity").join(F.broadcast(total))
-                 .filter((F.log(share) - log_p) / -log_p >= threshold).select("entity", "term"))
-    return near.join(revealing, ["entity", "term"]).select("blob", "start", "end").distinct()
-
-
-def find_disclosures(docs: DataFrame, threshold: float = 0.95, least_passages: int = 3,
-                     reach: int = 60) -> DataFrame:
+    total = max(docs.count(), 2)
+    share = lambda n: (F.col(n) + 0.5) / (F.col("n_term") + 1)
+    held = private.select("row", F.explode("words").alias("term"))
+    counts = (docs.select(F.explode(_words(F.col("text"))).alias("term"))
+              .groupBy("term").agg(F.count("*").alias("n_term")))
+    # No entity is in more of a term's documents than personal data is, or rarer than one document.
+    terms = stored(held.groupBy("term").agg(F.count("*").alias("n_private")).join(counts, "term")
+                   .filter(share("n_private") >= total ** (threshold - 1) * (1 - 1e-9)), "term-counts")
+    # Entities of the same documents reveal alike and are judged once.
+    entities = private.select("row", F.explode(F.array_distinct(
+        F.transform("personal", lambda p: F.lower(p["value"])))).alias("entity"))
+    alike = entities.groupBy("entity").agg(F.count("*").alias("n_entity"),
+                                           F.bit_xor(F.xxhash64("row")).alias("holders"))
+    groups = entities.join(alike, "entity").select("row", "n_entity", "holders").distinct()
+    pairs = (held.join(terms, "term").join(groups, "row")
+             .groupBy("term", "n_term", "n_private", "n_entity", "holders").agg(F.count("*").alias("n_pair")))
+    log_p = F.log(F.col("n_entity") / F.greatest(F.lit(total), F.col("n_entity") + 1))
+    return (pairs.filter((F.log(share("n_pair")) - log_p) / -log_p >= threshold)
+            .select("term").distinct())
+
+
+def find_disclosures(docs: DataFrame, threshold: float = 0.95) -> DataFrame:
     """Personal data of every document, and the terms that disclose it.
 
-    A term is a word of four letters or more within ``reach`` characters of
-    personal data. It is marked where it stands beside an entity of which it
-    discloses ``threshold`` (0 to 1) of the information, if the two meet in
-    ``least_passages`` different passages: copies of one passage prove nothing.
+    A term is a word of any length, in any case. If it discloses ``threshold``
+    (0 to 1) of the information of some entity, it is marked wherever it
+    stands in documents with personal data. Scripts that don't part
+    words give terms between marks and blanks only.
 
-    Returns ``doc_id``, ``blob`` (the text's address, null without personal
-    data), ``personal`` (rank, start, end, kind, value) and ``terms`` (start,
-    end). A null text counts as empty; repeated rows are returned each.
+    Returns ``doc_id``, ``blob`` (the text's address, null if nothing was
+    found), ``personal`` (rank, start, end, kind, value) and ``terms`` (start,
+    end; none inside personal data). A null text counts as empty; repeated
+    rows are returned, and counted, each.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-
-    def beside(p: Column) -> Column:
-        left = F.greatest(p["start"] - reach, F.lit(0))
-        before = F.substring(F.col("text"), left + 1, p["start"] - left)
-        after = F.substring(F.col("text"), p["end"] + 1, F.lit(reach).cast("long"))
-        placed = lambda part, at: F.transform(find_spans(part, TERM), lambda s: F.struct(
-            (s["start"] + at).alias("start"), (s["end"] + at).alias("end"), s["value"].alias("value")))
-        # A word that the window cuts is no term.
-        whole = F.filter(F.concat(placed(before, left), placed(after, p["end"])),
-                         lambda t: ((t["start"] > left) | (left == 0)) & (t["end"] < p["end"] + reach))
-        return F.struct(p["value"].alias("value"), F.xxhash64(before, after).alias("passage"),
-                        whole.alias("terms"))
-
-    found = docs.withColumn("personal", personal_data(F.col("text")))
-    some = F.size("personal") > 0
-    found = stored(found.select(
-        "doc_id", F.when(some, F.sha2(F.col("text").cast("binary"), 256)).alias("blob"), "personal",
-        F.when(some, F.transform("personal", beside)).alias("beside")), "personal-data")
-    terms = (_revealing_terms(found, docs, threshold, least_passages)
-             .groupBy("blob").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("terms")))
-    # Texts without personal data have no terms; their own ids keep them spread over all tasks.
-    terms = terms.withColumnRenamed("blob", "_blob")
-    own = F.coalesce("blob", F.concat(F.lit("-"), F.xxhash64("doc_id").cast("string")))
-    return (found.drop("beside").withColumn("_blob", own).join(terms, "_blob", "left").drop("_blob")
-            .withColumn("terms", F.coalesce("terms", F.array().cast("array<struct<start:bigint,end:bigint>>"))))
+    address = F.sha2(F.col("text").cast("binary"), 256)
+    private = stored(docs.withColumn("personal", personal_data(F.col("text"))).filter(F.size("personal") > 0)
+                     .select(F.monotonically_increasing_id().alias("row"), address.alias("_blob"), "personal",
+                             _words(F.col("text")).alias("words")), "personal-data")
+    revealing = stored(_revealing_terms(private, docs, threshold), "revealing-terms")
+    inside = private.select("_blob", F.explode("words").alias("term")).join(revealing.select("term"), "term")
+    terms = inside.select("_blob", "term")
+    terms = terms.groupBy("_blob").agg(F.collect_set("term").alias("revealing"))
+    marks = private.select("_blob", "personal").dropDuplicates(["_blob"]).join(terms, "_blob", "full")
+
+    clear = lambda s: ~F.exists("personal", lambda p: (s["start"] < p["end"]) & (s["end"] > p["start"]))
+    spans = F.filter(find_spans(F.col("text"), TERM, keep=lambda v: F.array_contains("revealing", F.lower(v))), clear)
+    none = F.array().cast("array<struct<start:bigint,end:bigint>>")
+    return (docs.withColumn("_blob", address).join(marks, "_blob", "left")
+            .withColumn("personal", F.coalesce("personal", F.array().cast(FOUND)))
+            .select("doc_id", F.when(F.size("personal") + F.size(F.coalesce("revealing", F.array())) > 0,
+                                     F.col("_blob")).alias("blob"), "personal",
+                    F.when(F.col("revealing").isNull(), none).otherwise(F.transform(spans, lambda s: F.struct(
+                        s["start"].alias("start"), s["end"].alias("end")))).alias("terms")))
 
 
 def sanitise(docs: DataFrame, **options) -> DataFrame:

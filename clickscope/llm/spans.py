@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 NO_SPANS = "array<struct<start:bigint,end:bigint,value:string>>"
 
 
-def find_spans(text: Column, pattern: str, group: int = 0) -> Column:
+def find_spans(text: Column, pattern: str, group: int = 0,
+               keep: Callable[[Column], Column] | None = None) -> Column:
     """All matches of ``pattern`` in ``text``, leftmost first, not overlapping.
 
     An array of ``start``, ``end`` (in characters, end exclusive) and
     ``value`` (the given group). Splitting at the pattern gives the text
     between the matches; lengths added up from the left give the positions.
-    The pattern must not match the empty string.
+    The pattern must not match the empty string. With ``keep``, only spans
+    whose value fulfils it are returned.
     """
     gaps = F.transform(F.split(text, pattern, -1), F.length)
     parts = F.arrays_zip(gaps.alias("gap"),
@@ -27,8 +29,11 @@ def find_spans(text: Column, pattern: str, group: int = 0) -> Column:
         start = found["upto"] + part["gap"]
         end = start + F.length(part["match"])
         span = F.struct(start.alias("start"), end.alias("end"), part["value"].alias("value"))
+        spans = F.concat(found["spans"], F.array(span))
+        if keep:
+            spans = F.when(keep(part["value"]), spans).otherwise(found["spans"])
         return F.when(part["match"].isNull(), found).otherwise(
-            F.struct(end.alias("upto"), F.concat(found["spans"], F.array(span)).alias("spans")))
+            F.struct(end.alias("upto"), spans.alias("spans")))
 
     none = F.struct(F.lit(0).cast("long").alias("upto"), F.array().cast(NO_SPANS).alias("spans"))
     return F.when(text.rlike(pattern), F.aggregate(parts, none, add, lambda x: x["spans"])) \
