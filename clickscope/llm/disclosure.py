@@ -75,7 +75,8 @@ def _words(text: Column) -> Column:
 
 
 def _revealing_terms(private: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
-    """Terms that reveal personal data: ``term``.
+    """Terms that reveal personal data: ``term``, and whether it is ``elsewhere``,
+    in documents without personal data.
 
     For a term t and an entity e, P(e|t) is the share of the documents with t
     that hold e, estimated as (n + 1/2) / (n_term + 1) so that few documents
@@ -100,7 +101,7 @@ def _revealing_terms(private: DataFrame, docs: DataFrame, threshold: float) -> D
              .groupBy("term", "n_term", "n_private", "n_entity", "holders").agg(F.count("*").alias("n_pair")))
     log_p = F.log(F.col("n_entity") / F.greatest(F.lit(total), F.col("n_entity") + 1))
     return (pairs.filter((F.log(share("n_pair")) - log_p) / -log_p >= threshold)
-            .select("term").distinct())
+            .select("term", (F.col("n_term") > F.col("n_private")).alias("elsewhere")).distinct())
 
 
 def find_disclosures(docs: DataFrame, threshold: float = 0.95) -> DataFrame:
@@ -108,7 +109,7 @@ def find_disclosures(docs: DataFrame, threshold: float = 0.95) -> DataFrame:
 
     A term is a word of any length, in any case. If it discloses ``threshold``
     (0 to 1) of the information of some entity, it is marked wherever it
-    stands in documents with personal data. Scripts that don't part
+    stands, also in documents without that entity. Scripts that don't part
     words give terms between marks and blanks only.
 
     Returns ``doc_id``, ``blob`` (the text's address, null if nothing was
@@ -122,8 +123,12 @@ def find_disclosures(docs: DataFrame, threshold: float = 0.95) -> DataFrame:
                      .select(F.monotonically_increasing_id().alias("row"), address.alias("_blob"), "personal",
                              _words(F.col("text")).alias("words")), "personal-data")
     revealing = stored(_revealing_terms(private, docs, threshold), "revealing-terms")
+    # Most terms are only in texts with personal data; the others are few enough to look for everywhere.
+    elsewhere = stored(revealing.filter("elsewhere").select("term"), "terms-elsewhere")
     inside = private.select("_blob", F.explode("words").alias("term")).join(revealing.select("term"), "term")
-    terms = inside.select("_blob", "term")
+    outside = (docs.select(address.alias("_blob"), F.explode(_words(F.col("text"))).alias("term"))
+               .join(elsewhere, "term"))
+    terms = inside.select("_blob", "term").union(outside.select("_blob", "term"))
     terms = terms.groupBy("_blob").agg(F.collect_set("term").alias("revealing"))
     marks = private.select("_blob", "personal").dropDuplicates(["_blob"]).join(terms, "_blob", "full")
 
