@@ -87,33 +87,43 @@ class LineModel(NamedTuple):
     step: np.ndarray
 
 
-def _gradient(model: LineModel, x: np.ndarray, y: np.ndarray, real: np.ndarray) -> LineModel:
-    """Observed minus expected counts, for texts padded to one number of lines."""
-    score = x @ model.emit
-    n, length, _ = score.shape
-    forward, backward = np.zeros_like(score), np.zeros_like(score)
-    forward[:, 0] = score[:, 0]
-    for t in range(1, length):
-        new = np.logaddexp.reduce(forward[:, t - 1, :, None] + model.step, 1) + score[:, t]
-        forward[:, t] = np.where(real[:, t, None], new, forward[:, t - 1])
-    for t in range(length - 2, -1, -1):
-        new = np.logaddexp.reduce(model.step + (score[:, t + 1] + backward[:, t + 1])[:, None, :], 2)
-        backward[:, t] = np.where(real[:, t + 1, None], new, 0)
-    total = np.logaddexp.reduce(forward[:, -1], 1)[:, None, None]
-    state = np.exp(forward + backward - total) * real[..., None]
-    emit = np.einsum("ntf,nts->fs", x, np.eye(2)[y] * real[..., None] - state)
-    pair = np.exp(forward[:, :-1, :, None] + model.step + (score + backward)[:, 1:, None, :] - total[..., None])
-    seen = np.einsum("nta,ntb->ntab", np.eye(2)[y[:, :-1]], np.eye(2)[y[:, 1:]])
-    return LineModel(emit, ((seen - pair) * real[:, 1:, None, None]).sum((0, 1)))
-
-
-def train_lines(docs: DataFrame, labels: DataFrame, sample: int = 2000, lines: int = 60,
+def _chained(steps: np.ndarray, longest: int) -> np.ndarray:
+    """Products of each 2 x 2 matrix (last axis: lines) with at least the
+    ``longest`` - 1 before it, up to a factor, by doubling."""
+    size = 1
+    while size < longest:
+        left, right = steps[..., :-size], steps[..., size:]
+        joined = left[:, :1] * right[:1] + left[:, 1:] * right[1:]
+        steps = np.concatenate([steps[..., :size], joined / joined.max((0, 1))], 2)
+        size *= 2
+    return steps
+
+
+def _gradient(model: LineModel, x: np.ndarray, y: np.ndarray, first: np.ndarray, longest: int) -> LineModel:
+    """Observed minus expected counts over the lines of all texts in a row.
+
+    The step into a text's ``first`` line doesn't depend on the line before, so
+    texts don't influence each other.
+    """
+    steps = (x @ model.emit).T[None] + np.where(first, 0, model.step[..., None])
+    steps = np.exp(steps - steps.max((0, 1)))
+    forward = _chained(steps, longest).sum(0)
+    after = _chained(steps.transpose(1, 0, 2)[..., ::-1], longest)[..., ::-1].sum(0)
+    backward = np.concatenate([after[:, 1:], np.ones((2, 1))], 1)
+    state = forward * backward
+    seen = np.eye(2)[:, y]
+    emit = x.T @ (seen - state / state.sum(0)).T
+    pair = forward[:, None, :-1] * steps[..., 1:] * backward[None, :, 1:]
+    pair = seen[:, None, :-1] * seen[None, :, 1:] - pair / pair.sum((0, 1))
+    return LineModel(emit, pair[..., ~first[1:]].sum(2))
+
+
+def train_lines(docs: DataFrame, labels: DataFrame, sample: int = 2000,
                 rounds: int = 120) -> LineModel:
     """Fit the labeller on ``sample`` labelled documents at most.
 
     ``labels`` holds ``doc_id`` and ``quality`` (1: good). The sample is fixed
-    by a hash of the id; the first ``lines`` lines of each sampled text take
-    the document's label. Without labels of both kinds, every line is content.
+    by a hash of the id; all lines of a sampled text take the document's label. Without labels of both kinds, every line is content.
     """
     chosen = (labels.filter("quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample))
@@ -121,7 +131,7 @@ def train_lines(docs: DataFrame, labels: DataFrame, sample: int = 2000, lines: i
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             found = describe_lines(batch["text"])
-            rows = [found.features[a:min(b, a + lines)].ravel()
+            rows = [found.features[a:b].ravel()
                     for a, b in zip(found.starts[:-1], found.starts[1:])]
             yield pa.RecordBatch.from_pydict({"quality": batch["quality"],
                                               "features": pa.array(rows, pa.list_(pa.float64()))})
@@ -133,15 +143,14 @@ def train_lines(docs: DataFrame, labels: DataFrame, sample: int = 2000, lines: i
     model = LineModel(np.zeros((width, 2)), np.zeros((2, 2)))
     if rows["quality"].nunique() < 2:
         return model
-    x = np.zeros((len(rows), lines, width))
-    real = np.zeros((len(rows), lines), bool)
-    for i, row in enumerate(rows["features"]):
-        x[i, :len(row) // width] = np.reshape(row, (-1, width))
-        real[i, :len(row) // width] = True
-    y = np.repeat((rows["quality"].to_numpy() > 0).astype(int)[:, None], lines, 1)
+    x = np.concatenate(rows["features"].to_list()).reshape(-1, width)
+    count = rows["features"].map(len).to_numpy() // width
+    y = np.repeat((rows["quality"].to_numpy() > 0).astype(int), count)
+    first = np.zeros(len(x), bool)
+    first[np.cumsum(count) - count] = True
     size = [np.full_like(p, 1e-8) for p in model]
     for _ in range(rounds):
-        slope = [g / real.sum() - 1e-4 * p for g, p in zip(_gradient(model, x, y, real), model)]
+        slope = [g / len(x) - 1e-4 * p for g, p in zip(_gradient(model, x, y, first, count.max()), model)]
         size = [s + g * g for s, g in zip(size, slope)]
         model = LineModel(*[p + 0.5 * g / np.sqrt(s) for p, g, s in zip(model, slope, size)])
     return model
