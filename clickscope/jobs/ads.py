@@ -31,6 +31,25 @@ def ad_clicks_by_province(spark: SparkSession, folder: str) -> DataFrame:
     return ads.ad_clicks_by_province(_clicks(spark, folder))
 
 
+def ad_purchase_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted clicks of each ad, and the purchases credited to its last click."""
+    return ads.ad_purchase_attribution(_clicks(spark, folder), read_table(spark, folder, "user_behavior"))
+
+
+def lifetime_click_cap(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The click cap over the whole log, without a daily restart.
+
+    Numbers the clicks once, writes the accepted ones to a table and returns
+    the pairs over the cap. Each run writes a new folder under ``output`` (by
+    default under the session's checkpoint root).
+    """
+    run = os.path.join(output or scratch_folder(spark, "lifetime_click_cap"), uuid.uuid4().hex)
+    ads.numbered_clicks(_clicks(spark, folder), per_day=False).write.parquet(os.path.join(run, "numbered_clicks"))
+    groups = spark.read.parquet(os.path.join(run, "numbered_clicks"))
+    ads.accepted_clicks(groups).write.parquet(os.path.join(run, "accepted_clicks"))
+    return ads.lifetime_blacklist(groups)
+
+
 def ad_geo_statistics(spark: SparkSession, folder: str,
                       output: str | None = None) -> DataFrame:
     """The ad-statistics job end to end.

@@ -30,3 +30,8 @@ def login_fail_bursts(spark: SparkSession, folder: str) -> DataFrame:
 def login_fail_pattern_by_ip(spark: SparkSession, folder: str) -> DataFrame:
     """Event-time pairs of quick consecutive failures per client address."""
     return logins.login_fail_pattern_by_ip(_logins(spark, folder))
+
+
+def account_takeovers(spark: SparkSession, folder: str) -> DataFrame:
+    """Successful logins that directly end a rapid run of failures."""
+    return logins.account_takeovers(_logins(spark, folder))

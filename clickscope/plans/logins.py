@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickscope.functions.columns import interval_micros, strip
+from clickscope.operators.runs import find_runs
 from clickscope.operators.sequences import (adjacent_pairs, arrival_block, fill_forward,
                                             next_row, previous_row, time_block)
 
@@ -165,3 +166,21 @@ def login_fail_bursts(logins: DataFrame, min_fails: int = 2,
         F.timestamp_micros("t_last").alias("last_fail_ts"), "seq",
         F.format_string("login fail in 2 seconds for %d times", "fails").alias("message"),
         "fails")
+
+
+def account_takeovers(logins: DataFrame, min_fails: int = 2, within: str = "2 seconds") -> DataFrame:
+    """Successes that directly end a rapid run of at least ``min_fails`` failures.
+
+    Events of a user are ordered by ``ts``, then ``seq``; a run goes on while a
+    failure is followed less than ``within`` later. ``seq``, ``ip`` and
+    ``success_ts`` are the success's own.
+    """
+    def breaks(previous, row):
+        return ((previous["etype"] != "fail")
+                | (F.unix_micros(row["ts"]) >= F.unix_micros(previous["ts"]) + interval_micros(within)))
+
+    runs = find_runs(_typed(logins), ["user_id"], ["ts", "seq"], time_block("ts"), breaks,
+                     carry=["etype", "ip"], totals={"fails": F.col("etype") == "fail"})
+    taken = runs.where((F.col("last.etype") == "success") & (F.col("fails") >= min_fails))
+    return taken.select("last.seq", "user_id", "last.ip", F.col("first.ts").alias("first_fail_ts"),
+                        F.col("last.ts").alias("success_ts"), "fails")
