@@ -11,9 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickscope.llm import (disclosure, language_id, piece_codec, quality_rules, repeated_passages,
-                            secret_scan, simhash_groups, source_mixing, token_records,
-                            vector_search)
+from clickscope.llm import (collocations, disclosure, language_id, piece_codec, quality_rules,
+                            repeated_passages, secret_scan, shingle_join, simhash_groups, source_mixing,
+                            token_alignment, token_records, vector_search)
 from clickscope.llm.storage import new_folder
 from clickscope.session import share_package
 
@@ -109,3 +109,19 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def passages_removed(spark: SparkSession, folder: str) -> DataFrame:
     """What stays of every document without passages that earlier ones hold."""
     return repeated_passages.remove_repeated_passages(table(spark, folder, "documents"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles."""
+    return shingle_join.shingle_groups(table(spark, folder, "documents"), width=3, percent=90)
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest phrases of two or three words of each language."""
+    return collocations.mine_collocations(table(spark, folder, "documents"))
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece vocabulary agree in every document."""
+    return token_alignment.alignment_measures(table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"),
+                                              tokenizer_file("piece_bpe_32k.model"))
