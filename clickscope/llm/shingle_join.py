@@ -71,9 +71,9 @@ def shingle_counts(docs: DataFrame, width: int) -> np.ndarray:
         yield pa.RecordBatch.from_pydict({"counter": found, "n": total[found]})
 
     found = (docs.select("text").mapInArrow(count, "counter long, n long")
-             .groupBy("counter").agg(F.sum("n").alias("n")).toPandas())
+             .groupBy("counter").agg(F.sum("n").alias("n")).toArrow())
     counts = np.zeros(COUNTERS, np.int64)
-    counts[found["counter"].to_numpy(np.int64)] = found["n"]
+    counts[found["counter"].to_numpy()] = found["n"].to_numpy()
     return counts
 
 

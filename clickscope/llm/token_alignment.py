@@ -17,7 +17,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -58,22 +58,19 @@ class TokenAligner:
         self.cached, self.cache = cached, {"": self._align("", *space)}
 
     def _align(self, piece: str, a: list[int], b: list[int]) -> tuple | None:
-        spelled_a, spelled_b = [self.raw_a[i] for i in a], [self.raw_b[i] for i in b]
-        if not b"".join(spelled_a) == b"".join(spelled_b) == b" " + piece.encode():
+        raw_a, raw_b = [self.raw_a[i] for i in a], [self.raw_b[i] for i in b]
+        spelled = b"".join(raw_b)
+        if spelled != b"".join(raw_a) or spelled[1:] != piece.encode():
             return None
-        groups, links = [], []
-        i = j = end_a = end_b = first_a = first_b = 0
-        while i < len(a):
-            end_a += len(spelled_a[i])
-            i += 1
-            while end_b < end_a:
-                end_b += len(spelled_b[j])
-                j += 1
-            if end_a == end_b:
-                groups.append(",".join(map(str, a[first_a:i])) + "|" + ",".join(map(str, b[first_b:j])))
-                links.append(a[i - 1] * self.width + b[j - 1])
-                first_a, first_b = i, j
-        return ";".join(groups), len(a), len(b), links
+        end_b = {end: j for j, end in enumerate(accumulate(map(len, raw_b)), 1)}
+        groups, links, i, j = [], [], 0, 0
+        for last, end in enumerate(accumulate(map(len, raw_a)), 1):
+            other = end_b.get(end)
+            if other:
+                groups.append(f"{','.join(map(str, a[i:last]))}|{','.join(map(str, b[j:other]))}")
+                links.append(a[last - 1] * self.width + b[other - 1])
+                i, j = last, other
+        return ";".join(groups), len(a), len(b), tuple(links)
 
     def pieces(self, texts: list[str]) -> list[list[tuple | None]]:
         """The entries of each text's pieces, in order. An empty text has none."""
@@ -81,7 +78,7 @@ class TokenAligner:
                  else [p[1:] for p in _CUT.split(" " + t)] for t in texts]
         known = {p: self.cache.get(p, 0) for p in set(chain.from_iterable(split))}
         new = [p for p, entry in known.items() if entry == 0]
-        encoded = self.a.encode_batch([" " + p for p in new], add_special_tokens=False)
+        encoded = self.a.encode_batch_fast([" " + p for p in new], add_special_tokens=False)
         for piece, a, b in zip(new, encoded, self.b.encode(new, num_threads=1)):
             known[piece] = entry = self._align(piece, a.ids, b)
             if len(self.cache) < self.cached and len(piece) <= LONG_PIECE:
@@ -176,8 +173,8 @@ def alignment_measures(docs: DataFrame, path_a: str, path_b: str) -> DataFrame:
     distinct = (docs.where("text != ''").groupBy("text").agg(F.count("*").alias("copies"))
                 .withColumn("key", F.unhex(F.sha2(F.col("text").cast("binary"), 256))))
     aligned = stored(align_texts(distinct, path_a, path_b), "aligned-texts")
-    counted = count_links(aligned).toPandas().sort_values("link")
-    links, counts = counted["link"].to_numpy(np.int64), counted["count"].to_numpy(np.int64)
+    counted = count_links(aligned).toArrow().sort_by("link")
+    links, counts = counted["link"].to_numpy(), counted["count"].to_numpy()
     best = _is_best(links, counts, path_b)
     sent = docs.sparkSession.sparkContext.broadcast((links, counts, best))
 
