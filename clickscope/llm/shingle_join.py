@@ -5,22 +5,25 @@ these, and its position in both bounds how much else they can share: lists are
 cut into blocks of similar set sizes, and a set skips the next larger block
 where its position leaves no room for sets of that size.
 
-The sets of a block are not compared with each other but with one of them, the
-pivot. What that comparison finds is used for all others: two sets that are
-both similar to the pivot belong together already, and any other similar pair
-must differ from the pivot in the same n-grams. Only sets that share one of
-their rarest such differences are compared directly.
+In short lists every pair is looked at, but most of them fail on parity marks:
+sets can't differ in fewer n-grams than their marks do in bits. The sets of a
+long list are not compared with each other but with one of them, the pivot.
+What that comparison finds is used for all others: two sets that are both
+similar to the pivot belong together already, and any other similar pair must
+differ from the pivot in the same n-grams. Only sets that share one of their
+rarest such differences are compared directly.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickscope.llm.arrays import split_words, text_slices
@@ -28,7 +31,10 @@ from clickscope.llm.components import connected_components
 from clickscope.llm.storage import stored
 from clickscope.operators.pairs import pairs_in_groups
 
-COUNTERS = 1 << 20
+COUNTERS = 1 << 18
+SHORT_LIST = 16
+MARK_BITS = 256
+SENT_ROWS = 1_000_000  # rows of two numbers that may be sent to every task
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xFF51AFD7ED558CCD)
 
@@ -53,7 +59,7 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
 
 
 def _counter(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(44)).astype(np.int64)
+    return (hashes >> np.uint64(46)).astype(np.int64)
 
 
 def shingle_counts(docs: DataFrame, width: int) -> np.ndarray:
@@ -78,11 +84,15 @@ def shingle_counts(docs: DataFrame, width: int) -> np.ndarray:
 
 
 def _size_blocks(percent: int, largest: int = 1 << 40) -> np.ndarray:
-    """First size of each block; similar sets are in the same or the next one."""
+    """First size of each block; similar sets are in the same or the next one.
+
+    A block spans four times the sizes that one set can be similar to, so few
+    sets have to enter a second one.
+    """
     edges = [1, 2]
     while edges[-1] < largest:
         edges.append(max(edges[-1] + 1, (edges[-1] - 1) * 100 // percent + 1))
-    return np.array(edges)
+    return np.array(edges[::4])
 
 
 def _index_blocks(hashes: np.ndarray, percent: int, edges: np.ndarray) -> np.ndarray:
@@ -98,6 +108,12 @@ def _index_blocks(hashes: np.ndarray, percent: int, edges: np.ndarray) -> np.nda
     return mixed.view(np.int64)
 
 
+def _parity_marks(hashes: np.ndarray) -> np.ndarray:
+    """For each of ``MARK_BITS`` classes of n-grams, whether the set holds an odd number."""
+    odd = np.bincount((hashes % np.uint64(MARK_BITS)).astype(np.int64), minlength=MARK_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def link_sets(docs: DataFrame, width: int = 3, percent: int = 90) -> tuple[DataFrame, DataFrame]:
     """The set of every document, and links that join all similar sets.
 
@@ -120,25 +136,33 @@ def link_sets(docs: DataFrame, width: int = 3, percent: int = 90) -> tuple[DataF
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch["doc_id"], "text_key": batch["text_key"], "set_id": pa.array(map(name, sets), pa.int64()),
                 "n_shingles": pa.array(map(len, sets), pa.int64()),
+                "marks": pa.array([_parity_marks(s) for s in sets], pa.list_(pa.int64())),
                 "blocks": pa.array([_index_blocks(in_order(s), percent, edges) if len(s) else [] for s in sets],
                                    pa.list_(pa.int64()))})
 
     keyed = docs.withColumn("text_key", F.xxhash64("text"))
     members = stored(keyed.mapInArrow(
-        index, "doc_id long, text_key long, set_id long, n_shingles long, blocks array<long>"), "shingle-sets")
+        index, "doc_id long, text_key long, set_id long, n_shingles long, marks array<long>, blocks array<long>"),
+        "shingle-sets")
 
-    # Pair every set with the pivot of each block that it shares with others.
     entries = members.select("set_id", F.explode("blocks").alias("block"))
-    pivots = (entries.groupBy("block").agg(F.min("set_id").alias("pivot"), F.max("set_id").alias("other"))
-              .where("pivot != other").drop("other"))
-    pairs = stored(entries.join(pivots, "block").where("set_id != pivot").select("set_id", "pivot").distinct(),
-                   "pivot-pairs")
-
-    # Read the sets of these pairs from one text each.
-    wanted = pairs.select("set_id").union(pairs.select("pivot")).distinct()
-    texts = (members.join(wanted, "set_id").groupBy("set_id")
-             .agg(F.min(F.struct("doc_id", "text_key")).alias("row"))
-             .select(F.col("row.doc_id").alias("id"), F.col("row.text_key").alias("key")))
+    lists = (entries.groupBy("block").agg(F.min("set_id").alias("pivot"), F.max("set_id").alias("other"),
+                                          (F.count("*") <= SHORT_LIST).alias("short"))
+             .where("pivot != other").drop("other"))
+    listed = stored(entries.join(lists, "block"), "shared-blocks")
+    pairs = stored(listed.where("NOT short AND set_id != pivot").select("set_id", "pivot").distinct(), "pivot-pairs")
+    close = stored(_close_marks(pairs_in_groups(listed.where("short").select("block", "set_id").distinct(), ["block"],
+                                                "set_id").select("a", "b").distinct(), members, percent), "close-marks")
+
+    # Read the sets of these pairs from one text each. The texts themselves move
+    # only if the list is too long to be sent to them.
+    ids = [pairs.select("set_id"), pairs.select("pivot"), close.select("a"), close.select("b")]
+    wanted = reduce(DataFrame.union, ids).distinct()
+    texts = stored(members.join(wanted, "set_id").groupBy("set_id")
+                   .agg(F.min(F.struct("doc_id", "text_key")).alias("row"))
+                   .select(F.col("row.doc_id").alias("id"), F.col("row.text_key").alias("key")), "compared-texts")
+    if texts.count() <= SENT_ROWS:
+        texts = F.broadcast(texts)
     chosen = keyed.join(texts, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key")), "left_semi")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,11 +172,25 @@ def link_sets(docs: DataFrame, width: int = 3, percent: int = 90) -> tuple[DataF
                 "set_id": pa.array(map(name, sets), pa.int64()),
                 "hashes": pa.array([in_order(s).view(np.int64) for s in sets], pa.list_(pa.int64()))})
 
-    sets = stored(chosen.select("text").mapInArrow(read, "set_id long, hashes array<long>")
-                  .dropDuplicates(["set_id"]), "compared-sets")
+    sets = stored(chosen.select("text").mapInArrow(read, "set_id long, hashes array<long>"), "compared-sets")
+    sets = sets.dropDuplicates(["set_id"])  # the joins below need the same shuffle
     compared = _compare_with_pivots(pairs, sets, percent)
     links = compared.where("similar").select(F.col("set_id").alias("a"), F.col("pivot").alias("b"))
-    return members.drop("text_key", "blocks"), links.union(_compare_rest(compared, sets, percent))
+    rest = close.union(_open_pairs(compared)).distinct()
+    return members.select("doc_id", "set_id", "n_shingles"), links.union(_similar_pairs(rest, sets, percent))
+
+
+def _close_marks(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose sizes and parity marks differ no more than those of similar sets may."""
+    marks = members.where("set_id IS NOT NULL").select("set_id", "n_shingles", "marks").dropDuplicates(["set_id"])
+    side = lambda name: marks.select(F.col("set_id").alias(name), F.struct("n_shingles", "marks").alias(f"{name}_set"))
+    bits = reduce(Column.__add__, [F.bit_count(F.col("a_set.marks")[i].bitwiseXOR(F.col("b_set.marks")[i]))
+                                   for i in range(MARK_BITS // 64)])
+    size = F.col("a_set.n_shingles") + F.col("b_set.n_shingles")
+    return (pairs.join(side("a"), "a").join(side("b"), "b")
+            .where(((100 + percent) * bits <= (100 - percent) * size)
+                   & (100 * F.least("a_set.n_shingles", "b_set.n_shingles")
+                      >= percent * F.greatest("a_set.n_shingles", "b_set.n_shingles"))).select("a", "b"))
 
 
 def _compare_with_pivots(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -181,8 +219,8 @@ def _compare_with_pivots(pairs: DataFrame, sets: DataFrame, percent: int) -> Dat
                   "pivot-differences")
 
 
-def _compare_rest(compared: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links between sets that differ from a pivot in the same n-grams."""
+def _open_pairs(compared: DataFrame) -> DataFrame:
+    """Pairs of sets that differ from a pivot in the same n-grams."""
     kind = F.when(F.col("similar"), "similar").otherwise("near")
     entries = compared.select("set_id", "pivot", F.explode("near").alias("hash"), kind.alias("kind")).union(
         compared.select("set_id", "pivot", F.explode("far").alias("hash"), F.lit("far")))
@@ -195,7 +233,11 @@ def _compare_rest(compared: DataFrame, sets: DataFrame, percent: int) -> DataFra
     one, other = F.col("a.kind"), F.col("b.kind")
     open_ = ((one != "similar") | (other != "similar")) & ~(
         ((one == "far") & (other != "similar")) | ((other == "far") & (one != "similar")))
-    pairs = pairs.where(open_).select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")).distinct()
+    return pairs.where(open_).select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b"))
+
+
+def _similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose sets are similar."""
     left = sets.select(F.col("set_id").alias("a"), F.col("hashes").alias("x"))
     right = sets.select(F.col("set_id").alias("b"), F.col("hashes").alias("y"))
     both = F.size(F.array_intersect("x", "y"))
