@@ -30,6 +30,7 @@ from clickscope.llm.storage import stored
 _CUT = re.compile(r"(?<=\S)(?= )")
 _SPACED = re.compile(r"\s ")
 LONG_PIECE = 64  # characters; longer pieces aren't kept for later batches
+ROWS = 500  # texts whose links are handled together
 
 
 class TokenAligner:
@@ -40,7 +41,7 @@ class TokenAligner:
     spell the piece.
     """
 
-    def __init__(self, path_a: str, path_b: str, cached: int = 200_000):
+    def __init__(self, path_a: str, path_b: str, cached: int = 100_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from sentencepiece import SentencePieceProcessor
         from tokenizers import Tokenizer
@@ -114,7 +115,7 @@ def align_texts(texts: DataFrame, path_a: str, path_b: str) -> DataFrame:
     """
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(path_a, path_b)
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, max_bytes=2 << 20):
             counts, digests, links = [], [], []
             for entries in aligner.pieces([t or "" for t in batch["text"].to_pylist()]):
                 if not entries or None in entries:
@@ -136,6 +137,12 @@ def align_texts(texts: DataFrame, path_a: str, path_b: str) -> DataFrame:
         align, "key binary, copies long, n_a long, n_b long, n_groups long, groups_sha256 string, links array<long>")
 
 
+def _few_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for first in range(0, batch.num_rows, ROWS):
+            yield batch.slice(first, ROWS)
+
+
 def count_links(aligned: DataFrame) -> DataFrame:
     """How often each pair of ids is linked in the corpus: ``link, count``.
 
@@ -143,7 +150,7 @@ def count_links(aligned: DataFrame) -> DataFrame:
     """
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         links, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        for batch in batches:
+        for batch in _few_rows(batches):
             copies = np.repeat(batch["copies"].to_numpy(), batch["n_groups"].to_numpy())
             found, at = np.unique(np.concatenate([links, batch["links"].flatten().to_numpy()]), return_inverse=True)
             total = np.zeros(len(found), np.int64)
@@ -180,7 +187,7 @@ def alignment_measures(docs: DataFrame, path_a: str, path_b: str) -> DataFrame:
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         links, counts, best = sent.value
-        for batch in batches:
+        for batch in _few_rows(batches):
             at = np.searchsorted(links, batch["links"].flatten().to_numpy())
             ends = np.concatenate([[0], np.cumsum(batch["n_groups"].to_numpy())])
             columns = {c: batch[c] for c in ("key", "n_a", "n_b", "n_groups")} | {"n_links": batch["n_groups"]}
