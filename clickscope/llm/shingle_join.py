@@ -151,8 +151,11 @@ def link_sets(docs: DataFrame, width: int = 3, percent: int = 90) -> tuple[DataF
              .where("pivot != other").drop("other"))
     listed = stored(entries.join(lists, "block"), "shared-blocks")
     pairs = stored(listed.where("NOT short AND set_id != pivot").select("set_id", "pivot").distinct(), "pivot-pairs")
-    close = stored(_close_marks(pairs_in_groups(listed.where("short").select("block", "set_id").distinct(), ["block"],
-                                                "set_id").select("a", "b").distinct(), members, percent), "close-marks")
+    short = listed.where("short").groupBy("block").agg(F.sort_array(F.collect_set("set_id")).alias("ids"))
+    in_list = F.flatten(F.transform("ids", lambda a, i: F.transform(
+        F.slice("ids", i + 2, F.lit(SHORT_LIST)), lambda b: F.struct(a.alias("a"), b.alias("b")))))
+    short = short.select(F.explode(in_list).alias("pair")).select("pair.*").distinct()
+    close = stored(_close_marks(short, members, percent), "close-marks")
 
     # Read the sets of these pairs from one text each. The texts themselves move
     # only if the list is too long to be sent to them.
