@@ -29,7 +29,7 @@ from clickscope.llm.storage import stored
 from clickscope.operators.windows import top_n
 
 SHARD_BYTES = 8 << 20
-BITMAP_BITS = 26
+BITMAP_BITS = 24
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 # What each byte is: 0 part of a word (A-Z in lower case), 1 white space, 2 the end of a piece.
