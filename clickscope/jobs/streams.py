@@ -11,30 +11,28 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (IntegerType, LongType, StringType, StructField, StructType,
-                               TimestampType)
 
-from clickscope.functions.columns import interval_micros, is_page_view, strip, utc_day
+from clickscope.functions.bitmap import bitmap_offset
+from clickscope.functions.columns import interval_micros, strip, utc_day
 from clickscope.functions.reports import ranking_report
 from clickscope.operators.windows import top_n
-from clickscope.plans import orders as order_plans
 from clickscope.plans.ads import BLACKLIST_MESSAGE
 from clickscope.plans.logins import ALERT_MESSAGE, PATTERN_MESSAGE
 from clickscope.plans.marketing import not_uninstall
+from clickscope.plans.traffic import page_view_rows
 from clickscope.session import scratch_folder
+from clickscope.sources.access_log import access_rejects, access_requests
 from clickscope.sources.csv_lines import LAYOUTS, layout_fields
-from clickscope.sources.access_log import access_requests
 from clickscope.sources.json_messages import decode_usage, usage_rejects
-from clickscope.streaming.increments import advance_watermark, on_time
-from clickscope.streaming.replay import (END_OF_INPUT, end_of_input, is_end_marker, keep_or_marker, marker_stream,
-                                        run_bounded, table_stream)
-from clickscope.streaming.sinks import (read_batches, read_upserts, start_append,
+from clickscope.streaming.replay import run_bounded, table_stream
+from clickscope.streaming.sinks import (publish_key_values, read_batches, start_append,
                                         start_foreach_batch, write_batch)
-from clickscope.streaming.windows import (ONE_SECOND_LATE, late_after, stream_sliding_counts,
-                                         stream_tumbling)
+from clickscope.streaming.windows import (WindowPlan, WindowStream, sliding_counts,
+                                         tumbling_values)
 
 
 class StreamRun:
@@ -54,130 +52,122 @@ class StreamRun:
 
 
 def _append_and_read(spark: SparkSession, run: StreamRun, result: DataFrame,
-                     markers: list[str], single_stateful: bool = True) -> DataFrame:
+                     markers: list[str]) -> DataFrame:
     out = run.path("output")
-    run_bounded(spark, lambda: start_append(result, out, run.checkpoint(),
-                                            single_stateful=single_stateful),
+    run_bounded(spark, lambda: start_append(result, out, run.checkpoint(), single_stateful=True),
                 [(run.marker(t), t) for t in markers])
     return spark.read.schema(result.schema).parquet(out)
 
 
-def _behavior_stream(spark: SparkSession, folder: str, run: StreamRun,
-                     files_per_increment: int | None = None) -> DataFrame:
-    src = table_stream(spark, folder, "user_behavior", run.marker("user_behavior"),
-                       files_per_increment)
-    return src.withWatermark("ts", ONE_SECOND_LATE)
+def _run_windows(spark: SparkSession, run: StreamRun, source: DataFrame,
+                 plan: WindowPlan) -> DataFrame:
+    """Count the windows of ``source`` (rows with ``ts``) increment by increment."""
+    windows = WindowStream(spark, run.root, plan)
+    run_bounded(spark, lambda: start_foreach_batch(source, lambda b, i: windows.add(b, i),
+                                                   run.checkpoint()))
+    return windows.result(source)
+
+
+def _page_views(spark: SparkSession, folder: str, files_per_increment: int | None) -> DataFrame:
+    behavior = table_stream(spark, folder, "user_behavior",
+                            max_files_per_trigger=files_per_increment)
+    return behavior.select("user_id", "item_id", "behavior", "ts")
 
 
-def page_views_stream(spark: SparkSession, folder: str,
+def page_views_stream(spark: SparkSession, folder: str, run_id: str | None = None,
                       files_per_increment: int | None = None) -> DataFrame:
     """Hourly page views, each window appended once when it closes.
 
     ``files_per_increment`` reads a table stored as a folder of files a few
-    files per micro-batch, as a feed delivers them.
+    files per micro-batch, as a feed delivers them. Passing the ``run_id`` of
+    an earlier run resumes it. Both work alike in all jobs over windows.
     """
-    run = StreamRun(spark, "page_views_stream")
-    pv = _behavior_stream(spark, folder, run, files_per_increment).where(
-        keep_or_marker(is_page_view("behavior")))
-    counts = stream_tumbling(pv, "ts", "1 hour", aggs={"views": F.count(F.lit(1))})
-    return _append_and_read(spark, run, counts, ["user_behavior"])
+    plan = WindowPlan("1 hour", "1 hour", tumbling_values("1 hour", F.sum("n"), "views"),
+                      select=page_view_rows)
+    return _run_windows(spark, StreamRun(spark, "page_views_stream", run_id),
+                        _page_views(spark, folder, files_per_increment), plan)
 
 
-def unique_visitors_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Exact hourly distinct visitors: distinct (window, user) first, then a count."""
-    run = StreamRun(spark, "unique_visitors_stream")
-    pv = _behavior_stream(spark, folder, run).where(keep_or_marker(is_page_view("behavior")))
-    per_user = pv.groupBy(F.window("ts", "1 hour").alias("window"), "user_id").agg(
-        F.count(F.lit(1)).alias("views"))
-    counts = per_user.groupBy("window").agg(F.count(F.lit(1)).alias("visitors")).select(
-        F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
-        "visitors")
-    return _append_and_read(spark, run, counts, ["user_behavior"],
-                            single_stateful=False)
+def unique_visitors_stream(spark: SparkSession, folder: str, run_id: str | None = None,
+                           files_per_increment: int | None = None) -> DataFrame:
+    """Exact hourly distinct visitors; a window's visitors are kept until it closes."""
+    plan = WindowPlan("1 hour", "1 hour", tumbling_values("1 hour", F.count(F.lit(1)), "visitors"),
+                      keys=["user_id"], select=page_view_rows)
+    return _run_windows(spark, StreamRun(spark, "unique_visitors_stream", run_id),
+                        _page_views(spark, folder, files_per_increment), plan)
 
 
-def _marketing_stream(spark: SparkSession, folder: str, run: StreamRun) -> DataFrame:
-    src = table_stream(spark, folder, "marketing_events", run.marker("marketing_events"))
-    return src.withWatermark("ts", ONE_SECOND_LATE).where(keep_or_marker(not_uninstall()))
+def _marketing_stream(spark: SparkSession, folder: str,
+                      files_per_increment: int | None) -> DataFrame:
+    events = table_stream(spark, folder, "marketing_events",
+                          max_files_per_trigger=files_per_increment)
+    return events.select("channel", "behavior", "ts")
 
 
-def marketing_by_channel_stream(spark: SparkSession, folder: str) -> DataFrame:
+def marketing_by_channel_stream(spark: SparkSession, folder: str, run_id: str | None = None,
+                                files_per_increment: int | None = None) -> DataFrame:
     """Events per channel and behavior per sliding hour, appended as windows close."""
-    run = StreamRun(spark, "marketing_by_channel_stream")
-    counts = stream_sliding_counts(_marketing_stream(spark, folder, run), "ts", "1 hour",
-                                   "10 seconds", ["channel", "behavior"], "events")
-    return _append_and_read(spark, run, counts, ["marketing_events"],
-                            single_stateful=False)
+    keys = ["channel", "behavior"]
+    plan = WindowPlan("1 hour", "10 seconds", sliding_counts("1 hour", "10 seconds", keys, "events"),
+                      keys=keys, select=lambda events: events.where(not_uninstall()))
+    return _run_windows(spark, StreamRun(spark, "marketing_by_channel_stream", run_id),
+                        _marketing_stream(spark, folder, files_per_increment), plan)
 
 
-def marketing_total_stream(spark: SparkSession, folder: str) -> DataFrame:
+def marketing_total_stream(spark: SparkSession, folder: str, run_id: str | None = None,
+                           files_per_increment: int | None = None) -> DataFrame:
     """All events but uninstalls per sliding hour, appended as windows close."""
-    run = StreamRun(spark, "marketing_total_stream")
-    counts = stream_sliding_counts(_marketing_stream(spark, folder, run), "ts", "1 hour",
-                                   "10 seconds", [], "events")
-    total = counts.select("window_start", "window_end", F.lit("app marketing").alias("channel"),
-                          F.lit("total").alias("behavior"), "events")
-    return _append_and_read(spark, run, total, ["marketing_events"],
-                            single_stateful=False)
-
+    plan = WindowPlan(
+        "1 hour", "10 seconds", sliding_counts("1 hour", "10 seconds", [], "events"),
+        select=lambda events: events.where(not_uninstall()),
+        finish=lambda counts: counts.select(
+            "window_start", "window_end", F.lit("app marketing").alias("channel"),
+            F.lit("total").alias("behavior"), "events"))
+    return _run_windows(spark, StreamRun(spark, "marketing_total_stream", run_id),
+                        _marketing_stream(spark, folder, files_per_increment), plan)
 
-def _rank_closed_windows(counts: DataFrame, key: str, n: int) -> DataFrame:
-    ranked = top_n(counts, ["window_start"], [F.desc("views"), F.asc(key)], n)
-    return ranked.select("window_start", "window_end", F.col("rank").cast("int").alias("rank"),
-                         key, "views")
 
+def _ranked(key: str, n: int) -> Callable[[DataFrame], DataFrame]:
+    """The ``n`` largest view counts per window, ties by ``key``."""
+    def rank(counts: DataFrame) -> DataFrame:
+        ranked = top_n(counts, ["window_start"], [F.desc("views"), F.asc(key)], n)
+        return ranked.select("window_start", "window_end",
+                             F.col("rank").cast("int").alias("rank"), key, "views")
+    return rank
 
-def _ranked_stream(spark: SparkSession, run: StreamRun, counts: DataFrame, key: str, n: int,
-                   markers: list[str], report=None) -> DataFrame:
-    """Rank each micro-batch's closed windows and append the rankings.
-
-    Every count of a window is emitted in the micro-batch in which the
-    window closes, so ranking inside ``foreachBatch`` sees whole windows and
-    uses the ordinary batch top-n.
-    """
-    out = run.path("output")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        ranked = _rank_closed_windows(batch, key, n)
-        write_batch(report(ranked) if report else ranked, out, batch_id)
 
-    run_bounded(spark, lambda: start_foreach_batch(counts, handle, run.checkpoint()),
-                [(run.marker(t), t) for t in markers])
-    rows = read_batches(spark, out, counts.schema)
-    return rows.drop("batch_id")
+def _hot_items_plan(finish: Callable[[DataFrame], DataFrame]) -> WindowPlan:
+    return WindowPlan("1 hour", "5 minutes",
+                      sliding_counts("1 hour", "5 minutes", ["item_id"], "views"),
+                      keys=["item_id"], select=page_view_rows, finish=finish)
 
 
-def hot_items_stream(spark: SparkSession, folder: str) -> DataFrame:
+def hot_items_stream(spark: SparkSession, folder: str, run_id: str | None = None,
+                     files_per_increment: int | None = None) -> DataFrame:
     """Top three items per sliding hour, each window ranked once when it closes."""
-    run = StreamRun(spark, "hot_items_stream")
-    pv = _behavior_stream(spark, folder, run).where(keep_or_marker(is_page_view("behavior")))
-    counts = stream_sliding_counts(pv, "ts", "1 hour", "5 minutes", ["item_id"], "views")
-    return _ranked_stream(spark, run, counts, "item_id", 3, ["user_behavior"])
+    return _run_windows(spark, StreamRun(spark, "hot_items_stream", run_id),
+                        _page_views(spark, folder, files_per_increment),
+                        _hot_items_plan(_ranked("item_id", 3)))
 
 
-def hot_items_feed(spark: SparkSession, folder: str) -> DataFrame:
+def hot_items_feed(spark: SparkSession, folder: str, run_id: str | None = None,
+                   files_per_increment: int | None = None) -> DataFrame:
     """Decode behavior lines from the feed topic, rank items per sliding hour, report.
 
     Rejected lines go to a quarantine table of the run.
     """
-    run = StreamRun(spark, "hot_items_feed")
-    lines = table_stream(spark, folder, "csv_lines")
+    run = StreamRun(spark, "hot_items_feed", run_id)
+    lines = table_stream(spark, folder, "csv_lines", max_files_per_trigger=files_per_increment)
     cols, ok = layout_fields("behavior")
     names = [n for n, _ in LAYOUTS["behavior"]]
     behavior = lines.where(F.col("layout") == "behavior")
     decoded = behavior.select("msg_offset", "layout", "line", *cols, ok.alias("__ok"))
     rejects = decoded.where(~F.col("__ok")).select("msg_offset", "layout", "line")
-    rows = decoded.where("__ok").select(*names)
-    # The topic carries no end marker of its own: a marker stream in the
-    # behavior layout closes the windows at the end of a replay.
-    events = rows.unionByName(marker_stream(spark, run.marker("user_behavior"), "user_behavior"))
-    pv = events.withWatermark("ts", ONE_SECOND_LATE).where(keep_or_marker(is_page_view("behavior")))
-    counts = stream_sliding_counts(pv, "ts", "1 hour", "5 minutes", ["item_id"], "views")
-    quarantine = start_append(rejects, run.path("rejected"), run.checkpoint("rejected"))
-    quarantine.awaitTermination()
+    start_append(rejects, run.path("rejected"), run.checkpoint("rejected")).awaitTermination()
     line = F.format_string("No%d: item=%d views=%d", "rank", "item_id", "views")
-    return _ranked_stream(spark, run, counts, "item_id", 3, ["user_behavior"],
-                          report=lambda ranked: ranking_report(ranked, line, 36))
+    rank = _ranked("item_id", 3)
+    return _run_windows(spark, run, decoded.where("__ok").select(*names),
+                        _hot_items_plan(lambda counts: ranking_report(rank(counts), line, 36)))
 
 
 def app_usage_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -200,76 +190,18 @@ def usage_changelog(spark: SparkSession, folder: str) -> DataFrame:
     return _append_and_read(spark, run, changes, [])
 
 
-def unique_visitors_approx_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Approximate hourly visitors, upserted after every increment."""
-    run = StreamRun(spark, "unique_visitors_approx_stream")
-    src = table_stream(spark, folder, "user_behavior").withWatermark("ts", ONE_SECOND_LATE)
-    pv = src.where(is_page_view("behavior"))
-    est = stream_tumbling(pv, "ts", "1 hour",
-                          aggs={"visitors": F.approx_count_distinct("user_id", 0.01)})
-    out = run.path("output")
-    run_bounded(spark, lambda: start_foreach_batch(
-        est, lambda b, i: write_batch(b, out, i), run.checkpoint(), output_mode="update",
-        single_stateful=True))
-    return read_upserts(spark, out, ["window_start"], est.schema)
-
-
-def _payment_streams(spark: SparkSession, folder: str, run: StreamRun):
-    orders = table_stream(spark, folder, "order_events", run.marker("order_events"))
-    pays = (orders.withWatermark("ts", ONE_SECOND_LATE)
-            .where(keep_or_marker(F.col("tx_id").isNotNull() & (F.col("tx_id") != "")))
-            .select("tx_id", "order_id", F.col("ts").alias("pay_ts")))
-    receipts = table_stream(spark, folder, "receipts", run.marker("receipts"))
-    recs = (receipts.withWatermark("ts", ONE_SECOND_LATE)
-            .select(F.col("tx_id").alias("r_tx_id"), "pay_channel",
-                    F.col("ts").alias("receipt_ts")))
-    return pays, recs
-
-
-def _interval(tolerance_s: int = 5):
-    return ((F.col("tx_id") == F.col("r_tx_id"))
-            & (F.col("receipt_ts") >= F.col("pay_ts") - F.expr(f"INTERVAL {tolerance_s} SECONDS"))
-            & (F.col("receipt_ts") <= F.col("pay_ts") + F.expr(f"INTERVAL {tolerance_s} SECONDS")))
-
-
-def match_payments_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream-stream interval join of payments and receipts within five seconds."""
-    run = StreamRun(spark, "match_payments_stream")
-    pays, recs = _payment_streams(spark, folder, run)
-    pairs = pays.join(recs, _interval(), "inner").select(
-        "tx_id", "order_id", "pay_ts", "pay_channel", "receipt_ts")
-    return _append_and_read(spark, run, pairs, ["order_events", "receipts"])
+def unique_visitors_approx_stream(spark: SparkSession, folder: str, run_id: str | None = None,
+                                  files_per_increment: int | None = None) -> DataFrame:
+    """Approximate hourly visitors, upserted after every increment.
 
-
-def reconcile_payments_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream-stream full outer interval join; unmatched rows go to side outputs.
-
-    An unmatched row is emitted once the other input's watermark passes its
-    time plus the tolerance.
+    Each open window carries one sketch of fixed size.
     """
-    run = StreamRun(spark, "reconcile_payments_stream")
-    pays, recs = _payment_streams(spark, folder, run)
-    joined = pays.join(recs, _interval(), "full_outer")
-    status = (F.when(F.col("tx_id").isNull(), order_plans.UNMATCHED_RECEIPT)
-              .when(F.col("r_tx_id").isNull(), order_plans.UNMATCHED_PAY)
-              .otherwise(order_plans.MATCHED))
-    rows = joined.select(F.coalesce("tx_id", "r_tx_id").alias("tx_id"), "order_id", "pay_ts",
-                         "pay_channel", "receipt_ts", status.alias("status"))
-    out = run.path("output")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        real = batch.where(~F.coalesce(is_end_marker("pay_ts"), F.lit(False))
-                           & ~F.coalesce(is_end_marker("receipt_ts"), F.lit(False)))
-        write_batch(real, out, batch_id)
-        for side in (order_plans.UNMATCHED_PAY, order_plans.UNMATCHED_RECEIPT):
-            write_batch(real.where(F.col("status") == side), run.path(side), batch_id)
-        batch.unpersist()
-
-    run_bounded(spark, lambda: start_foreach_batch(rows, handle, run.checkpoint(),
-                                                   single_stateful=True),
-                [(run.marker("order_events"), "order_events"), (run.marker("receipts"), "receipts")])
-    return read_batches(spark, out, rows.schema).drop("batch_id")
+    estimate = F.hll_sketch_estimate(F.hll_union_agg("n"))
+    plan = WindowPlan("1 hour", "1 hour", tumbling_values("1 hour", estimate, "visitors"),
+                      select=page_view_rows, measure=F.hll_sketch_agg("user_id", 14),
+                      merge=F.hll_union_agg("n"), upsert_keys=["window_start"])
+    return _run_windows(spark, StreamRun(spark, "unique_visitors_approx_stream", run_id),
+                        _page_views(spark, folder, files_per_increment), plan)
 
 
 # Keyed jobs with per-key state (``transformWithStateInPandas``).
@@ -302,7 +234,8 @@ def login_fail_alerts_stream(spark: SparkSession, folder: str,
 def _login_event_time_stream(spark: SparkSession, folder: str, run: StreamRun,
                              tolerance_ms: int) -> DataFrame:
     logins = table_stream(spark, folder, "login_events", run.marker("login_events"))
-    timed = logins.withWatermark("ts", late_after(tolerance_ms))
+    # Spark drops rows at the watermark too, so the delay is a millisecond longer.
+    timed = logins.withWatermark("ts", f"{tolerance_ms + 1} milliseconds")
     return _with_micros(timed, "user_id", "seq", strip("event_type").alias("etype"))
 
 
@@ -373,146 +306,90 @@ def cap_ad_clicks_stream(spark: SparkSession, folder: str, run_id: str | None =
     return read_batches(spark, out, out_rows.schema).drop("batch_id")
 
 
-def unique_visitors_bloom_upsert(spark: SparkSession, folder: str,
-                                 buckets: int = 64, client_factory=None) -> DataFrame:
+def unique_visitors_bloom_upsert(spark: SparkSession, folder: str, client_factory=None,
+                                 run_id: str | None = None,
+                                 files_per_increment: int | None = None) -> DataFrame:
     """Hourly bitmap visitor counts, upserted per window end after every increment.
 
-    Offsets are split into ``buckets`` slices so that one busy hour is
-    counted by many tasks; each slice keeps its distinct offsets until the
-    window closes. After each micro-batch the per-window totals (the sum over
-    slices) are written to an upsert table keyed by window end, and sent to
-    ``client_factory()`` clients (a key-value store) when one is given.
-    Replaying a micro-batch rewrites the same values, so the store stays right.
+    The distinct offsets of a window are carried until it closes. The totals
+    that an increment may have changed also go to ``client_factory()`` clients
+    (a key-value store) when one is given. Replaying an increment sends the
+    same values, so the store stays right.
     """
-    from clickscope.functions.bitmap import bitmap_offset
-    from clickscope.streaming.processors import DistinctOffsets
-    from clickscope.streaming.sinks import publish_key_values
-    size_us = interval_micros("1 hour")
-    run = StreamRun(spark, "unique_visitors_bloom_upsert")
-    pv = _behavior_stream(spark, folder, run).where(keep_or_marker(is_page_view("behavior")))
-    offset = bitmap_offset("user_id")
-    rows = pv.select(
-        (F.unix_micros("ts") - F.pmod(F.unix_micros("ts"), F.lit(size_us))).alias("window_us"),
-        F.pmod(offset, F.lit(buckets)).cast("int").alias("bucket"), offset.alias("offset"),
-        F.unix_micros("ts").alias("t"))
-    slices = rows.groupBy("window_us", "bucket").transformWithStateInPandas(
-        DistinctOffsets(size_us), DistinctOffsets.OUTPUT, "append", "EventTime")
-    slice_log, store = run.path("slices"), run.path("output")
+    run = StreamRun(spark, "unique_visitors_bloom_upsert", run_id)
+    totals = tumbling_values("1 hour", F.count("offset"), "visitors")
+    windows = WindowStream(spark, run.root, WindowPlan(
+        "1 hour", "1 hour", lambda panes: totals(panes).drop("window_start"), keys=["offset"],
+        select=lambda rows: page_view_rows(rows).withColumn("offset", bitmap_offset("user_id")),
+        upsert_keys=["window_end"]))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, slice_log, batch_id)
-        touched = batch.select("window_us").distinct()
-        latest = read_upserts(spark, slice_log, ["window_us", "bucket"], batch.schema)
-        totals = (latest.join(touched, "window_us", "left_semi")
-                  .groupBy("window_us").agg(F.sum("visitors").alias("visitors"))
-                  .select(F.timestamp_micros(F.col("window_us") + size_us).alias("window_end"),
-                          "visitors"))
-        write_batch(totals, store, batch_id)
+        changed = windows.add(batch, batch_id)
         if client_factory is not None:
-            publish_key_values(totals, client_factory, "window_end", "visitors")
+            publish_key_values(changed, client_factory, "window_end", "visitors")
 
-    run_bounded(spark, lambda: start_foreach_batch(slices, handle, run.checkpoint(),
-                                                   single_stateful=True),
-                [(run.marker("user_behavior"), "user_behavior")])
-    schema = "window_end timestamp, visitors long"
-    return read_upserts(spark, store, ["window_end"],
-                        spark.createDataFrame([], schema).schema)
+    views = _page_views(spark, folder, files_per_increment)
+    run_bounded(spark, lambda: start_foreach_batch(views, handle, run.checkpoint()))
+    return windows.result(views)
 
 
-def _url_rankings(spark: SparkSession, folder: str, run: StreamRun, n: int = 5) -> str:
-    """Run the revised URL ranking stream; returns the folder of ranking revisions.
+def _url_rankings(spark: SparkSession, folder: str, run: StreamRun,
+                  files_per_increment: int | None) -> DataFrame:
+    """The last top five of each window; every increment ranks the windows still open.
 
-    Requests per (10-minute window sliding by 5 s, URL) are kept in update
-    mode with a watermark 61 s behind, so a window stays open 60 s after a
-    1 s delay and late-but-accepted rows revise it. Counts only grow, so a
-    window's new top ``n`` is the top ``n`` of its previous ranking and the
-    URLs whose counts changed in this micro-batch; the ranking table is all
-    the state the re-ranking needs.
+    A row counts up to 61 seconds behind the latest one: a delay of one second
+    and a minute in which closed windows are revised.
     """
-    from clickscope.sources.access_log import access_rejects
-    lines = table_stream(spark, folder, "access_lines", run.marker("access_lines"))
-    start_append(access_rejects(lines.where(F.col("line_id").isNotNull())),
-                 run.path("rejected"), run.checkpoint("rejected")).awaitTermination()
-    requests = access_requests(lines).withWatermark("ts", late_after(61_000))
-    counts = requests.groupBy(F.window("ts", "10 minutes", "5 seconds").alias("w"), "url").agg(
-        F.count(F.lit(1)).alias("views")).select(
-        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "url", "views")
-    revisions = run.path("revisions")
-    horizon = F.lit(END_OF_INPUT).cast("timestamp") - F.expr("INTERVAL 1 DAY")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        updated = batch.where(F.col("window_start") < horizon)
-        touched = updated.select("window_start").distinct()
-        previous = (read_upserts(spark, revisions, ["window_start", "rank"], _RANKED)
-                    .join(touched, "window_start", "left_semi")
-                    .select("window_start", "window_end", "url", "views"))
-        candidates = previous.unionByName(updated).groupBy("window_start", "window_end", "url") \
-            .agg(F.max("views").alias("views"))
-        write_batch(_rank_closed_windows(candidates, "url", n), revisions, batch_id)
-
-    run_bounded(spark, lambda: start_foreach_batch(counts, handle, run.checkpoint(),
-                                                   output_mode="update", single_stateful=True),
-                [(run.marker("access_lines"), "access_lines")])
-    return revisions
-
-
-_RANKED = StructType([
-    StructField("window_start", TimestampType()), StructField("window_end", TimestampType()),
-    StructField("rank", IntegerType()), StructField("url", StringType()),
-    StructField("views", LongType())])
-
-
-def hot_urls_stream(spark: SparkSession, folder: str) -> DataFrame:
+    lines = table_stream(spark, folder, "access_lines", max_files_per_trigger=files_per_increment)
+    start_append(access_rejects(lines), run.path("rejected"),
+                 run.checkpoint("rejected")).awaitTermination()
+    plan = WindowPlan("10 minutes", "5 seconds",
+                      sliding_counts("10 minutes", "5 seconds", ["url"], "views"), keys=["url"],
+                      finish=_ranked("url", 5), upsert_keys=["window_start", "rank"],
+                      tolerance_us=interval_micros("61 seconds"))
+    return _run_windows(spark, run, access_requests(lines).select("url", "ts"), plan)
+
+
+def hot_urls_stream(spark: SparkSession, folder: str, run_id: str | None = None,
+                    files_per_increment: int | None = None) -> DataFrame:
     """Top five URLs per sliding ten minutes, revised for late rows; the final rankings."""
-    run = StreamRun(spark, "hot_urls_stream")
-    revisions = _url_rankings(spark, folder, run)
-    return read_upserts(spark, revisions, ["window_start", "rank"], _RANKED)
+    run = StreamRun(spark, "hot_urls_stream", run_id)
+    return _url_rankings(spark, folder, run, files_per_increment)
 
 
-def hot_urls_early_results(spark: SparkSession, folder: str) -> DataFrame:
-    """Every ranking revision emitted while windows were open, with its micro-batch."""
-    run = StreamRun(spark, "hot_urls_early_results")
-    revisions = _url_rankings(spark, folder, run)
-    return read_batches(spark, revisions, _RANKED).withColumnRenamed("batch_id", "revision")
+def hot_urls_early_results(spark: SparkSession, folder: str, run_id: str | None = None,
+                           files_per_increment: int | None = None) -> DataFrame:
+    """Every ranking written while windows were open, with the increment that wrote it."""
+    run = StreamRun(spark, "hot_urls_early_results", run_id)
+    final = _url_rankings(spark, folder, run, files_per_increment)
+    revisions = read_batches(spark, run.path("output"), final.schema)
+    return revisions.withColumnRenamed("batch_id", "revision")
 
 
-def ad_clicks_by_province_stream(spark: SparkSession, folder: str,
+def ad_clicks_by_province_stream(spark: SparkSession, folder: str, run_id: str | None = None,
                                  files_per_increment: int | None = None) -> DataFrame:
     """Accepted clicks per province and sliding hour, after the streaming click cap.
 
-    Two chained queries: the first caps clicks per user, ad and day and
-    writes the accepted clicks and the blacklist warnings (the side output)
-    per micro-batch; the second reads the accepted clicks as a stream and
-    appends each closed window's province counts. Late clicks are numbered by
-    the cap but count in no window.
+    Blacklist warnings go to a side output. Late clicks are numbered by the
+    cap but count in no window.
     """
-    run = StreamRun(spark, "ad_clicks_by_province_stream")
-    tagged = _capped_clicks(spark, folder, files_per_increment)
-    accepted_path = run.path("accepted")
+    run = StreamRun(spark, "ad_clicks_by_province_stream", run_id)
+    tagged = _capped_clicks(spark, folder, files_per_increment).withColumn(
+        "ts", F.timestamp_micros("t"))
+    windows = WindowStream(spark, run.root, WindowPlan(
+        "1 hour", "5 seconds", sliding_counts("1 hour", "5 seconds", ["province"], "clicks"),
+        keys=["province"],
+        select=lambda clicks: clicks.where(F.col("status") == "accepted").withColumn(
+            "province", strip("province"))))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        now = advance_watermark(batch, F.col("t"), run.path("latest"), batch_id)
-        accepted = on_time(batch, F.col("t"), now).where(F.col("status") == "accepted").select(
-            strip("province").alias("province"), F.timestamp_micros("t").alias("ts"))
-        write_batch(accepted, accepted_path, batch_id)
+        windows.add(batch, batch_id)
         warnings = batch.where(F.col("status") == "warning").select(
-            "user_id", "ad_id", F.timestamp_micros("t").alias("ts"),
-            F.lit(BLACKLIST_MESSAGE).alias("message"))
+            "user_id", "ad_id", "ts", F.lit(BLACKLIST_MESSAGE).alias("message"))
         write_batch(warnings, run.path("blacklist"), batch_id)
         batch.unpersist()
 
-    run_bounded(spark, lambda: start_foreach_batch(tagged, handle, run.checkpoint("cap"),
+    run_bounded(spark, lambda: start_foreach_batch(tagged, handle, run.checkpoint(),
                                                    idle_batches=False))
-    # The accepted clicks end with the marker too, so every window closes.
-    marker = spark.createDataFrame(
-        [(None, None)], "province string, ts timestamp").select(
-        "province", end_of_input().alias("ts"))
-    marker.write.mode("append").parquet(os.path.join(accepted_path, "batch_id=-1"))
-    accepted = (spark.readStream.schema("province string, ts timestamp, batch_id long")
-                .option("basePath", accepted_path).parquet(accepted_path)
-                .withWatermark("ts", ONE_SECOND_LATE).select("province", "ts"))
-    counts = stream_sliding_counts(accepted, "ts", "1 hour", "5 seconds", ["province"], "clicks")
-    out = run.path("output")
-    run_bounded(spark, lambda: start_append(counts, out, run.checkpoint("windows")))
-    return spark.read.schema(counts.schema).parquet(out)
+    return windows.result(tagged)

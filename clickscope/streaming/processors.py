@@ -210,135 +210,6 @@ class FailureBursts(_OrderedByEventTime):
         yield from _frame(out, self.COLUMNS)
 
 
-class DistinctOffsets(StatefulProcessor):
-    """Distinct bitmap offsets of one (window, bucket) key, kept until the window closes.
-
-    The set of offsets seen is the bitmap slice of the key; the running count
-    is emitted after every micro-batch that adds offsets, and the state is
-    dropped once the watermark passes the window's end.
-    """
-
-    OUTPUT = "window_us long, bucket int, visitors long"
-
-    def __init__(self, size_us: int):
-        self.size_us = size_us
-
-    def init(self, handle) -> None:
-        self.handle = handle
-        self.offsets = handle.getMapState("offsets", "offset long", "seen boolean")
-        self.count = handle.getValueState("count", "n long")
-
-    def handleInputRows(self, key, rows, timerValues):
-        wm = timerValues.getCurrentWatermarkInMs() * 1000
-        pdf = _concat(rows)
-        pdf = pdf[(pdf["t"] > wm) & (pdf["t"] < END_US)]
-        if not len(pdf):
-            return
-        stored = self.count.get()
-        n = stored[0] if stored is not None else 0
-        added = 0
-        for off in pdf["offset"].drop_duplicates():
-            if not self.offsets.containsKey((int(off),)):
-                self.offsets.updateValue((int(off),), (True,))
-                added += 1
-        if not added:
-            return
-        self.count.update((n + added,))
-        self.handle.registerTimer(_ceil_ms(int(key[0]) + self.size_us))
-        yield pd.DataFrame({"window_us": [int(key[0])], "bucket": [int(key[1])],
-                            "visitors": [n + added]})
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
-        self.offsets.clear()
-        self.count.clear()
-        return iter(())
-
-    def close(self) -> None:
-        pass
-
-
-class SlidingPaneSums(StatefulProcessor):
-    """Sliding-window sums of one key from its closed slide-sized panes.
-
-    Input rows are panes (``pane`` index of width ``slide`` and its count
-    ``n``) as a first aggregation closes them. A window is identified by the
-    index ``w`` of its last pane and holds panes ``w - k + 1 .. w``. When the
-    watermark passes a window's end, the window is emitted once, from prefix
-    sums over the pending panes; only windows holding a pane are emitted, and
-    panes are dropped once their last window is out. Each pane is touched a
-    constant number of times, instead of being copied into ``k`` windows.
-    """
-
-    def __init__(self, k: int, slide_us: int, key_names: Sequence[str] = ()):
-        self.k, self.slide_us, self.key_names = k, slide_us, list(key_names)
-
-    @staticmethod
-    def output(key_schema: str = "") -> str:
-        """Output schema: the key columns (``"channel string, ..."``), ``w`` and ``n``."""
-        return f"{key_schema}, w long, n long" if key_schema else "w long, n long"
-
-    def init(self, handle) -> None:
-        self.handle = handle
-        self.state = handle.getValueState("panes", "p array<long>, n array<long>, done long")
-
-    def _load(self):
-        stored = self.state.get()
-        if stored is None:
-            return {}, None
-        return dict(zip(stored[0], stored[1])), stored[2]
-
-    def _emit(self, panes: dict, done, wm_us: int):
-        import numpy as np
-        last_closed = wm_us // self.slide_us - 1
-        out_w, out_n = [], []
-        if panes:
-            p = np.array(sorted(panes), dtype=np.int64)
-            n = np.array([panes[x] for x in p], dtype=np.int64)
-            low = p if done is None else np.maximum(p, done + 1)
-            high = np.minimum(p + self.k - 1, last_closed)
-            ranges = [np.arange(a, b + 1, dtype=np.int64) for a, b in zip(low, high) if a <= b]
-            if ranges:
-                w = np.unique(np.concatenate(ranges))
-                prefix = np.concatenate([[0], np.cumsum(n)])
-                upto = prefix[np.searchsorted(p, w, side="right")]
-                before = prefix[np.searchsorted(p, w - self.k, side="right")]
-                out_w, out_n = w, upto - before
-        done = last_closed if done is None else max(done, last_closed)
-        return out_w, out_n, done
-
-    def _save(self, panes: dict, done) -> None:
-        if done is not None:
-            panes = {p: c for p, c in panes.items() if p + self.k - 1 > done}
-        if not panes:
-            self.state.clear()
-            return
-        self.state.update((list(panes), [panes[p] for p in panes], done))
-        first = min(panes)
-        next_w = first if done is None else max(first, done + 1)
-        self.handle.registerTimer(_ceil_ms((next_w + 1) * self.slide_us))
-
-    def _run(self, key, panes, done, wm_us):
-        w, n, done = self._emit(panes, done, wm_us)
-        self._save(panes, done)
-        if len(w):
-            cols = {name: [value] * len(w) for name, value in zip(self.key_names, key)}
-            yield pd.DataFrame({**cols, "w": w, "n": n})
-
-    def handleInputRows(self, key, rows, timerValues):
-        panes, done = self._load()
-        pdf = _concat(rows)
-        for p, c in zip(pdf["pane"].tolist(), pdf["n"].tolist()):
-            panes[p] = panes.get(p, 0) + c
-        yield from self._run(key, panes, done, timerValues.getCurrentWatermarkInMs() * 1000)
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
-        panes, done = self._load()
-        yield from self._run(key, panes, done, timerValues.getCurrentWatermarkInMs() * 1000)
-
-    def close(self) -> None:
-        pass
-
-
 CAP_BUCKET_STATE = "users array<long>, ads array<long>, counts array<long>"
 
 

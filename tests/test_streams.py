@@ -5,6 +5,9 @@ from __future__ import annotations
 import os
 import tempfile
 import time
+from collections import Counter
+
+import pytest
 
 from clickscope.jobs import order_streams, streams
 from helpers import at, secs
@@ -21,15 +24,74 @@ def _write_increments(spark, folder, name, schema, increments):
         time.sleep(1.1)  # distinct file times keep the increments in order
 
 
-def test_late_rows_count_nowhere(spark):
+# The second increment holds a row that comes too late although its window is
+# open (3000 s, by user 2), and one exactly a second behind (3499 s), which counts.
+TIMES = [[(1, 0), (1, 10), (1, 3500)], [(1, 3499), (2, 3000)], [(1, 7300)]]
+ON_TIME = [0, 10, 3500, 3499, 7300]
+
+
+def _in_two_runs(spark, job, name, schema, increments):
+    """The job's rows after it was stopped and resumed with the last increment."""
     folder = tempfile.mkdtemp(prefix="feed-")
-    first = [(1, 1, 1, "pv", at(t)) for t in (0, 10, 3700)]
-    # 3699 is one second behind 3700 (kept); 3000 is far behind (late)
-    second = [(1, 1, 1, "pv", at(3699)), (1, 1, 1, "pv", at(3000)), (1, 1, 1, "pv", at(7300))]
-    _write_increments(spark, folder, "user_behavior", BEHAVIOR, [first, second])
-    out = streams.page_views_stream(spark, folder, files_per_increment=1)
-    got = sorted((secs(r.window_start), r.views) for r in out.collect())
-    assert got == [(0, 2), (3600, 2), (7200, 1)]
+    for part in (increments[:-1], increments[-1:]):
+        _write_increments(spark, folder, name, schema, part)
+        out = job(spark, folder, run_id=os.path.basename(folder), files_per_increment=1)
+        rows = out.collect()
+    return rows
+
+
+def _behavior():
+    return [[(user, user, 1, "pv", at(t)) for user, t in part] for part in TIMES]
+
+
+@pytest.mark.parametrize("job,value", [
+    (streams.page_views_stream, [4, 1]), (streams.unique_visitors_stream, [1, 1]),
+    (streams.unique_visitors_approx_stream, [1, 1]), (streams.unique_visitors_bloom_upsert, [1, 1])])
+def test_late_rows_count_in_no_open_hour(spark, job, value):
+    got = _in_two_runs(spark, job, "user_behavior", BEHAVIOR, _behavior())
+    assert [r[-1] for r in sorted(got)] == value
+
+
+def _sliding(times, size, slide):
+    """Rows per window end, counted one by one."""
+    ends = Counter()
+    for t in times:
+        first = int(t // slide) * slide + slide
+        ends.update(range(first, first + size, slide))
+    return dict(ends)
+
+
+def test_late_rows_count_in_no_sliding_window(spark):
+    items = _in_two_runs(spark, streams.hot_items_stream, "user_behavior", BEHAVIOR, _behavior())
+    assert {secs(r.window_end): r.views for r in items} == _sliding(ON_TIME, 3600, 300)
+    assert {r.item_id for r in items} == {1}
+    events = [[(str(user), "CLICK", None, at(t)) for user, t in part] for part in TIMES]
+    schema = "user_id string, behavior string, channel string, ts timestamp"
+    for job in (streams.marketing_total_stream, streams.marketing_by_channel_stream):
+        counts = _in_two_runs(spark, job, "marketing_events", schema, events)
+        assert len(counts) == len({r.window_end for r in counts})
+        assert {secs(r.window_end): r.events for r in counts} == _sliding(ON_TIME, 3600, 10)
+
+
+def test_late_lines_count_in_no_report(spark):
+    lines = [[(n, "behavior", f"{user},{user},1,pv,{int(at(t).timestamp())}")
+              for n, (user, t) in enumerate(part)] for part in TIMES]
+    reports = _in_two_runs(spark, streams.hot_items_feed, "csv_lines",
+                           "msg_offset long, layout string, line string", lines)
+    assert {secs(r.window_end) for r in reports} == set(_sliding(ON_TIME, 3600, 300))
+    assert not any("item=2" in r.report for r in reports)
+
+
+def test_url_rankings_are_revised_for_a_minute(spark):
+    line = lambda url, t: f"192.0.2.1 - - {at(t):%d/%m/%Y:%H:%M:%S} +0000 GET {url}"
+    parts = [[("/a", 100), ("/a", 400)], [("/b", 339), ("/late", 338)], [("/a", 2000)]]
+    lines = [[(n, line(url, t)) for n, (url, t) in enumerate(part)] for part in parts]
+    got = _in_two_runs(spark, streams.hot_urls_stream, "access_lines",
+                       "line_id long, line string", lines)
+    views = lambda url: {secs(r.window_end): r.views for r in got if r.url == url}
+    assert views("/a") == _sliding([100, 400, 2000], 600, 5)
+    assert views("/b") == _sliding([339], 600, 5)
+    assert {r.url for r in got} == {"/a", "/b"}
 
 
 def test_alert_stream_resumes_without_repeating(spark):
