@@ -8,7 +8,8 @@ data or a year of it.
 from importlib import import_module
 
 JOB_MODULES = ("traffic", "urls", "marketing", "ads", "feeds", "usage", "devices",
-               "logins", "shoppers", "orders", "streams", "order_streams")
+               "logins", "shoppers", "orders", "streams", "order_streams",
+               "payment_streams")
 
 
 def find_job(name: str):
