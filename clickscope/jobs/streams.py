@@ -2,9 +2,8 @@
 an analytic, writes a sink table, and returns that table.
 
 Every run gets its own folder under the session's checkpoint root, holding
-the checkpoint, the end-of-input marker and the sink tables, so the job can
-be stopped and resumed from the same folder without losing or repeating
-output.
+the checkpoint, the carried state and the sink tables. Jobs that take a
+``run_id`` can be stopped and resumed without losing or repeating output.
 """
 
 from __future__ import annotations

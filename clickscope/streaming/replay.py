@@ -1,14 +1,11 @@
 """Read tables as streams and close them at the end of a bounded replay.
 
-A stream over a table folder is unbounded: Spark keeps the last event-time
-windows open waiting for later rows. When a finite input (a backfill, or a
-day of files) is replayed through a stream job, the end of the input is
-signalled with one marker row stamped ``END_OF_INPUT``, far beyond any real
-event. It pushes every watermark past every real window and timer, so all of
-them close and are emitted. Stream jobs let the marker through their filters
-(those filters mention the event time, so Catalyst keeps them above the
-watermark); the marker lands in windows or keys of its own, which never close
-and are never emitted, and stateful processors ignore it.
+A stream over a table folder is unbounded: keyed processors with event-time
+timers keep their last rows waiting for later ones. When a finite input (a
+backfill, or a day of files) is replayed through such a job, the end of the
+input is signalled with one marker row stamped ``END_OF_INPUT``, far beyond any
+real event. It pushes the watermark past every timer, and the processors ignore
+it otherwise. Jobs that carry their own state between increments need no marker.
 """
 
 from __future__ import annotations
@@ -32,16 +29,6 @@ def end_of_input() -> Column:
     return F.lit(END_OF_INPUT).cast("timestamp")
 
 
-def is_end_marker(ts: str | Column = "ts") -> Column:
-    c = F.col(ts) if isinstance(ts, str) else ts
-    return c >= end_of_input()
-
-
-def keep_or_marker(condition: Column, ts: str | Column = "ts") -> Column:
-    """A stream filter that also lets the end-of-input marker through."""
-    return F.coalesce(condition, F.lit(False)) | is_end_marker(ts)
-
-
 def _as_glob(path: str) -> str:
     """A single-file path as a one-file glob, which the file stream source accepts."""
     if os.path.isfile(path) and path[-1].isalnum():
@@ -68,27 +55,10 @@ def table_stream(spark: SparkSession, folder: str, name: str,
     return data.unionByName(marker)
 
 
-def marker_stream(spark: SparkSession, marker_folder: str, name: str) -> DataFrame:
-    """Only the end-of-input marker, for streams that come from elsewhere (a topic)."""
-    make_folder(spark, marker_folder)
-    return spark.readStream.schema(TABLES[name]).parquet(marker_folder)
-
-
-def access_line_marker() -> str:
-    """An access-log line stamped ``END_OF_INPUT``, the marker of a raw log feed."""
-    day, clock = END_OF_INPUT.split(" ")
-    y, m, d = day.split("-")
-    return f"- - - {d}/{m}/{y}:{clock} +0000 END /"
-
-
 def write_end_marker(spark: SparkSession, marker_folder: str, name: str,
                      ts_column: str = "ts") -> None:
     """Append the end-of-input marker row of table ``name`` to ``marker_folder``."""
     schema = TABLES[name]
-    if name == "access_lines":
-        row = spark.createDataFrame([(None, access_line_marker())], schema)
-        row.coalesce(1).write.mode("append").parquet(marker_folder)
-        return
     row = spark.range(1).select(*[
         (end_of_input() if f.name == ts_column else F.lit(None)).cast(f.dataType).alias(f.name)
         for f in schema])
