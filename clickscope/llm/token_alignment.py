@@ -31,6 +31,7 @@ _CUT = re.compile(r"(?<=\S)(?= )")
 _SPACED = re.compile(r"\s ")
 LONG_PIECE = 64  # characters; longer pieces aren't kept for later batches
 ROWS = 500  # texts whose links are handled together
+PIECES = 1000  # new pieces tokenised together; the library keeps much about each
 
 
 class TokenAligner:
@@ -79,11 +80,13 @@ class TokenAligner:
                  else [p[1:] for p in _CUT.split(" " + t)] for t in texts]
         known = {p: self.cache.get(p, 0) for p in set(chain.from_iterable(split))}
         new = [p for p, entry in known.items() if entry == 0]
-        encoded = self.a.encode_batch_fast([" " + p for p in new], add_special_tokens=False)
-        for piece, a, b in zip(new, encoded, self.b.encode(new, num_threads=1)):
-            known[piece] = entry = self._align(piece, a.ids, b)
-            if len(self.cache) < self.cached and len(piece) <= LONG_PIECE:
-                self.cache[piece] = entry
+        for first in range(0, len(new), PIECES):
+            part = new[first:first + PIECES]
+            encoded = self.a.encode_batch_fast([" " + p for p in part], add_special_tokens=False)
+            for piece, a, b in zip(part, encoded, self.b.encode(part, num_threads=1)):
+                known[piece] = entry = self._align(piece, a.ids, b)
+                if len(self.cache) < self.cached and len(piece) <= LONG_PIECE:
+                    self.cache[piece] = entry
         return [[known[p] for p in parts] for parts in split]
 
 
