@@ -28,7 +28,7 @@ from clickscope.llm.arrays import from_bytes, text_slices, utf8_bytes
 from clickscope.llm.storage import stored
 from clickscope.operators.windows import top_n
 
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 2 << 20
 BITMAP_BITS = 24
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
