@@ -36,3 +36,8 @@ def hot_urls(spark: SparkSession, folder: str) -> DataFrame:
 def hot_urls_report(spark: SparkSession, folder: str) -> DataFrame:
     """Printable top-five URL report per sliding window."""
     return urls.hot_urls_report(access_requests(_lines(spark, folder)))
+
+
+def search_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """What visitors search the shop for, per UTC day."""
+    return urls.search_terms(access_requests(_lines(spark, folder)))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 
 import duckdb
@@ -45,6 +46,8 @@ def _plain(v):
         return tuple(_plain(x) for x in v)
     if isinstance(v, dict):
         return tuple(sorted((k, _plain(x)) for k, x in v.items()))
+    if type(v) is datetime.date:
+        return pd.Timestamp(v)
     return v
 
 

@@ -5,8 +5,11 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from clickscope.operators.pairs import pairs_in_groups
-from clickscope.plans import ads, logins, recommendations, shoppers
+from clickscope.functions.columns import utc_day
+from clickscope.plans import ads, buyers, logins, recommendations, shoppers, urls
 from helpers import at, rows, secs
 
 BEHAVIOR = "user_id long, item_id long, category_id int, behavior string, ts timestamp"
@@ -116,3 +119,64 @@ def test_popular_items_fill_short_lists(spark):
     out = recommendations.fill_with_popular(owned, nothing, n=2)
     assert sorted(rows(out, "user_id", "rank", "item_id")) == [
         (1, 1, 2), (1, 2, 3), (2, 1, 1), (2, 2, 3), (3, 1, 1)]
+
+
+DAY = 86400
+
+
+def test_retention_counts_users_once_a_day(spark):
+    df = _behavior(spark, [(1, 1, 1, "pv", 0), (1, 1, None, "x", 5), (1, 1, 1, "pv", 2 * DAY), (1, 1, 1, "pv", 2 * DAY),
+                           (2, 1, 1, "buy", DAY - 1), (3, 1, 1, "pv", DAY), (3, 1, 1, "pv", 2 * DAY)])
+    out = [(r.cohort_day.day, r.days_later, r.cohort_users, r.active_users) for r in shoppers.shopper_retention(df).collect()]
+    assert sorted(out) == [(3, 0, 2, 2), (3, 2, 2, 1), (4, 0, 1, 1), (4, 1, 1, 1)]
+
+
+def test_profiles_hold_users_of_any_log(spark):
+    shopped = _behavior(spark, [(1, 1, 7, "pv", 5), (1, 1, 5, " pv", 6), (1, 1, None, "pv", 7), (1, 1, None, "pv", 7), (2, 1, 3, "buy", 9)])
+    clicks = spark.createDataFrame([(1, 1, None, None, at(1)), (3, 1, None, None, at(2))], CLICKS)
+    tries = spark.createDataFrame([(1, 3, None, "fail ", at(8)), (2, 3, None, "success", at(3))], LOGINS)
+    usage = spark.createDataFrame(
+        [(4, None), (3, [("a", 5), (None, None)]), (3, [(None, 6)]), (None, [("a", 9)])],
+        "userId long, data array<struct<package: string, activetime: long>>")
+    out = {r.user_id: tuple(r)[3:] for r in shoppers.shopper_profiles(shopped, clicks, tries, usage).collect()}
+    assert out == {1: (4, 0, 5, 1, 0, 0), 2: (0, 1, None, 0, 0, 0), 3: (0, 0, None, 1, 1, 11), 4: (0, 0, None, 0, 0, 0)}
+
+
+def test_buyers_are_learned_from_what_comes_before_a_purchase(spark):
+    rng = random.Random(4)
+    events, liked = [], {}
+    for user in range(1000):  # users buy on exactly the days after they marked a favourite
+        for day in range(6):
+            if liked.get((user, day - 1)):
+                events.append((user, 1, 1, "buy", day * DAY + 9))
+            liked[user, day] = rng.random() < 0.2
+            events += [(user, 1, 1, "fav", day * DAY + 5)] * liked[user, day]
+            events += [(user, 1, 1, "pv", day * DAY + 7)] * rng.randrange(4)
+    df = _behavior(spark, events)
+    last = df.where(F.col("ts") >= F.lit(at(5 * DAY))).select(utc_day("ts")).first()[0]
+    scores = {r.user_id: r.score for r in buyers.score_buyers(buyers.shopper_histories(df, last), last).collect()}
+    assert set(scores) == {u for u, *_, t in events if t < 5 * DAY}
+    bought = [s for u, s in scores.items() if liked[u, 4]]
+    others = [s for u, s in scores.items() if not liked[u, 4]]
+    above = sum((b > o) + (b == o) / 2 for b in bought for o in others)
+    assert above >= 0.9 * len(bought) * len(others)
+
+
+def test_without_purchases_busier_shoppers_score_higher(spark):
+    df = _behavior(spark, [(1, 1, 1, "pv", 0), (2, 1, 1, "pv", 0), (2, 1, 1, "pv", 1), (3, 1, 1, "pv", DAY)])
+    last = df.agg(F.max(utc_day("ts"))).first()[0]
+    scores = dict(rows(buyers.score_buyers(buyers.shopper_histories(df, last), last), "user_id", "score"))
+    assert set(scores) == {1, 2} and scores[2] > scores[1]
+
+
+def test_search_terms_are_decoded(spark):
+    cases = {
+        "/search?q=phone+case": "phone case", "/search?page=2&q=Phone%20Case&x=1": "phone case", "/search?q=CAF%C3%A9": "café",
+        "/search?q=a&q=b": "a", "/search?q&q=b": "", "/search?xq=1": "", "/search?q=%20a%2Bb%09#&q=c": "a+b", "/search#?q=a": "",
+        "/search?page=1#&q=a": "", "/searches?q=a": "", "/search?q=50%+Off": "50%+off", "/search?q=A+%E9": "a+%e9",
+        "/search?q=%+1": "%+1", "/search?q=%EF%BF%BD": "\ufffd", "/search?q=%ED%A0%80": "%ed%a0%80", "/search?q=a=b": "a=b", "/": ""}
+    df = spark.createDataFrame([(u, w, at(0), ip) for u, w in cases.items() for ip in "aab"], "url string, wanted string, ts timestamp, ip string")
+    out = df.select("url", "wanted", urls.search_term(F.col("url")).alias("term")).distinct().collect()
+    assert {r.url: r.term for r in out} == cases
+    found = {r.term: (r.searches, r.clients) for r in urls.search_terms(df).collect()}
+    assert found["phone case"] == (6, 2) and "" not in found
