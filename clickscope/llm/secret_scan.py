@@ -92,10 +92,11 @@ def find_secrets(docs: DataFrame, ledger: str, rules: Sequence[Rule] = RULES) ->
     ``secrets``.
 
     A null text counts as empty; texts without secrets get an empty array;
-    repeated rows each get their own findings.
+    repeated rows each get their own findings. A column of ``docs`` that is
+    itself called ``secrets`` gives way to the findings.
     """
     found = secrets_by_blob(scan_new_blobs(docs, ledger, rules), rules)
-    return (docs.withColumn("_blob", blob_id(F.col("text"))).drop("text")
+    return (docs.withColumn("_blob", blob_id(F.col("text"))).drop("text", "secrets")
             .join(found.withColumnRenamed("blob", "_blob"), "_blob", "left").drop("_blob")
             .withColumn("secrets", F.coalesce("secrets", F.array().cast(
                 "array<struct<start:bigint,rank:bigint,end:bigint,kind:string>>"))))
