@@ -105,8 +105,11 @@ def sliding_sums(df: DataFrame, ts: str, size: str, slide: str,
         *keys, F.explode(F.filter(candidates, lambda d: d["keep"])).alias("d")
     ).select(*keys, "d.blk", "d.idx", *[F.col(f"d.{n}") for n in names])
 
-    # 3. Change points and running sums per (key, block).
-    points = deltas.groupBy(*keys, "blk", "idx").agg(
+    # 3. Change points and running sums per (key, block). A few rows become
+    # many windows below, so blocks are dealt into a fixed number of tasks,
+    # which Spark doesn't join by the size of what they read.
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    points = deltas.repartition(tasks, *keys, "blk").groupBy(*keys, "blk", "idx").agg(
         *[F.sum(n).alias(n) for n in names])
     w = Window.partitionBy(*keys, "blk").orderBy("idx")
     running = points.select(

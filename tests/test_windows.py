@@ -110,3 +110,10 @@ def test_closed_form_offsets_equal_the_fold(spark):
         got = df.select(bitmap_offset("user_id", bits).alias("a"),
                         bitmap_offset_by_fold("user_id", bits).alias("b")).collect()
         assert all(r.a == r.b for r in got), bits
+
+
+def test_windows_of_few_rows_are_dealt_over_all_tasks(spark):
+    df = spark.createDataFrame([(i, at(i * 60)) for i in range(500)], "item_id long, ts timestamp")
+    out = sliding_sums(df, "ts", "1 hour", "5 minutes", keys=["item_id"])
+    assert out.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert out.count() == 500 * 12
