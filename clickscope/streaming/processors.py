@@ -1,28 +1,15 @@
-"""Stateful stream processors for the keyed stream jobs.
+"""The stateful processor of the click cap.
 
-Input rows carry event times as epoch microseconds in a ``t`` column. Rows
-of one key reach a processor unsorted and spread over micro-batches, so the
-event-time processors buffer them in list state and only act on rows the
-watermark has passed, in their full order: no later, non-late row can come
-before those. Rows at or behind the watermark when they arrive are late and
-ignored. The end-of-input marker (``t`` at or after ``END_OF_INPUT``) is
-ignored too; it only advances the watermark.
+Input rows carry event times as epoch microseconds in a ``t`` column.
 """
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator, Sequence
-from datetime import datetime, timezone
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.cloudpickle import register_pickle_by_value
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor
-
-from clickscope.streaming.replay import END_OF_INPUT
-
-END_US = int(datetime.fromisoformat(END_OF_INPUT).replace(tzinfo=timezone.utc).timestamp()
-             * 1_000_000)
 
 
 def _concat(rows: Iterator[pd.DataFrame]) -> pd.DataFrame:
@@ -30,186 +17,6 @@ def _concat(rows: Iterator[pd.DataFrame]) -> pd.DataFrame:
     return pd.concat(frames, ignore_index=True) if len(frames) > 1 else frames[0]
 
 
-def _ceil_ms(t_us: int) -> int:
-    return -(-int(t_us) // 1000)
-
-
-def _frame(records: list[dict], columns: Sequence[str]) -> Iterator[pd.DataFrame]:
-    if records:
-        yield pd.DataFrame.from_records(records, columns=list(columns))
-
-
-class LastFailureAlerts(StatefulProcessor):
-    """Arrival-order alerts: a failure right after a failure less than ``within`` later.
-
-    State per user: the type and time of the user's last event. Rows of a
-    micro-batch are taken in ``seq`` order; nothing is dropped as late.
-    Output: ``user_id, first_t, last_t, seq``.
-    """
-
-    OUTPUT = "user_id long, first_t long, last_t long, seq long"
-
-    def __init__(self, within_us: int):
-        self.within_us = within_us
-
-    def init(self, handle) -> None:
-        self.last = handle.getValueState("last", "etype string, t long")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = _concat(rows)
-        pdf = pdf[pdf["t"] < END_US].sort_values("seq")
-        prev = self.last.get()
-        out = []
-        for etype, t, seq in zip(pdf["etype"], pdf["t"], pdf["seq"]):
-            if etype == "fail" and prev is not None and prev[0] == "fail" \
-                    and t < prev[1] + self.within_us:
-                out.append({"user_id": key[0], "first_t": int(prev[1]), "last_t": int(t),
-                            "seq": int(seq)})
-            prev = (etype, int(t))
-        if prev is not None:
-            self.last.update(prev)
-        yield from _frame(out, ["user_id", "first_t", "last_t", "seq"])
-
-    def close(self) -> None:
-        pass
-
-
-def _fresh_records(rows: Iterator[pd.DataFrame], columns: Sequence[str], wm: int) -> list[tuple]:
-    """Rows that are neither late nor the end marker, as plain tuples."""
-    pdf = _concat(rows)
-    t = pdf["t"].to_numpy()
-    keep = (t > wm) & (t < END_US)
-    if not keep.any():
-        return []
-    return list(zip(*[pdf[c].to_numpy()[keep].tolist() for c in columns]))
-
-
-class _OrderedByEventTime(StatefulProcessor):
-    """Buffers a key's rows and hands them over in order once the watermark passes them.
-
-    New rows are never ready when they arrive (a row at or behind the
-    watermark is late), so rows are only buffered then, with a timer at the
-    latest of them; the timer hands over every buffered row the watermark
-    has passed, sorted by ``ORDER`` (positions in the buffered tuples).
-    """
-
-    BUFFER = ""             # schema of buffered rows; must start with ``t long``
-    ORDER: Sequence[int] = (0,)
-
-    def init(self, handle) -> None:
-        self.handle = handle
-        self.buffer = handle.getListState("buffer", self.BUFFER)
-        self.columns = [f.strip().split()[0] for f in self.BUFFER.split(",")]
-        self.init_state(handle)
-
-    def init_state(self, handle) -> None:
-        pass
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        fresh = _fresh_records(rows, self.columns, timerValues.getCurrentWatermarkInMs() * 1000)
-        if fresh:
-            self.buffer.appendList(fresh)
-            self.handle.registerTimer(_ceil_ms(max(r[0] for r in fresh)))
-        return iter(())
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        wm = timerValues.getCurrentWatermarkInMs() * 1000
-        held = list(self.buffer.get())
-        ready = sorted((r for r in held if r[0] <= wm),
-                       key=lambda r: tuple(r[i] for i in self.ORDER))
-        rest = [tuple(r) for r in held if r[0] > wm]
-        if rest:
-            self.buffer.put(rest)
-        elif held:
-            self.buffer.clear()
-        return self.process(key, ready, wm)
-
-    def process(self, key, ready: list, wm: int) -> Iterator[pd.DataFrame]:
-        raise NotImplementedError
-
-    def close(self) -> None:
-        pass
-
-
-class AdjacentFailures(_OrderedByEventTime):
-    """Event-time pairs of consecutive failures of a key less than ``within`` apart."""
-
-    BUFFER = "t long, seq long, etype string"
-    ORDER = (0, 1)
-    OUTPUT = "user_id long, first_t long, last_t long, seq long"
-
-    def __init__(self, within_us: int):
-        self.within_us = within_us
-
-    def init_state(self, handle) -> None:
-        self.last = handle.getValueState("last", "etype string, t long")
-
-    def process(self, key, ready, wm):
-        if not ready:
-            return
-        prev = self.last.get()
-        out = []
-        for t, seq, etype in ready:
-            if etype == "fail" and prev is not None and prev[0] == "fail" \
-                    and t < prev[1] + self.within_us:
-                out.append({"user_id": key[0], "first_t": int(prev[1]), "last_t": int(t),
-                            "seq": int(seq)})
-            prev = (etype, int(t))
-        self.last.update(prev)
-        yield from _frame(out, ["user_id", "first_t", "last_t", "seq"])
-
-
-class FailureBursts(_OrderedByEventTime):
-    """Bursts of failures within ``within`` of their first, cancelled by a success.
-
-    A burst is reported once the watermark passes the end of its period.
-    """
-
-    BUFFER = "t long, seq long, etype string"
-    ORDER = (0, 1)
-    OUTPUT = "user_id long, first_t long, last_t long, seq long, fails long"
-    COLUMNS = ["user_id", "first_t", "last_t", "seq", "fails"]
-
-    def __init__(self, within_us: int, min_fails: int):
-        self.within_us, self.min_fails = within_us, min_fails
-
-    def init_state(self, handle) -> None:
-        self.burst = handle.getValueState("burst", "t0 long, seq0 long, t_last long, n long")
-
-    def _emit(self, key, b, out) -> None:
-        if b[3] >= self.min_fails:
-            out.append({"user_id": key[0], "first_t": int(b[0]), "last_t": int(b[2]),
-                        "seq": int(b[1]), "fails": int(b[3])})
-
-    def process(self, key, ready, wm):
-        stored = self.burst.get()
-        b = tuple(stored) if stored is not None else None
-        out = []
-        for t, seq, etype in ready:
-            inside = b is not None and t < b[0] + self.within_us
-            if etype == "fail":
-                if inside:
-                    b = (b[0], b[1], int(t), b[3] + 1)
-                    continue
-                if b is not None:
-                    self._emit(key, b, out)
-                b = (int(t), int(seq), int(t), 1)
-            elif etype == "success" and b is not None:
-                if not inside:
-                    self._emit(key, b, out)
-                b = None
-        if b is not None and wm >= b[0] + self.within_us - 1:
-            self._emit(key, b, out)
-            b = None
-        if b is None:
-            if stored is not None:
-                self.burst.clear()
-        else:
-            self.burst.update(b)
-            self.handle.registerTimer(_ceil_ms(b[0] + self.within_us))
-        yield from _frame(out, self.COLUMNS)
-
-
 CAP_BUCKET_STATE = "users array<long>, ads array<long>, counts array<long>"
 
 

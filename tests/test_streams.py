@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import tempfile
 import time
 from collections import Counter
@@ -10,6 +11,7 @@ from collections import Counter
 import pytest
 
 from clickscope.jobs import order_streams, streams
+from clickscope.plans import logins
 from helpers import at, secs
 
 BEHAVIOR = "user_id long, item_id long, category_id int, behavior string, ts timestamp"
@@ -107,6 +109,36 @@ def test_alert_stream_resumes_without_repeating(spark):
     assert sorted(r.seq for r in full.collect()) == [1, 2]
 
 
+def _random_logins(n, disorder):
+    """Made-up logins of three users, each at most ``disorder`` seconds behind the latest."""
+    rng, t, out = random.Random(5), 3000.0, []
+    for seq in range(n):
+        t += rng.choice([0, 0.5, 0.5, 1, 1.5])
+        kind = rng.choice(["fail", "fail ", "fail", "success", "logout"])
+        out.append((seq, rng.randrange(3), None, kind, at(t - rng.choice([0, 0, disorder]))))
+    return out
+
+
+@pytest.mark.parametrize("job,table_query,disorder", [
+    (streams.login_fail_alerts_stream, logins.login_fail_alerts, 60),
+    (streams.login_fail_pattern_stream, logins.login_fail_pattern, 3),
+    (streams.login_fail_bursts_stream, logins.login_fail_bursts, 5)])
+def test_login_streams_find_the_same_in_any_increments(spark, job, table_query, disorder):
+    events = _random_logins(400, disorder)
+    got = _in_two_runs(spark, job, "login_events", LOGINS, [events[:7], events[7:90], events[90:93], events[93:]])
+    want = table_query(spark.createDataFrame(events, LOGINS)).collect()
+    assert len(want) > 20 and sorted(got) == sorted(want)
+
+
+@pytest.mark.parametrize("job,tolerance", [
+    (streams.login_fail_pattern_stream, 3), (streams.login_fail_bursts_stream, 5)])
+def test_late_logins_are_ignored(spark, job, tolerance):
+    fail = lambda seq, t: (seq, 1, None, "fail", at(t))
+    got = _in_two_runs(spark, job, "login_events", LOGINS, [
+        [fail(0, 80), fail(1, 100)], [fail(2, 81), fail(3, 100 - tolerance), fail(4, 101 - tolerance)]])
+    assert [secs(r.first_fail_ts) for r in got] == [100 - tolerance]
+
+
 ORDERS = "seq long, order_id long, event_type string, tx_id string, ts timestamp"
 
 
