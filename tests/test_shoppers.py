@@ -7,7 +7,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from clickscope.operators.pairs import pairs_in_groups
+from clickscope.operators.pairs import count_together, pairs_in_groups
 from clickscope.functions.columns import utc_day
 from clickscope.plans import ads, buyers, logins, recommendations, shoppers, urls
 from helpers import at, rows, secs
@@ -180,3 +180,17 @@ def test_search_terms_are_decoded(spark):
     assert {r.url: r.term for r in out} == cases
     found = {r.term: (r.searches, r.clients) for r in urls.search_terms(df).collect()}
     assert found["phone case"] == (6, 2) and "" not in found
+
+
+def test_members_of_pairs_are_counted_once_however_lists_are_dealt(spark):
+    rng = random.Random(8)
+    held = [(rng.randrange(12), rng.randrange(3), min(rng.randrange(40), rng.randrange(40))) for _ in range(600)]
+    wanted = Counter()
+    for user in range(12):
+        days = [{v for u, d, v in held if (u, d) == (user, day)} for day in range(3)]
+        wanted.update({(a, b) for day in days for a in day for b in day if a != b})
+    df = spark.createDataFrame(held, "user long, day int, item long")
+    for limits in ({}, {"part_values": 4, "busy_rows": 7}):
+        out = count_together(df, "user", "item", ["day"], **limits)
+        assert {(r.value, r.other): r.members for r in out.collect()} == wanted
+        assert out.count() == len(wanted)
