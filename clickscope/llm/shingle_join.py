@@ -5,13 +5,14 @@ these, and its position in both bounds how much else they can share: lists are
 cut into blocks of similar set sizes, and a set skips the next larger block
 where its position leaves no room for sets of that size.
 
-In short lists every pair is looked at, but most of them fail on parity marks:
-sets can't differ in fewer n-grams than their marks do in bits. The sets of a
+In short lists every pair is looked at, but most of them fail on parity marks,
+about a bit for each n-gram: sets can't differ in fewer n-grams than their marks
+do in bits. Only pairs that pass have their whole sets compared. The sets of a
 long list are not compared with each other but with one of them, the pivot.
 What that comparison finds is used for all others: two sets that are both
 similar to the pivot belong together already, and any other similar pair must
 differ from the pivot in the same n-grams. Only sets that share one of their
-rarest such differences are compared directly.
+rarest such differences, and pass by their marks, are compared directly.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ from clickscope.operators.pairs import pairs_in_groups
 
 COUNTERS = 1 << 18
 SHORT_LIST = 16
-MARK_BITS = 256
+MARK_BITS = 256  # at least
 SENT_ROWS = 1_000_000  # rows of two numbers that may be sent to every task
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xFF51AFD7ED558CCD)
@@ -109,8 +110,13 @@ def _index_blocks(hashes: np.ndarray, percent: int, edges: np.ndarray) -> np.nda
 
 
 def _parity_marks(hashes: np.ndarray) -> np.ndarray:
-    """For each of ``MARK_BITS`` classes of n-grams, whether the set holds an odd number."""
-    odd = np.bincount((hashes % np.uint64(MARK_BITS)).astype(np.int64), minlength=MARK_BITS) & 1
+    """For each of some classes of n-grams, whether the set holds an odd number.
+
+    There are as many classes as n-grams, rounded up to a power of two. Half as
+    many classes join two each, so the halves' exclusive or gives their marks.
+    """
+    bits = max(MARK_BITS, 1 << len(hashes).bit_length())
+    odd = np.bincount((hashes % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
@@ -179,7 +185,7 @@ def link_sets(docs: DataFrame, width: int = 3, percent: int = 90) -> tuple[DataF
     sets = sets.dropDuplicates(["set_id"])  # the joins below need the same shuffle
     compared = _compare_with_pivots(pairs, sets, percent)
     links = compared.where("similar").select(F.col("set_id").alias("a"), F.col("pivot").alias("b"))
-    rest = close.union(_open_pairs(compared)).distinct()
+    rest = close.union(_close_marks(_open_pairs(compared).distinct(), members, percent)).distinct()
     return members.select("doc_id", "set_id", "n_shingles"), links.union(_similar_pairs(rest, sets, percent))
 
 
@@ -187,13 +193,20 @@ def _close_marks(pairs: DataFrame, members: DataFrame, percent: int) -> DataFram
     """The pairs whose sizes and parity marks differ no more than those of similar sets may."""
     marks = members.where("set_id IS NOT NULL").select("set_id", "n_shingles", "marks").dropDuplicates(["set_id"])
     side = lambda name: marks.select(F.col("set_id").alias(name), F.struct("n_shingles", "marks").alias(f"{name}_set"))
-    bits = reduce(Column.__add__, [F.bit_count(F.col("a_set.marks")[i].bitwiseXOR(F.col("b_set.marks")[i]))
-                                   for i in range(MARK_BITS // 64)])
+    words = F.least(F.size("a_set.marks"), F.size("b_set.marks"))
+
+    def halved(marks: Column) -> Column:  # similar sizes are at most one doubling apart
+        halves = F.transform(F.slice(marks, F.lit(1), words), lambda w, i: w.bitwiseXOR(F.get(marks, i + words)))
+        return F.when(F.size(marks) == words, marks).otherwise(halves)
+
+    differ = F.zip_with(halved(F.col("a_set.marks")), halved(F.col("b_set.marks")),
+                        lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    bits = F.aggregate(differ, F.lit(0), lambda total, n: total + n)
     size = F.col("a_set.n_shingles") + F.col("b_set.n_shingles")
     return (pairs.join(side("a"), "a").join(side("b"), "b")
-            .where(((100 + percent) * bits <= (100 - percent) * size)
-                   & (100 * F.least("a_set.n_shingles", "b_set.n_shingles")
-                      >= percent * F.greatest("a_set.n_shingles", "b_set.n_shingles"))).select("a", "b"))
+            .where((100 * F.least("a_set.n_shingles", "b_set.n_shingles")
+                    >= percent * F.greatest("a_set.n_shingles", "b_set.n_shingles"))
+                   & ((100 + percent) * bits <= (100 - percent) * size)).select("a", "b"))
 
 
 def _compare_with_pivots(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

@@ -9,6 +9,7 @@ import re
 from collections import Counter, defaultdict
 from itertools import accumulate
 
+import numpy as np
 import pytest
 
 from clickscope.llm import collocations, shingle_join, token_alignment
@@ -60,6 +61,16 @@ def test_groups_of_similar_sets(docs, texts, percent):
     assert len(set(group)) < len(group) - 20
 
 
+def test_marks_tell_large_sets_apart(spark):
+    rng = np.random.default_rng(5)
+    base = rng.integers(0, 2 ** 63, 4200, np.uint64)
+    sets = [base, base[:3950], rng.integers(0, 2 ** 63, 4000, np.uint64), rng.integers(0, 2 ** 63, 4300, np.uint64)]
+    rows = [(i, len(s), shingle_join._parity_marks(s).tolist()) for i, s in enumerate(sets)]
+    members = spark.createDataFrame(rows, "set_id long, n_shingles long, marks array<long>")
+    pairs = spark.createDataFrame([(a, b) for b in range(4) for a in range(b)], "a long, b long")
+    assert [tuple(r) for r in shingle_join._close_marks(pairs, members, 90).collect()] == [(0, 1)]
+
+
 def test_phrases(docs, texts):
     counts, total = defaultdict(Counter), Counter()
     for i, text in enumerate(texts):
