@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from clickscope.functions.columns import bucket_of, col, interval_micros
 
+ROWS_PER_TASK = 500_000  # input rows whose windows one task makes
 _COUNT = "__rows"
 
 
@@ -59,7 +60,7 @@ def sliding_sums(df: DataFrame, ts: str, size: str, slide: str,
                  keys: Sequence[str] = (),
                  sums: Mapping[str, Column] | None = None,
                  count_name: str | None = "rows",
-                 block_windows: int | None = None) -> DataFrame:
+                 block_windows: int | None = None, few_keys: bool = False) -> DataFrame:
     """Row counts and additive sums per sliding window ``[start, start + size)``.
 
     Window starts are the multiples of ``slide`` since the epoch, so every row
@@ -67,6 +68,10 @@ def sliding_sums(df: DataFrame, ts: str, size: str, slide: str,
     numeric expressions (exact when integral). Returns
     ``window_start, window_end, *keys, count_name, *sums`` with one row per
     window and key holding at least one row.
+
+    The rows are counted first, so that more of them go to more tasks and not
+    to larger ones. With ``few_keys`` they aren't: panes stay few then, however
+    many rows there are.
     """
     size_us, slide_us = interval_micros(size), interval_micros(slide)
     if size_us % slide_us:
@@ -106,9 +111,11 @@ def sliding_sums(df: DataFrame, ts: str, size: str, slide: str,
     ).select(*keys, "d.blk", "d.idx", *[F.col(f"d.{n}") for n in names])
 
     # 3. Change points and running sums per (key, block). A few rows become
-    # many windows below, so blocks are dealt into a fixed number of tasks,
+    # many windows below, so blocks are dealt into a given number of tasks,
     # which Spark doesn't join by the size of what they read.
     tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if not few_keys:
+        tasks = max(tasks, df.count() // ROWS_PER_TASK)
     points = deltas.repartition(tasks, *keys, "blk").groupBy(*keys, "blk", "idx").agg(
         *[F.sum(n).alias(n) for n in names])
     w = Window.partitionBy(*keys, "blk").orderBy("idx")

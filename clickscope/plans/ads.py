@@ -57,7 +57,7 @@ def province_counts_from_groups(groups: DataFrame, max_clicks: int = 100,
     weighted = groups.select(strip("province").alias("province"), "ts",
                              accepted.alias("__accepted")).where("__accepted > 0")
     return sliding_sums(weighted, "ts", size, slide, keys=["province"], count_name=None,
-                        sums={"clicks": F.col("__accepted")})
+                        sums={"clicks": F.col("__accepted")}, few_keys=True)
 
 
 def ad_clicks_by_province(clicks: DataFrame, max_clicks: int = 100,

@@ -21,14 +21,14 @@ def marketing_by_channel(events: DataFrame, size: str = "1 hour",
     """Events per channel and behavior per sliding window, uninstalls excluded."""
     kept = events.where(not_uninstall()).select("channel", "behavior", "ts")
     return sliding_sums(kept, "ts", size, slide, keys=["channel", "behavior"],
-                        count_name="events")
+                        count_name="events", few_keys=True)
 
 
 def marketing_total(events: DataFrame, size: str = "1 hour",
                     slide: str = "10 seconds") -> DataFrame:
     """All events except uninstalls per sliding window, labelled as a total."""
     kept = events.where(not_uninstall()).select("ts")
-    counts = sliding_sums(kept, "ts", size, slide, count_name="events")
+    counts = sliding_sums(kept, "ts", size, slide, count_name="events", few_keys=True)
     return counts.select("window_start", "window_end",
                          F.lit("app marketing").alias("channel"),
                          F.lit("total").alias("behavior"), "events")

@@ -7,6 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from clickscope.functions.bitmap import bitmap_offset
+from clickscope.operators import windows
 from clickscope.operators.windows import sliding_sums, sliding_windows_by_copy, top_n
 from clickscope.plans import traffic
 from helpers import at
@@ -117,3 +118,11 @@ def test_windows_of_few_rows_are_dealt_over_all_tasks(spark):
     out = sliding_sums(df, "ts", "1 hour", "5 minutes", keys=["item_id"])
     assert out.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert out.count() == 500 * 12
+
+
+def test_more_rows_make_more_window_tasks(spark, monkeypatch):
+    monkeypatch.setattr(windows, "ROWS_PER_TASK", 25)
+    df = spark.range(500).select(F.col("id").alias("item_id"), F.timestamp_seconds("id").alias("ts"))
+    out = sliding_sums(df, "ts", "1 hour", "5 minutes", keys=["item_id"])
+    assert out.rdd.getNumPartitions() == 20
+    assert out.count() == 500 * 12
