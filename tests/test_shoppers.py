@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import random
+import time
 from collections import Counter
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
+from clickscope.jobs import shoppers as shopper_jobs
 from clickscope.operators.pairs import count_together, pairs_in_groups
 from clickscope.functions.columns import utc_day
 from clickscope.plans import ads, buyers, logins, recommendations, shoppers, urls
+from clickscope.session import shuffle_files_removed
 from helpers import at, rows, secs
 
 BEHAVIOR = "user_id long, item_id long, category_id int, behavior string, ts timestamp"
@@ -113,6 +117,36 @@ def test_recommendations_stay_in_the_users_group(spark):
         assert [r.score for r in own] == sorted((r.score for r in own), reverse=True)
 
 
+def test_recommendations_in_shares_equal_those_made_at_once(spark, monkeypatch, tmp_path):
+    rng = random.Random(5)
+    df = _behavior(spark, [(u, i, None, "pv", 0) for u in range(60) for i in rng.sample(range(50), 6)]
+                   + [(500, 1, None, "pv", 90000)])
+    df.write.parquet(str(tmp_path / "user_behavior.parquet"))
+    results = []
+    for size in (1_000_000, 50):
+        monkeypatch.setattr(shopper_jobs, "ROWS_PER_SHARE", size)
+        out = shopper_jobs.item_recommendations(spark, str(tmp_path), str(tmp_path / "run"))
+        results.append(sorted((r.user_id, r["rank"], round(r.score, 9)) for r in out.collect()))
+    assert len(results[0]) == 600 and results[0] == results[1]
+
+
+def test_written_queries_leave_no_shuffle_files(spark, tmp_path):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffled() -> set[str]:
+        return {f.name for folder in disk.localDirsString() for f in Path(folder).rglob("shuffle_*")}
+
+    before = shuffled()
+    with shuffle_files_removed(spark):
+        spark.range(100).groupBy("id").count().write.parquet(str(tmp_path / "out"))
+    for _ in range(100):  # Spark removes them in the background
+        if not shuffled() - before:
+            break
+        time.sleep(0.1)
+    assert not shuffled() - before
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 100
+
+
 def test_popular_items_fill_short_lists(spark):
     owned = spark.createDataFrame([(1, 1), (2, 2), (3, 2), (3, 3)], "user_id long, item_id long")
     nothing = spark.createDataFrame([], "user_id long, item_id long, score double")
