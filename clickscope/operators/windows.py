@@ -5,8 +5,8 @@ than by copying every row into each of its ``size / slide`` windows (which is
 what ``F.window`` with a slide does: 720 copies per row for an hour sliding by
 five seconds). The plan is:
 
-1. Partial-aggregate the rows into panes ``(key, pane)``; this is a map-side
-   combined ``groupBy``, so a hot key shrinks to one row per pane.
+1. Aggregate the rows into panes ``(key, pane)``, so a hot key shrinks to a few
+   rows per pane.
 2. Each pane ``p`` lies in the windows whose last pane is ``p .. p+k-1``. It
    becomes a ``+measure`` delta at window ``p`` and a ``-measure`` delta at
    window ``p+k``.
@@ -30,7 +30,8 @@ from pyspark.sql import functions as F
 
 from clickscope.functions.columns import bucket_of, col, interval_micros
 
-ROWS_PER_TASK = 500_000  # input rows whose windows one task makes
+ROWS_PER_TASK = 250_000  # input rows whose panes or windows one task makes
+PANE_PARTS = 16  # places where the rows of one busy pane are added up
 _COUNT = "__rows"
 
 
@@ -81,9 +82,18 @@ def sliding_sums(df: DataFrame, ts: str, size: str, slide: str,
     sums = dict(sums or {})
     names = [_COUNT, *sums]
 
-    # 1. Panes, with map-side partial aggregation.
-    panes = df.groupBy(*[F.col(c) for c in keys],
-                       bucket_of(ts, slide_us).alias("__pane")).agg(
+    # 1. Panes. With many keys, adding up before the shuffle would hold about
+    # as many panes as a task reads rows. So the rows are dealt out first, those
+    # of one pane into a few parts by their times; step 3 adds up the parts.
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pane = [*keys, "__pane"]
+    rows = df.withColumn("__pane", bucket_of(ts, slide_us))
+    if not few_keys:
+        tasks = max(tasks, df.count() // ROWS_PER_TASK)
+        pane.append("__part")
+        rows = (rows.withColumn("__part", F.pmod(F.xxhash64(ts), F.lit(PANE_PARTS)))
+                .repartition(tasks, *pane))
+    panes = rows.groupBy(*pane).agg(
         F.count(F.lit(1)).alias(_COUNT),
         *[F.sum(c).alias(n) for n, c in sums.items()])
 
@@ -113,9 +123,6 @@ def sliding_sums(df: DataFrame, ts: str, size: str, slide: str,
     # 3. Change points and running sums per (key, block). A few rows become
     # many windows below, so blocks are dealt into a given number of tasks,
     # which Spark doesn't join by the size of what they read.
-    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    if not few_keys:
-        tasks = max(tasks, df.count() // ROWS_PER_TASK)
     points = deltas.repartition(tasks, *keys, "blk").groupBy(*keys, "blk", "idx").agg(
         *[F.sum(n).alias(n) for n in names])
     w = Window.partitionBy(*keys, "blk").orderBy("idx")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 from pyspark.sql import functions as F
 
@@ -126,3 +127,17 @@ def test_more_rows_make_more_window_tasks(spark, monkeypatch):
     out = sliding_sums(df, "ts", "1 hour", "5 minutes", keys=["item_id"])
     assert out.rdd.getNumPartitions() == 20
     assert out.count() == 500 * 12
+
+
+def test_more_rows_make_more_pane_tasks(spark, monkeypatch, capsys):
+    monkeypatch.setattr(windows, "ROWS_PER_TASK", 25)
+    df = spark.range(500).select(F.col("id").alias("item_id"), F.timestamp_seconds("id").alias("ts"))
+    sliding_sums(df, "ts", "1 hour", "5 minutes", keys=["item_id"]).explain()
+    shuffles = re.findall(r"hashpartitioning\(.*?, (\d+)\)", capsys.readouterr().out)
+    assert shuffles and set(shuffles) == {"20"}
+
+
+def test_parts_of_a_busy_pane_are_added_up(spark):
+    df = spark.range(1000).select(F.lit(1).alias("item_id"), F.timestamp_seconds(F.col("id") % 250).alias("ts"))
+    out = sliding_sums(df, "ts", "1 hour", "5 minutes", keys=["item_id"]).collect()
+    assert [r.rows for r in out] == [1000] * 12
