@@ -12,12 +12,13 @@ so a text is aligned piece by piece and each distinct piece only once a batch.
 
 from __future__ import annotations
 
+import gc
 import hashlib
 import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate, chain
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,7 @@ _CUT = re.compile(r"(?<=\S)(?= )")
 _SPACED = re.compile(r"\s ")
 LONG_PIECE = 64  # characters; longer pieces aren't kept for later batches
 ROWS = 500  # texts whose links are handled together
+MET = 1 << 22  # marks of pieces met before; only those that come again are kept
 PIECES = 1000  # new pieces tokenised together; the library keeps much about each
 
 
@@ -55,6 +57,9 @@ class TokenAligner:
         self.raw_a = [bytes(letters[c] for c in self.a.id_to_token(i)) for i in range(self.a.get_vocab_size())]
         self.raw_b = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
                       for i, p in enumerate(map(self.b.id_to_piece, range(self.width)))]
+        self.size_a, self.size_b = list(map(len, self.raw_a)), list(map(len, self.raw_b))
+        self.text_a, self.text_b = list(map(str, range(len(self.raw_a)))), list(map(str, range(self.width)))
+        self.met = bytearray(MET)
         # A space that ends a text; by itself B would drop an empty piece.
         space = self.a.encode(" ", add_special_tokens=False).ids, [self.b.piece_to_id("▁")]
         self.cached, self.cache = cached, {"": self._align("", *space)}
@@ -64,15 +69,30 @@ class TokenAligner:
         spelled = b"".join(raw_b)
         if spelled != b"".join(raw_a) or spelled[1:] != piece.encode():
             return None
-        end_b = {end: j for j, end in enumerate(accumulate(map(len, raw_b)), 1)}
-        groups, links, i, j = [], [], 0, 0
-        for last, end in enumerate(accumulate(map(len, raw_a)), 1):
-            other = end_b.get(end)
-            if other:
-                groups.append(f"{','.join(map(str, a[i:last]))}|{','.join(map(str, b[j:other]))}")
-                links.append(a[last - 1] * self.width + b[other - 1])
-                i, j = last, other
-        return ";".join(groups), len(a), len(b), tuple(links)
+        text_a, text_b, size_a, size_b = self.text_a, self.text_b, self.size_a, self.size_b
+        groups, links, width = [], [], self.width
+        i = j = first_a = first_b = 0
+        end_a, end_b = size_a[a[0]], size_b[b[0]]
+        while True:  # the side that is behind takes its next token
+            if end_a < end_b:
+                i += 1
+                end_a += size_a[a[i]]
+            elif end_b < end_a:
+                j += 1
+                end_b += size_b[b[j]]
+            else:
+                links.append(a[i] * width + b[j])
+                left, right = text_a[a[i]], text_b[b[j]]
+                if i > first_a:
+                    left = ",".join([text_a[t] for t in a[first_a:i + 1]])
+                if j > first_b:
+                    right = ",".join([text_b[t] for t in b[first_b:j + 1]])
+                groups.append(f"{left}|{right}")
+                i, j = i + 1, j + 1
+                if i == len(a):
+                    return ";".join(groups), len(a), len(b), tuple(links)
+                first_a, first_b = i, j
+                end_a, end_b = end_a + size_a[a[i]], end_b + size_b[b[j]]
 
     def pieces(self, texts: list[str]) -> list[list[tuple | None]]:
         """The entries of each text's pieces, in order. An empty text has none."""
@@ -80,13 +100,23 @@ class TokenAligner:
                  else [p[1:] for p in _CUT.split(" " + t)] for t in texts]
         known = {p: self.cache.get(p, 0) for p in set(chain.from_iterable(split))}
         new = [p for p, entry in known.items() if entry == 0]
-        for first in range(0, len(new), PIECES):
-            part = new[first:first + PIECES]
-            encoded = self.a.encode_batch_fast([" " + p for p in part], add_special_tokens=False)
-            for piece, a, b in zip(part, encoded, self.b.encode(part, num_threads=1)):
-                known[piece] = entry = self._align(piece, a.ids, b)
-                if len(self.cache) < self.cached and len(piece) <= LONG_PIECE:
-                    self.cache[piece] = entry
+        # Entries don't refer to each other, so looking for cycles among them is wasted time.
+        collecting = gc.isenabled()
+        gc.disable()
+        try:
+            for first in range(0, len(new), PIECES):
+                part = new[first:first + PIECES]
+                encoded = self.a.encode_batch_fast([" " + p for p in part], add_special_tokens=False)
+                for piece, a, b in zip(part, encoded, self.b.encode(part, num_threads=1)):
+                    known[piece] = entry = self._align(piece, a.ids, b)
+                    if len(self.cache) < self.cached and len(piece) <= LONG_PIECE:
+                        slot = hash(piece) % MET
+                        if self.met[slot]:
+                            self.cache[piece] = entry
+                        self.met[slot] = 1
+        finally:
+            if collecting:
+                gc.enable()
         return [[known[p] for p in parts] for parts in split]
 
 

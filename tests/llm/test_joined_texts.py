@@ -130,6 +130,15 @@ def test_aligned_tokens(docs, texts):
                                   sum(counts[l] for l in links), digest)
 
 
+def test_aligner_keeps_pieces_that_come_again():
+    folder = os.environ["TOKENIZER_DIR"]
+    aligner = token_alignment.TokenAligner(
+        os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"), cached=2)
+    first = aligner.pieces(["once"]) + aligner.pieces(["again"])
+    assert aligner.pieces(["again"]) == first[1:]
+    assert set(aligner.cache) == {"", "again"}
+
+
 def _spelled_bytes():
     """The letter of each byte in a byte-level vocabulary."""
     hidden = iter(range(256, 512))
