@@ -7,11 +7,15 @@ with a smaller id. Suffixes are sorted only where that can happen:
    strings inside it. Neighbouring strings with one anchor form a fragment.
    Equal strings have equal anchors, so an anchor that only one text holds
    rules out all strings of its fragments.
-2. The remaining fragments meet by anchor. Each shard of them has its own
-   Burrows-Wheeler transform; the transforms are merged by refining how their
-   suffixes interleave, two characters per round. Suffixes not told apart by
-   ``LENGTH`` characters form a repeated interval, owned by its smallest document.
+2. The remaining fragments meet by anchor, and are trimmed to the strings whose
+   hashes repeat. Each shard of them has its own Burrows-Wheeler transform; the
+   transforms are merged by refining how their suffixes interleave, two
+   characters per round. Suffixes not told apart by ``LENGTH`` characters form a
+   repeated interval, owned by its smallest document.
 3. The strings owned by another document are cut out of each text.
+
+Fragments with the anchor of a phrase that very many texts hold don't meet in
+one place. They are divided into their strings, and each string meets its equals.
 """
 
 from __future__ import annotations
@@ -33,6 +37,8 @@ from clickscope.llm.storage import stored
 LENGTH = 50
 GRAM = 18  # bytes hashed for an anchor
 MERGED = 1 << 18  # bytes of fragments merged at once, unless one anchor has more
+BUSY_TEXTS = 50_000  # texts with one anchor, from which its fragments are divided
+_BUSY = 1 << 62  # marks the codes of such anchors and of the strings they have
 _BYTE = np.random.default_rng(3).integers(0, 2 ** 63, 256, np.uint64)
 _P = np.uint64(0x9E3779B97F4A7C15)
 
@@ -41,14 +47,22 @@ def _shifted(values: np.ndarray, by: int) -> np.ndarray:
     return np.concatenate([values[by:], np.zeros(min(by, len(values)), values.dtype)])
 
 
+def _string_hashes(data: np.ndarray, length: int) -> np.ndarray:
+    """Hash of the ``length`` bytes from every position on."""
+    power = lambda n: np.uint64(pow(int(_P), n, 2 ** 64))
+    part, size, total, done = _BYTE[data], 1, None, 0
+    while True:
+        if length & size:
+            total = part if total is None else total * power(size) + _shifted(part, done)
+            done += size
+        if done == length:
+            return total
+        part, size = part * power(size) + _shifted(part, size), 2 * size
+
+
 def fragments(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First string, last string and anchor of every fragment of the texts."""
-    power = lambda n: np.uint64(pow(int(_P), n, 2 ** 64))
-    grams, pair, size = _BYTE[data], None, 1
-    while size < 16:
-        grams, size = grams * power(size) + _shifted(grams, size), 2 * size
-        pair = grams if size == 2 else pair
-    grams = grams * power(2) + _shifted(pair, 16)
+    grams = _string_hashes(data, GRAM)
     grams = (grams ^ (grams >> np.uint64(32))) * _P
     window, size = grams, 1
     while size < 32:
@@ -74,8 +88,11 @@ def _joined(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
             np.concatenate([[0], np.cumsum([len(t) for t in texts])]).astype(np.int64))
 
 
-def _shared_anchors(texts: DataFrame, buckets: int) -> DataFrame:
-    """``text_hash`` and ``codes``: the anchors that other texts hold too."""
+def _shared_anchors(texts: DataFrame, buckets: int, busy_texts: int) -> DataFrame:
+    """``text_hash`` and ``codes``: the anchors that other texts hold too.
+
+    Codes of anchors with more than ``busy_texts`` texts are marked.
+    """
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             data, offsets = _joined([t.encode() for t in batch["text"].to_pylist()])
@@ -102,10 +119,12 @@ def _shared_anchors(texts: DataFrame, buckets: int) -> DataFrame:
         several = np.repeat(owner[start] != owner[start + size - 1], size)
         several[1:] &= (code[1:] != code[:-1]) | (owner[1:] != owner[:-1])
         code, owner = code[several], owner[several]
+        full = (table["bucket"][0].as_py() << 32) | code.astype(np.int64)
+        _, which, texts_with = np.unique(code, return_inverse=True, return_counts=True)
+        full[texts_with[which] > busy_texts] |= _BUSY
         order = np.argsort(owner, kind="stable")
-        code, owner = code[order], owner[order]
+        full, owner = full[order], owner[order]
         start = np.flatnonzero(np.append(True, owner[1:] != owner[:-1])) if len(owner) else np.zeros(0, int)
-        full = (table["bucket"][0].as_py() << 32) | code.astype(np.int64)
         return pa.table({"text_hash": owner[start], "codes": pa.ListArray.from_arrays(
             pa.array(np.append(start, len(owner)), pa.int32()), pa.array(full))})
 
@@ -159,8 +178,41 @@ def merge_transforms(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, n
     return at, prefix
 
 
+def _repeated_spans(contents: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Where each content's strings with a repeated hash begin and end (0, 0: none)."""
+    data, offsets = _joined(contents)
+    content = np.repeat(np.arange(len(contents)), np.diff(offsets))
+    at = np.flatnonzero(np.arange(len(data)) + LENGTH <= offsets[1:][content])
+    hashes = _string_hashes(data, LENGTH)[at]
+    order = np.argsort(hashes)
+    same = np.flatnonzero(hashes[order[1:]] == hashes[order[:-1]])
+    repeated = np.zeros(len(at), bool)
+    repeated[order[same]] = repeated[order[same + 1]] = True
+    at = at[repeated]
+    found, start = np.unique(content[at], return_index=True)
+    first, end = np.zeros((2, len(contents)), np.int64)
+    if len(found):
+        first[found] = at[start] - offsets[found]
+        end[found] = at[np.append(start[1:], len(at)) - 1] + LENGTH - offsets[found]
+    return first, end
+
+
 def _cuts(contents: list[bytes], owners: np.ndarray) -> list[list[int]]:
     """For each content, the byte ranges whose strings a smaller document has."""
+    first, end = _repeated_spans(contents)
+    spans = [c[a:b] for c, a, b in zip(contents, first.tolist(), end.tolist())]
+    least: dict[bytes, int] = {}
+    for span, owner in zip(spans, owners.tolist()):
+        if span:
+            least[span] = min(owner, least.get(span, owner))
+    merged = _merged_cuts([*least], np.array([*least.values()])) if len(least) > 1 else [[]] * len(least)
+    cuts = dict(zip(least, merged))
+    return [[] if not span else [a, b] if owner > least[span] else [a + x for x in cuts[span]]
+            for span, owner, a, b in zip(spans, owners.tolist(), first.tolist(), end.tolist())]
+
+
+def _merged_cuts(contents: list[bytes], owners: np.ndarray) -> list[list[int]]:
+    """The same for different contents, by merging their transforms."""
     data, offsets = _joined([c + b"\0" for c in contents])
     middle = offsets[np.searchsorted(offsets, len(data) // 2)]
     at, prefix = merge_transforms(*np.split(data, [middle if middle < len(data) else offsets[-2]]))
@@ -215,8 +267,8 @@ def _owned(contents: DataFrame) -> DataFrame:
             .mapInArrow(merge, "code long, content_hash long, owner long, cuts array<long>"))
 
 
-def remove_repeated_passages(docs: DataFrame, bucket_chars: int = 1 << 26,
-                             keep_text: bool = False) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, bucket_chars: int = 1 << 26, keep_text: bool = False,
+                             busy_texts: int = BUSY_TEXTS) -> DataFrame:
     """Remove every byte inside a string of 50 bytes that a document with a
     smaller ``doc_id`` also holds.
 
@@ -226,7 +278,8 @@ def remove_repeated_passages(docs: DataFrame, bucket_chars: int = 1 << 26,
     where bytes that no longer form a character become U+FFFD. A null text
     counts as empty; of equal texts the one with the smallest id is compared
     and the others go whole; rows with the same id don't count as repeats of
-    each other.
+    each other. Where more than ``busy_texts`` texts share a phrase, the strings
+    around it are compared one by one.
     """
     plain = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     plain = plain.withColumn("text_hash", F.xxhash64("text"))
@@ -251,25 +304,35 @@ def remove_repeated_passages(docs: DataFrame, bucket_chars: int = 1 << 26,
             first, last, anchor = fragments(data, offsets)
             code = _codes(anchor, buckets)
             known = np.unique(batch["codes"].flatten().to_numpy())
-            at = np.flatnonzero(np.isin(code, known))
-            text = np.searchsorted(offsets, first[at], "right") - 1
+            busy = np.isin(code, known[known >= _BUSY] - _BUSY)
+            at = np.flatnonzero(busy | np.isin(code, known))
+            # Fragments of a busy anchor are divided into their strings.
+            parts = np.where(busy, last - first + 1, 1)[at]
+            at = np.repeat(at, parts)
+            first = first[at] + np.arange(len(at)) - np.repeat(np.cumsum(parts) - parts, parts)
+            busy, code = busy[at], code[at]
+            last = np.where(busy, first, last[at])
+            text = np.searchsorted(offsets, first, "right") - 1
             raw, doc_id = data.tobytes(), batch["doc_id"].to_numpy()[text]
             # Equal fragments of these texts send their content once, for the smallest of them.
             order = np.argsort(doc_id, kind="stable")
-            content = [raw[a:b] for a, b in zip(first[at[order]], last[at[order]] + LENGTH)]
+            content = [raw[a:b] for a, b in zip(first[order], last[order] + LENGTH)]
             hashes: dict[bytes, int] = {}
             sent = []
-            for c in content:
-                sent.append(None if c in hashes else c)
-                hashes[c] = hashes.get(c) or xxh3_64_intdigest(c)
+            for c, alone in zip(content, busy[order].tolist()):
+                # A string that meets only its equals is known by its hash.
+                sent.append(None if (c, alone) in hashes else b"" if alone else c)
+                hashes[c, alone] = hashes.get((c, alone)) or xxh3_64_intdigest(c)
+            content_hash = np.array([hashes[c] for c in zip(content, busy[order].tolist())], np.uint64)
+            code = np.where(busy[order], (content_hash >> np.uint64(2)).astype(np.int64) | _BUSY, code[order])
             yield pa.RecordBatch.from_pydict({
                 "text_hash": batch["text_hash"].to_numpy()[text][order], "doc_id": doc_id[order],
-                "start": (first[at] - offsets[text])[order], "code": code[at][order],
+                "start": (first - offsets[text])[order], "code": code,
                 "size": np.fromiter(map(len, content), np.int64, len(content)),
-                "content_hash": np.array([hashes[c] for c in content], np.uint64).view(np.int64),
+                "content_hash": content_hash.view(np.int64),
                 "content": pa.array(sent, pa.binary())})
 
-    shared = _shared_anchors(long, buckets)
+    shared = _shared_anchors(long, buckets, busy_texts)
     found = texts.join(shared, "text_hash").mapInArrow(
         cut, "text_hash long, doc_id long, start long, code long, size long, content_hash long, content binary")
     found = stored(found, "shared-fragments")
